@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.operators import graph, models, sketches
 from sluice.operators import logs as ops
-from sluice.operators import sketches
 from sluice.session import scratch_dir, use_utc
 from sluice.sources.tables import read_table
 
@@ -99,6 +99,22 @@ def sample_lines_per_feed(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sample_lines_per_feed(_log(spark, folder, "line_id", "feed", "line"))
 
 
+def error_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.error_cooccurrence_components(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
+
+
+def log_template_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return models.learn_templates(_log(spark, folder, "line_id", "line"))
+
+
+def host_error_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.host_error_anomalies(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
+
+
+def error_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_error_counts(_log(spark, folder, "line_id", "feed", "ingested_at", "line"))
+
+
 # Reference results in DuckDB SQL.  Copies are equal in every column, so
 # ``SELECT DISTINCT`` over the needed columns is the same as one row per id.
 
