@@ -15,6 +15,7 @@ Register once per session with :func:`register`, then read with
 
 from __future__ import annotations
 
+import io
 import os
 import time
 
@@ -63,11 +64,16 @@ def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
     for attempt in range(attempts):
         try:
             with opener(path) as fh:
-                return pj.read_json(fh, parse_options=pj.ParseOptions(explicit_schema=schema))
+                data = fh.read()
+            break
         except OSError as exc:
             last = exc
             time.sleep(backoff_s * (2**attempt))
-    raise last
+    else:
+        raise last
+    if not data.strip():
+        return schema.empty_table()
+    return pj.read_json(io.BytesIO(data), parse_options=pj.ParseOptions(explicit_schema=schema))
 
 
 class LineFeedStreamReader(DataSourceStreamReader):
