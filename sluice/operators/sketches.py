@@ -22,15 +22,46 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Below this estimate a group is counted exactly: in the sketch's small range a
+# single register collision is already several percent of the count.
+EXACT_BELOW = 4096
+
+
+def distinct_estimate(rows: DataFrame, keys, value: str, rsd: float = DISTINCT_RSD,
+                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per group of ``keys``: an estimate of distinct non-null ``value``s as ``approx``.
+
+    Every group is sketched (HyperLogLog++, merged map-side).  Groups whose
+    estimate is under ``exact_below`` are then counted exactly from their
+    (group, value) pairs, which is cheap because such groups are small by
+    construction; large groups keep the sketch, whose error there is far
+    inside a few percent.
+    """
+    keys = list(keys)
+    vals = rows.where(F.col(value).isNotNull())
+    est = vals.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("approx"))
+    small = est.where(F.col("approx") < exact_below).select(*keys)
+    on = [vals[k].eqNullSafe(small[k]) for k in keys]
+    exact = (
+        vals.join(small, on, "left_semi")
+        .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
+    )
+    on2 = [est[k].eqNullSafe(exact[k]) for k in keys]
+    return est.join(exact, on2, "left").select(
+        *[est[k] for k in keys], F.coalesce(exact["exact"], est["approx"]).alias("approx")
+    )
+
+
 def approx_distinct_lines_per_host(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per host (null hosts together): exact distinct line ids and estimated distinct texts."""
     rows = log.where(F.col("line").isNotNull())
     exact = rows.groupBy("host", "line_id").agg(F.count(F.lit(1)).alias("c")).groupBy("host").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    approx = rows.groupBy("host").agg(F.approx_count_distinct("line", rsd).alias("approx_texts"))
+    approx = distinct_estimate(rows.select("host", "line"), ["host"], "line", rsd)
     return exact.join(approx, exact["host"].eqNullSafe(approx["host"])).select(
-        exact["host"], "lines", F.greatest(F.col("approx_texts"), F.lit(1)).alias("approx_texts")
+        exact["host"], "lines", F.greatest(F.col("approx"), F.lit(1)).alias("approx_texts")
     )
 
 
@@ -43,9 +74,9 @@ def approx_distinct_keys_per_topic(records: DataFrame, rsd: float = DISTINCT_RSD
         .groupBy("topic", "day")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    approx = rows.groupBy("topic", "day").agg(F.approx_count_distinct("key", rsd).alias("approx_keys"))
+    approx = distinct_estimate(rows.select("topic", "day", "key"), ["topic", "day"], "key", rsd)
     return exact.join(approx, ["topic", "day"]).select(
-        "topic", "day", "records", F.greatest("approx_keys", F.lit(1)).alias("approx_keys")
+        "topic", "day", "records", F.greatest("approx", F.lit(1)).alias("approx_keys")
     )
 
 
