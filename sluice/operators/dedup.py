@@ -20,9 +20,14 @@ def distinct_rows(df: DataFrame, key=LINE_KEY) -> DataFrame:
     return df.dropDuplicates(list(key))
 
 
-def distinct_lines(log: DataFrame, *columns: str) -> DataFrame:
-    """Deduplicated log rows carrying ``line_id`` and ``columns``."""
-    cols = ["line_id"] + [c for c in columns if c != "line_id"]
+def distinct_lines(log: DataFrame, *columns) -> DataFrame:
+    """Deduplicated log rows carrying ``line_id`` and ``columns``.
+
+    ``columns`` may be names or aliased Column expressions.  Deriving small
+    values (a flag, a length, an hour) before the dedup keeps long line texts
+    out of the shuffle; copies are equal, so derived values are equal too.
+    """
+    cols = ["line_id"] + [c for c in columns if not (isinstance(c, str) and c == "line_id")]
     return log.select(*cols).dropDuplicates(LINE_KEY)
 
 

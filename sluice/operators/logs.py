@@ -33,12 +33,14 @@ def error_lines(log: DataFrame, *columns: str, marker: str = tx.ERROR_MARKER) ->
 
 def error_lines_per_host_hour(log: DataFrame) -> DataFrame:
     """Per host and UTC arrival hour: all lines, error lines and their share."""
-    rows = distinct_lines(log, "host", "ingested_at", "line")
+    rows = distinct_lines(
+        log, "host", tm.floor_time("ingested_at", HOUR).alias("hour_start"), tx.is_error_line("line").alias("err")
+    )
     return (
-        rows.groupBy("host", tm.floor_time("ingested_at", HOUR).alias("hour_start"))
+        rows.groupBy("host", "hour_start")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(tx.is_error_line("line")).alias("error_lines"),
+            F.count_if("err").alias("error_lines"),
         )
         .withColumn("error_share", F.col("error_lines").cast("double") / F.col("lines"))
     )
@@ -50,12 +52,15 @@ def feed_error_rate_by_event_time(log: DataFrame, window_minutes: int = 10) -> D
     Late arrivals fall into the window of their own ``ts``; rows without ``ts``
     are left out.
     """
-    rows = distinct_lines(log.where(F.col("ts").isNotNull()), "feed", "ts", "line")
-    return rows.groupBy(
-        "feed", tm.floor_time("ts", window_minutes * MINUTE).alias("window_start")
-    ).agg(
+    rows = distinct_lines(
+        log.where(F.col("ts").isNotNull()),
+        "feed",
+        tm.floor_time("ts", window_minutes * MINUTE).alias("window_start"),
+        tx.is_error_line("line").alias("err"),
+    )
+    return rows.groupBy("feed", "window_start").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(tx.is_error_line("line")).alias("error_lines"),
+        F.count_if("err").alias("error_lines"),
     )
 
 
@@ -111,9 +116,14 @@ def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_hours:
     session) key.
     """
     gap = gap_seconds * 1_000_000
-    rows = error_lines(log.where(F.col("host").isNotNull() & F.col("ts").isNotNull()), "host", "ts")
-    rows = rows.withColumn("u", F.unix_micros("ts")).withColumn(
-        "chunk", F.expr(f"u div {chunk_hours * HOUR}")
+    # Copies share host and ts, so one shuffle by (host, chunk) serves both the
+    # dedup and the per-chunk ordering.
+    rows = (
+        log.where(F.col("host").isNotNull() & F.col("ts").isNotNull() & tx.is_error_line("line"))
+        .select("line_id", "host", "line", F.unix_micros("ts").alias("u"))
+        .withColumn("chunk", F.expr(f"u div {chunk_hours * HOUR}"))
+        .repartition("host", "chunk")
+        .dropDuplicates(["host", "chunk", "line_id"])
     )
     w_local = Window.partitionBy("host", "chunk").orderBy("u", "line_id")
     starts = F.when(
@@ -154,9 +164,8 @@ def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_hours:
 
 def ingest_lag_by_feed(log: DataFrame, late_seconds: float = 600.0) -> DataFrame:
     """Per feed: lines with a stamp, late and clock-ahead lines, max and mean lag in seconds."""
-    rows = distinct_lines(log.where(F.col("ts").isNotNull()), "feed", "ts", "ingested_at")
-    lag = tm.lag_seconds("ingested_at", "ts")
-    return rows.withColumn("lag", lag).groupBy("feed").agg(
+    rows = distinct_lines(log.where(F.col("ts").isNotNull()), "feed", tm.lag_seconds("ingested_at", "ts").alias("lag"))
+    return rows.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("lag") > late_seconds).alias("late_lines"),
         F.count_if(F.col("lag") < 0).alias("ahead_lines"),
@@ -187,20 +196,24 @@ def landing_file_inventory(log: DataFrame) -> DataFrame:
 
 def blank_line_audit(log: DataFrame) -> DataFrame:
     """Per feed: lines, null lines, empty lines and blank (space/tab/CR/LF only) lines."""
-    rows = distinct_lines(log, "feed", "line")
+    rows = distinct_lines(
+        log,
+        "feed",
+        F.col("line").isNull().alias("is_null"),
+        (F.length("line") == 0).alias("is_empty"),
+        F.coalesce(tx.is_blank_log_line("line"), F.lit(False)).alias("is_blank"),
+    )
     return rows.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").isNull()).alias("null_lines"),
-        F.count_if(F.length("line") == 0).alias("empty_lines"),
-        F.count_if(F.coalesce(tx.is_blank_log_line("line"), F.lit(False))).alias("blank_lines"),
+        F.count_if("is_null").alias("null_lines"),
+        F.count_if("is_empty").alias("empty_lines"),
+        F.count_if("is_blank").alias("blank_lines"),
     )
 
 
 def line_length_histogram(log: DataFrame) -> DataFrame:
     """Lines per power-of-two length bucket (code points), with the longest length seen."""
-    rows = distinct_lines(log.where(F.col("line").isNotNull()), "line").select(
-        F.length("line").alias("len")
-    )
+    rows = distinct_lines(log.where(F.col("line").isNotNull()), F.length("line").alias("len"))
     rows = rows.withColumn("bucket", tx.length_bucket("len"))
     return rows.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.max("len").cast("int").alias("longest")

@@ -61,9 +61,12 @@ def learn_templates(log: DataFrame, support: float = 0.001, min_lines: int = 5)
 
 def host_hour_counts(log: DataFrame) -> DataFrame:
     """``host, hour_start, lines, error_lines`` for every hour of each host's active span (quiet hours as 0)."""
-    rows = distinct_lines(log.where(F.col("host").isNotNull()), "host", "ingested_at", "line")
-    counts = rows.groupBy("host", tm.floor_time("ingested_at", HOUR).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(tx.is_error_line("line")).alias("error_lines")
+    rows = distinct_lines(
+        log.where(F.col("host").isNotNull()),
+        "host", tm.floor_time("ingested_at", HOUR).alias("hour_start"), tx.is_error_line("line").alias("err"),
+    )
+    counts = rows.groupBy("host", "hour_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("err").alias("error_lines")
     )
     span = counts.groupBy("host").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     hours = span.select("host", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
@@ -129,10 +132,10 @@ def _fit_feed(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def hourly_error_counts(log: DataFrame) -> DataFrame:
     """``feed, hour_start, error_lines`` for every hour of each feed's span (hours without errors as 0)."""
-    rows = distinct_lines(log, "feed", "ingested_at", "line")
-    counts = rows.groupBy("feed", tm.floor_time("ingested_at", HOUR).alias("hour_start")).agg(
-        F.count_if(tx.is_error_line("line")).alias("error_lines")
+    rows = distinct_lines(
+        log, "feed", tm.floor_time("ingested_at", HOUR).alias("hour_start"), tx.is_error_line("line").alias("err")
     )
+    counts = rows.groupBy("feed", "hour_start").agg(F.count_if("err").alias("error_lines"))
     span = counts.groupBy("feed").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     hours = span.select("feed", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     return hours.join(counts, ["feed", "hour_start"], "left").select(

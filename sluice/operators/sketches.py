@@ -82,9 +82,7 @@ def approx_distinct_keys_per_topic(records: DataFrame, rsd: float = DISTINCT_RSD
 
 def approx_line_length_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per feed: line count and approximate 50th, 90th and 99th percentile of line length."""
-    rows = distinct_lines(log.where(F.col("line").isNotNull()), "feed", "line").select(
-        "feed", F.length("line").alias("len")
-    )
+    rows = distinct_lines(log.where(F.col("line").isNotNull()), "feed", F.length("line").alias("len"))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
         "feed",
@@ -97,7 +95,8 @@ def approx_line_length_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCU
 
 def approx_ingest_lag_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per feed and UTC arrival day: lines and approximate median and 99th percentile lag."""
-    rows = distinct_lines(log.where(F.col("ts").isNotNull()), "feed", "ts", "ingested_at").select(
+    rows = distinct_lines(
+        log.where(F.col("ts").isNotNull()),
         "feed",
         tm.utc_date("ingested_at").alias("day"),
         tm.lag_seconds("ingested_at", "ts").alias("lag"),
