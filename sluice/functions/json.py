@@ -99,3 +99,21 @@ def decoded_text(variant) -> Column:
         .when(s == "STRING", F.try_variant_get(v, "$", "string"))
         .otherwise(F.to_json(v))
     )
+
+
+def decode_with_schema(text, schema: str, mode: str = "FAILFAST") -> Column:
+    """Parse JSON text into a typed struct; null, empty and the text ``null`` give null.
+
+    ``mode`` is ``FAILFAST`` (malformed text fails the job) or ``PERMISSIVE``
+    (malformed text gives null fields; pair it with :func:`is_malformed` to
+    keep the bad rows apart).
+    """
+    c = _col(text)
+    cleaned = F.when(~is_absent(c), c)
+    return F.from_json(cleaned, schema, {"mode": mode})
+
+
+def is_malformed(text) -> Column:
+    """Present text that is not valid JSON."""
+    c = _col(text)
+    return ~is_absent(c) & parse(c).isNull()

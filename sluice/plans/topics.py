@@ -16,6 +16,7 @@ from sluice.operators import sketches
 from sluice.operators import topics as ops
 from sluice.session import scratch_dir, use_utc
 from sluice.sources.tables import read_table
+from sluice.sources.topics import publish_archive
 
 RECORD_COLUMNS = ["topic", "partition", "timestamp", "key", "value"]
 
@@ -34,7 +35,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_archive(records: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Archive topic records as parquet partitioned by topic and partition."""
-    records.write.mode(mode).partitionBy("topic", "partition").parquet(path)
+    publish_archive(records, path, mode)
 
 
 def read_archive(spark: SparkSession, path: str, columns) -> DataFrame:

@@ -121,3 +121,16 @@ def test_time_buckets(spark):
     assert [r.g for r in rows] == [None, None, 5, 5, None, 15]
     assert [r.f for r in rows] == [0, 0, 0, 0, 10, 10]
     assert all(r.d == dt.date(1970, 1, 1) for r in rows)
+
+
+def test_decode_with_schema(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    d = _one_col(spark, ['{"a": "x", "n": 3}', "", "null", None, "{bad"], "v")
+    ok = d.where(~js.is_malformed("v")).select(js.decode_with_schema("v", "a string, n bigint").alias("r")).collect()
+    assert [None if r.r is None else (r.r.a, r.r.n) for r in ok] == [("x", 3), None, None, None]
+    assert d.where(js.is_malformed("v")).count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        d.select(js.decode_with_schema("v", "a string", "FAILFAST").alias("r")).collect()
