@@ -1,0 +1,143 @@
+"""Streaming "latest write within the hour before" lookups without pairing requests and writes.
+
+Requests and writes are merged into one stream keyed by ``(cache_name, key)``
+and folded with ``applyInPandasWithState``.  A key's state holds only the
+writes that can still match (written at or after ``watermark - window``)
+and the requests that are not yet final (requested after the watermark).
+Once the event-time watermark passes a request, every write that could
+match it has arrived, so it is answered with a range maximum over the
+key's writes sorted by time (a sparse table: ``O((W + R) log W)`` per key
+and batch) and emitted exactly once.  No request is ever joined row by row
+with the writes of its key, so a hot key costs state bounded by its write
+rate over the window, not pairs.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+MATCH_SCHEMA = "request_id long, matched boolean, put_seq long, value string"
+STATE_SCHEMA = (
+    "w_t array<long>, w_seq array<long>, w_val array<string>, "
+    "r_id array<long>, r_t array<long>"
+)
+
+PUT, REQUEST = 0, 1
+
+
+def range_argmax(vals: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Index of the largest ``vals[lo[i]:hi[i]]`` for every i (-1 where the range is empty)."""
+    n = len(vals)
+    out = np.full(len(lo), -1, dtype=np.int64)
+    if n == 0 or len(lo) == 0:
+        return out
+    levels = [np.arange(n)]
+    j = 1
+    while (1 << j) <= n:
+        prev = levels[-1]
+        span = n - (1 << j) + 1
+        a, b = prev[:span], prev[(1 << (j - 1)):(1 << (j - 1)) + span]
+        levels.append(np.where(vals[a] >= vals[b], a, b))
+        j += 1
+    length = hi - lo
+    ok = length > 0
+    k = np.zeros(len(lo), dtype=np.int64)
+    k[ok] = np.floor(np.log2(length[ok])).astype(np.int64)
+    for level in np.unique(k[ok]):
+        sel = ok & (k == level)
+        a = levels[level][lo[sel]]
+        b = levels[level][hi[sel] - (1 << level)]
+        out[sel] = np.where(vals[a] >= vals[b], a, b)
+    return out
+
+
+def _micros(series: pd.Series) -> np.ndarray:
+    """Microseconds since the epoch of a timestamp column."""
+    return pd.to_datetime(series, utc=True).dt.as_unit("us").astype("int64").to_numpy()
+
+
+def latest_write_in_window(window_us: int):
+    """The per-key state function for a lookback window of ``window_us`` microseconds."""
+
+    def fold(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            w_t, w_seq, w_val, r_id, r_t = state.get
+            w_t, w_seq, w_val = list(w_t), list(w_seq), list(w_val)
+            r_id, r_t = list(r_id), list(r_t)
+        else:
+            w_t, w_seq, w_val, r_id, r_t = [], [], [], [], []
+        if not state.hasTimedOut:
+            for pdf in frames:
+                if pdf.empty:
+                    continue
+                t = _micros(pdf["t"])
+                puts = (pdf["kind"] == PUT).to_numpy()
+                w_t += t[puts].tolist()
+                w_seq += pdf["put_seq"][puts].astype("int64").tolist()
+                w_val += [None if pd.isna(v) else v for v in pdf["value"][puts]]
+                r_id += pdf["request_id"][~puts].astype("int64").tolist()
+                r_t += t[~puts].tolist()
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        writes = pd.DataFrame({"t": w_t, "seq": w_seq, "val": w_val}).drop_duplicates("seq").sort_values(["t", "seq"])
+        wt = writes["t"].to_numpy(dtype=np.int64)
+        rid = np.asarray(r_id, dtype=np.int64)
+        rt = np.asarray(r_t, dtype=np.int64)
+        final = rt <= watermark_us if watermark_us > 0 else np.zeros(len(rt), dtype=bool)
+        out = None
+        if final.any():
+            lo = np.searchsorted(wt, rt[final] - window_us, side="left")
+            hi = np.searchsorted(wt, rt[final], side="right")
+            seqs = writes["seq"].to_numpy(dtype=np.int64)
+            vals = writes["val"].to_numpy(dtype=object)
+            best = range_argmax(seqs, lo, hi)
+            out = pd.DataFrame({
+                "request_id": rid[final],
+                "matched": best >= 0,
+                "put_seq": pd.array([int(seqs[b]) if b >= 0 else None for b in best], dtype="Int64"),
+                "value": [vals[b] if b >= 0 else None for b in best],
+            })
+        keep_r = ~final
+        rid, rt = rid[keep_r], rt[keep_r]
+        horizon = min([watermark_us] + rt.tolist()) - window_us
+        writes = writes[writes["t"] >= horizon]
+        if len(writes) == 0 and len(rid) == 0:
+            state.remove()
+        else:
+            state.update((
+                writes["t"].astype("int64").tolist(), writes["seq"].astype("int64").tolist(),
+                writes["val"].tolist(), rid.tolist(), rt.tolist(),
+            ))
+            if len(rid):
+                state.setTimeoutTimestamp(max(int(rt.min() // 1000), state.getCurrentWatermarkMs() + 1))
+        if out is not None and len(out):
+            yield out
+
+    return fold
+
+
+def request_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
+    """Requests and accepted writes as one event stream with a common schema."""
+    p = puts.where(F.col("key").isNotNull()).select(
+        F.lit(PUT).alias("kind"), "cache_name", "key", F.col("written_at").alias("t"),
+        "put_seq", "value", F.lit(None).cast("long").alias("request_id"),
+    )
+    r = requests.select(
+        F.lit(REQUEST).alias("kind"), "cache_name", "key", F.col("requested_at").alias("t"),
+        F.lit(None).cast("long").alias("put_seq"), F.lit(None).cast("string").alias("value"), "request_id",
+    )
+    return p.unionByName(r)
+
+
+def latest_write_within(requests: DataFrame, puts: DataFrame, window_us: int = 3_600_000_000,
+                        watermark: str = "2 hours") -> DataFrame:
+    """Per request: whether a write of its key lies in ``[requested_at - window, requested_at]``, and the latest one."""
+    events = request_events(requests, puts).withWatermark("t", watermark)
+    return events.groupBy("cache_name", "key").applyInPandasWithState(
+        latest_write_in_window(window_us), MATCH_SCHEMA, STATE_SCHEMA, "Append", GroupStateTimeout.EventTimeTimeout
+    )

@@ -5,7 +5,7 @@
 * :func:`start_cache_put` -- merge each batch's latest writes into a cache
   table; the table resolves "last write wins" by ``put_seq`` on read.
 * :func:`start_request_put_join` -- match each lookup request to the latest
-  write of its key within the hour before it (stream-stream interval join).
+  write of its key within the hour before it (keyed state, no pairing).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from sluice.operators.dedup import RECORD_KEY
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA
 from sluice.streaming import sinks
+from sluice.streaming.asof import latest_write_within
 from sluice.streaming.logs import TRIGGER
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -83,34 +84,6 @@ def read_cache(spark: SparkSession, out: str) -> DataFrame:
     return cache_ops.latest_writes(sinks.read_batches(spark, out).drop("batch_id"))
 
 
-def request_put_matches(requests: DataFrame, puts: DataFrame, window: str = "1 hour",
-                        watermark: str = "2 hours") -> DataFrame:
-    """Left interval join: each request with the writes of its key in ``[requested_at - window, requested_at]``.
-
-    Both sides carry watermarks, so join state is dropped once no later row
-    can match it, and an unmatched request is emitted (with nulls) once its
-    window has passed.
-    """
-    r = requests.withWatermark("requested_at", watermark).alias("r")
-    p = (
-        puts.where(F.col("key").isNotNull())
-        .withWatermark("written_at", watermark)
-        .dropDuplicates(["put_seq", "written_at"])
-        .select(
-            F.col("cache_name").alias("p_cache"), F.col("key").alias("p_key"),
-            "put_seq", "value", "written_at",
-        )
-        .alias("p")
-    )
-    cond = (
-        (F.col("r.cache_name") == F.col("p.p_cache"))
-        & (F.col("r.key") == F.col("p.p_key"))
-        & (F.col("p.written_at") >= F.col("r.requested_at") - F.expr(f"INTERVAL {window}"))
-        & (F.col("p.written_at") <= F.col("r.requested_at"))
-    )
-    return r.join(p, cond, "leftOuter").select("request_id", "put_seq", "value")
-
-
 def best_per_request(matches: DataFrame) -> DataFrame:
     """Reduce matches to the highest ``put_seq`` per request (unmatched requests keep nulls)."""
     best = F.max_by(F.struct("put_seq", "value"), F.col("put_seq"))
@@ -122,15 +95,20 @@ def best_per_request(matches: DataFrame) -> DataFrame:
     )
 
 
-def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window="1 hour", watermark="2 hours",
-                           trigger=TRIGGER):
-    """Interval-join the request and write streams; each batch's best matches go to their own folder."""
+def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window_us=3_600_000_000,
+                           watermark="2 hours", trigger=TRIGGER):
+    """Answer each request with the latest write of its key in the hour before it, once the hour is final.
+
+    State per (cache, key) holds only the writes that can still match and the
+    pending requests (see :mod:`sluice.streaming.asof`); each answer is
+    emitted once, into the batch folder of the batch that finalised it.
+    """
     requests = read_landing_stream(spark, requests_dir, LOOKUP_REQUEST_SCHEMA)
     puts = read_landing_stream(spark, puts_dir, KV_PUT_SCHEMA)
     return (
-        request_put_matches(requests, puts, window, watermark).writeStream.queryName("request_put_join")
+        latest_write_within(requests, puts, window_us, watermark).writeStream.queryName("request_put_join")
         .outputMode("append")
-        .foreachBatch(sinks.batch_writer(out, 0, transform=best_per_request))
+        .foreachBatch(sinks.batch_writer(out, 0))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()
