@@ -46,3 +46,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Render timestamps in UTC; all bucketing here is epoch-based anyway."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+# Settings for large clusters: adaptive execution re-plans joins and partition
+# counts from runtime sizes and splits skewed join partitions; state for
+# streaming jobs lives in RocksDB (off-heap, spills to local disk, checkpointed
+# incrementally through the changelog) instead of executor heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure_for_cluster(builder):
+    """Apply :data:`CLUSTER_CONF` to a ``SparkSession.Builder`` (before ``getOrCreate``)."""
+    for k, v in CLUSTER_CONF.items():
+        builder = builder.config(k, v)
+    return builder

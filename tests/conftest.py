@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="sluice-test-")
@@ -16,6 +19,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", os.environ.get("SLUICE_STATE_STORE", DEFAULT_STORE))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
