@@ -266,3 +266,30 @@ def tokenize_lines(log: DataFrame) -> DataFrame:
     return rows.select(
         "line_id", F.posexplode(tx.java_space_split("line")).alias("pos", "word")
     ).select("line_id", F.col("pos").cast("int").alias("pos"), "word")
+
+
+def filter_contains(log: DataFrame, marker: str = tx.ERROR_MARKER) -> DataFrame:
+    """``line_id, line`` of every distinct line containing ``marker`` (case-sensitive)."""
+    return error_lines(log, marker=marker).select("line_id", "line")
+
+
+def filter_non_empty(log: DataFrame) -> DataFrame:
+    """``line_id, line`` of every distinct line that is neither null nor empty (spaces stay)."""
+    return distinct_lines(log.where(F.col("line").isNotNull() & (F.length("line") > 0)), "line")
+
+
+def project_format(log: DataFrame, template: str = "%s.") -> DataFrame:
+    """``line_id, formatted``: every distinct non-null line rewritten through ``template``."""
+    rows = distinct_lines(log.where(F.col("line").isNotNull()), "line")
+    return rows.select("line_id", F.format_string(template, "line").alias("formatted"))
+
+
+def record_count_per_window(log: DataFrame, hours: int = 1) -> DataFrame:
+    """Distinct lines per epoch-aligned arrival window of ``hours``, with a running total."""
+    from sluice.operators.running import running_sum
+
+    rows = distinct_lines(log, tm.floor_time("ingested_at", hours * HOUR).alias("start"))
+    per = rows.groupBy("start").agg(F.count(F.lit(1)).alias("n")).select(
+        tm.add_micros("start", hours * HOUR).alias("window_end"), "n"
+    )
+    return running_sum(per, "window_end", "n", "running_n").select("window_end", "n", "running_n")

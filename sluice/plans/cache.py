@@ -59,7 +59,7 @@ def cache_key_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     return ops.key_near_misses(_requests(spark, folder), _puts(spark, folder, "cache_name", "key"))
 
 
-# Reference results in DuckDB SQL over views named kv_puts and lookup_requests.
+# The same results stated in DuckDB SQL over views named kv_puts and lookup_requests.
 
 _CURRENT = """cur AS (
   SELECT cache_name, key, value, put_seq FROM (

@@ -62,7 +62,7 @@ def read_tsv_counts(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(parts[0].alias("word"), parts[1].cast("bigint").alias("n"))
 
 
-# Reference results in DuckDB SQL over a view named corpus_lines.
+# The same results stated in DuckDB SQL over a view named corpus_lines.
 
 _TOKENS = "list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), lambda x: x <> '')"
 

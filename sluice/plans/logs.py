@@ -99,6 +99,22 @@ def sample_lines_per_feed(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sample_lines_per_feed(_log(spark, folder, "line_id", "feed", "line"))
 
 
+def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.filter_contains(_log(spark, folder, "line_id", "line"))
+
+
+def filter_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.filter_non_empty(_log(spark, folder, "line_id", "line"))
+
+
+def project_format(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.project_format(_log(spark, folder, "line_id", "line"))
+
+
+def batch_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.record_count_per_window(_log(spark, folder, "line_id", "ingested_at"))
+
+
 def error_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.error_cooccurrence_components(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
 
@@ -115,7 +131,7 @@ def error_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_error_counts(_log(spark, folder, "line_id", "feed", "ingested_at", "line"))
 
 
-# Reference results in DuckDB SQL.  Copies are equal in every column, so
+# The same results stated in DuckDB SQL.  Copies are equal in every column, so
 # ``SELECT DISTINCT`` over the needed columns is the same as one row per id.
 
 ERROR_LINES_PER_HOST_HOUR_SQL = """
@@ -234,3 +250,16 @@ t AS (SELECT line_id,
 SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word FROM t
 """
 
+
+FILTER_CONTAINS_SQL = "SELECT DISTINCT line_id, line FROM log_feed WHERE contains(line, 'ERROR')"
+
+FILTER_NON_EMPTY_SQL = "SELECT DISTINCT line_id, line FROM log_feed WHERE length(line) > 0"
+
+PROJECT_FORMAT_SQL = "SELECT DISTINCT line_id, line || '.' AS formatted FROM log_feed WHERE line IS NOT NULL"
+
+BATCH_RECORD_COUNT_SQL = """
+WITH d AS (SELECT DISTINCT line_id, ingested_at FROM log_feed),
+w AS (SELECT ingested_at - to_microseconds(epoch_us(ingested_at) % 3600000000) + INTERVAL 1 HOUR AS window_end,
+             count(*) AS n FROM d GROUP BY 1)
+SELECT window_end, n, CAST(sum(n) OVER (ORDER BY window_end) AS BIGINT) AS running_n FROM w
+"""

@@ -144,7 +144,7 @@ def approx_distinct_keys_per_topic(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_distinct_keys_per_topic(_records(spark, folder, "topic", "partition", "offset", "timestamp", "key"))
 
 
-# Reference results in DuckDB SQL over views named topic_archive, topic_catalog, payload_rows.
+# The same results stated in DuckDB SQL over views named topic_archive, topic_catalog, payload_rows.
 
 _D = "d AS (SELECT DISTINCT * FROM topic_archive)"
 

@@ -287,7 +287,7 @@ def start_error_lines_to_topic(spark, landing, archive, checkpoint, partitions,
     )
 
 
-# Reference results in DuckDB SQL over a view named log_feed (final content of each job).
+# The same results stated in DuckDB SQL over a view named log_feed (final content of each job).
 
 _DISTINCT = "d AS (SELECT DISTINCT * FROM log_feed)"
 

@@ -87,7 +87,7 @@ def read_echo_count(spark: SparkSession, out: str) -> DataFrame:
     return running_sum(per_window, "batch_end", "n", "running_n").select("batch_end", "n", "running_n")
 
 
-# Reference results in DuckDB SQL over a view named log_feed.
+# The same results stated in DuckDB SQL over a view named log_feed.
 
 RECEIVER_RUNNING_WORD_COUNT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM log_feed WHERE line IS NOT NULL AND length(line) > 0),

@@ -121,7 +121,7 @@ def read_request_put_join(spark: SparkSession, out: str) -> DataFrame:
     return best_per_request(rows.select("request_id", "put_seq", "value"))
 
 
-# Reference results in DuckDB SQL over views named topic_archive, kv_puts and lookup_requests.
+# The same results stated in DuckDB SQL over views named topic_archive, kv_puts and lookup_requests.
 
 TOPIC_TO_TABLE_ARCHIVE_SQL = 'SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM topic_archive'
 

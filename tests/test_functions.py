@@ -51,7 +51,7 @@ def test_java_split_matches_jdk_rule(spark, lines):
 
 
 def test_java_hash_cases(spark):
-    cases = {"": (0, 0), "foo": (101574, 0), "testcontainers": (1732737572, 2), "é": (233, 2),
+    cases = {"": (0, 0), "foo": (101574, 0), "hello": (99162322, 1), "é": (233, 2),
              "😀": (1772899, 1), "ERROR: shard 0": (-36216416, 1), "polygenelubricants": (-2147483648, 1)}
     df = _one_col(spark, list(cases) + [None], "key")
     rows = df.select("key", hashing.java_string_hash("key").alias("h"), hashing.route_partition("key", 3).alias("p")).collect()
