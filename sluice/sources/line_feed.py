@@ -1,7 +1,8 @@
 """A retrying custom streaming source of log lines, built on the Python Data Source API.
 
-Feeders drop JSON Lines files into a folder, named so that newer files sort
-after older ones.  The source's offset is the number of files consumed;
+Feeders drop JSON Lines files into a folder (local, or any URI pyarrow can
+open, such as ``hdfs://`` or ``s3://``), named so that newer files sort after
+older ones.  The source's offset is the number of files consumed;
 each micro-batch turns the new files into partitions read on executors,
 so a stream restarted from its checkpoint resumes exactly after the last
 committed file.  A read that fails (the file is briefly unavailable, a
@@ -32,17 +33,42 @@ class FilePartition(InputPartition):
         self.path = path
 
 
+def _filesystem(root: str):
+    """``(filesystem, path)`` for a local path or a URI such as ``hdfs://`` or ``s3://``."""
+    from pyarrow import fs as pafs
+
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), os.path.abspath(root)
+
+
 def list_feed_files(root: str) -> list[str]:
-    """Data files under ``root`` in name order, skipping hidden and marker files."""
+    """Data files under ``root`` in name order, skipping hidden and marker files and folders."""
+    from pyarrow import fs as pafs
+
+    root = root.rstrip("/")
+    filesystem, base = _filesystem(root)
+    try:
+        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+    except FileNotFoundError:
+        return []
+    prefix = root[: len(root) - len(base)] if "://" in root and root.endswith(base) else ""
     found = []
-    for base, dirs, files in os.walk(root):
-        dirs[:] = sorted(d for d in dirs if not d.startswith((".", "_")))
-        for f in files:
-            if not f.startswith((".", "_")) and f.endswith(".json"):
-                found.append(os.path.join(base, f))
+    for info in infos:
+        if info.type != pafs.FileType.File or not info.path.endswith(".json"):
+            continue
+        rel = info.path[len(base):].lstrip("/")
+        if any(part.startswith((".", "_")) for part in rel.split("/")):
+            continue
+        found.append(prefix + info.path)
     return sorted(found)
 
 
+def _open(path: str):
+    filesystem, inner = _filesystem(path)
+    return filesystem.open_input_stream(inner)
+
+
 def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
     """Read one feed file as an Arrow table, retrying failed reads with exponential back-off."""
     import pyarrow as pa
@@ -59,7 +85,7 @@ def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
             ("line", pa.string()),
         ]
     )
-    opener = opener or (lambda p: open(p, "rb"))
+    opener = opener or _open
     last = None
     for attempt in range(attempts):
         try:
