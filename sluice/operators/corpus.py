@@ -70,7 +70,9 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     scored = tf.join(df, "word").withColumn(
         "score", F.col("tf") * F.log(n_files.cast("double") / F.col("df"))
     )
-    w = Window.partitionBy("path").orderBy(F.desc("score"), F.asc("word"))
+    # Rank on the score rounded to 9 decimals: scores that are mathematically
+    # equal (2 ln 3 and ln 9) can differ in the last bit, and must tie.
+    w = Window.partitionBy("path").orderBy(F.desc(F.round("score", 9)), F.asc("word"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)

@@ -94,7 +94,7 @@ tf AS (SELECT path, word, count(*) AS tf FROM t GROUP BY ALL),
 df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
 n AS (SELECT count(DISTINCT path) AS n FROM corpus_lines),
 s AS (SELECT path, word, tf * ln(CAST(n.n AS DOUBLE) / df) AS score FROM tf JOIN df USING (word), n),
-r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM s)
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, word) AS rank FROM s)
 SELECT path, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 5
 """
 
