@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions import text as tx
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
+from sluice.operators.running import running_sum
 
 HOUR = tm.MICROS["h"]
 MINUTE = tm.MICROS["min"]
@@ -105,7 +106,7 @@ def new_error_lines_per_day(log: DataFrame) -> DataFrame:
     )
 
 
-def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_hours: int = 1) -> DataFrame:
+def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_minutes: int = 60) -> DataFrame:
     """Per host, error lines grouped into incidents split by quiet gaps of ``gap_seconds`` or more.
 
     A plain ``Window.partitionBy("host")`` would sort a hot host's lines in
@@ -121,7 +122,7 @@ def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_hours:
     rows = (
         log.where(F.col("host").isNotNull() & F.col("ts").isNotNull() & tx.is_error_line("line"))
         .select("line_id", "host", "line", F.unix_micros("ts").alias("u"))
-        .withColumn("chunk", F.expr(f"u div {chunk_hours * HOUR}"))
+        .withColumn("chunk", F.expr(f"u div {chunk_minutes * MINUTE}"))
         .repartition("host", "chunk")
         .dropDuplicates(["host", "chunk", "line_id"])
     )
@@ -286,8 +287,6 @@ def project_format(log: DataFrame, template: str = "%s.") -> DataFrame:
 
 def record_count_per_window(log: DataFrame, hours: int = 1) -> DataFrame:
     """Distinct lines per epoch-aligned arrival window of ``hours``, with a running total."""
-    from sluice.operators.running import running_sum
-
     rows = distinct_lines(log, tm.floor_time("ingested_at", hours * HOUR).alias("start"))
     per = rows.groupBy("start").agg(F.count(F.lit(1)).alias("n")).select(
         tm.add_micros("start", hours * HOUR).alias("window_end"), "n"

@@ -25,3 +25,41 @@ def test_report_matches_sql(spark, request, folder_name, module, name):
 
 def test_every_sql_has_a_report():
     assert len(CASES) >= 40
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [(logs, "error_incident_sessions"), (topics, "topic_offset_gaps"), (topics, "topic_late_records"),
+     (cache, "cache_point_in_time_lookup"), (corpus, "corpus_tfidf_top_terms")],
+    ids=lambda v: v if isinstance(v, str) else "",
+)
+def test_results_do_not_depend_on_partitioning(spark, sf_dir, module, name):
+    """Blocked and windowed operators give the same rows with 3 or 13 shuffle partitions and tiny blocks."""
+    con = duck(sf_dir)
+    sql = getattr(module, name.upper() + "_SQL")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert_same(getattr(module, name)(spark, sf_dir), con, sql)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_small_blocks_give_same_answers(spark, sf_dir):
+    """Offset and time blocks far smaller than the data still stitch into the exact answer."""
+    from sluice.operators import cache as cache_ops
+    from sluice.operators import logs as log_ops
+    from sluice.operators import topics as topic_ops
+    from sluice.sources.tables import read_table
+
+    con = duck(sf_dir)
+    recs = read_table(spark, sf_dir, "topic_archive")
+    assert_same(topic_ops.offset_gaps(recs, block=7), con, topics.TOPIC_OFFSET_GAPS_SQL)
+    assert_same(topic_ops.late_records(recs, block=5), con, topics.TOPIC_LATE_RECORDS_SQL)
+    lookups = cache_ops.point_in_time_lookup(
+        read_table(spark, sf_dir, "lookup_requests"), read_table(spark, sf_dir, "kv_puts"), block_us=600_000_000
+    ).select("request_id", "found", "put_seq", "value")
+    assert_same(lookups, con, cache.CACHE_POINT_IN_TIME_LOOKUP_SQL)
+    sessions = log_ops.error_incident_sessions(read_table(spark, sf_dir, "log_feed"), chunk_minutes=1)
+    assert_same(sessions, con, logs.ERROR_INCIDENT_SESSIONS_SQL)
