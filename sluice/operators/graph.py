@@ -1,11 +1,13 @@
 """Connected components by iterative minimum-label propagation.
 
 Each vertex starts with its own id as label; every round, each vertex takes
-the smallest label among itself and its neighbours.  After as many rounds as
-the graph's diameter no label changes and every vertex holds the smallest id
-of its component.  Each round is a join and an aggregation; the labels are
-checkpointed every round (to the shared ``spark.checkpoint.dir``) so lineage
-stays short and a lost executor only repeats one round.
+the smallest label among itself and its neighbours, and then the label of
+its label (pointer jumping), which halves the remaining distance each round
+so even a long chain settles in a logarithmic number of rounds.  When no
+label changes, every vertex holds the smallest id of its component.  Each
+round is two joins and an aggregation; the labels are checkpointed every
+round (to the shared ``spark.checkpoint.dir``) so lineage stays short and a
+lost executor only repeats one round.
 """
 
 from __future__ import annotations
@@ -36,7 +38,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         offers = both.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "label"
         )
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        hop = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        jumped = hop.alias("h").join(hop.alias("t"), F.col("h.label") == F.col("t.v"), "left").select(
+            F.col("h.v").alias("v"), F.least(F.col("h.label"), F.col("t.label")).alias("label")
+        )
+        new = jumped.checkpoint()
         changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
         labels = new
         if changed == 0:

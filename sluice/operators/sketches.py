@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions import text as tx
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
+from sluice.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketches (HLL++ with 2^14 registers).
 DISTINCT_RSD = 0.01
@@ -27,28 +28,39 @@ QUANTILE_ACCURACY = 10_000
 EXACT_BELOW = 4096
 
 
+# Most group keys broadcast for the map-side filter of large groups.
+BROADCAST_GROUPS = 1_000_000
+
+
 def distinct_estimate(rows: DataFrame, keys, value: str, rsd: float = DISTINCT_RSD,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
+                      exact_below: int = EXACT_BELOW, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """Per group of ``keys``: an estimate of distinct non-null ``value``s as ``approx``.
 
     Every group is sketched (HyperLogLog++, merged map-side).  Groups whose
     estimate is under ``exact_below`` are then counted exactly from their
-    (group, value) pairs, which is cheap because such groups are small by
-    construction; large groups keep the sketch, whose error there is far
-    inside a few percent.
+    distinct (group, value) pairs; large groups keep the sketch, whose error
+    there is far inside a few percent.  Rows of large groups are dropped
+    before that second shuffle: there are at most ``rows / exact_below``
+    large groups, and when their count is under ``broadcast_groups`` they
+    are broadcast and filtered out map-side; otherwise a shuffle join does it.
     """
     keys = list(keys)
+    checkpoint_root(rows.sparkSession)
     vals = rows.where(F.col(value).isNotNull())
-    est = vals.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select(*keys)
-    on = [vals[k].eqNullSafe(small[k]) for k in keys]
+    est = vals.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("approx")).checkpoint()
+    large = est.where(F.col("approx") >= exact_below).select(*keys)
+    if large.count() <= broadcast_groups:
+        big = F.broadcast(large)
+        candidates = vals.join(big, [vals[k].eqNullSafe(big[k]) for k in keys], "left_anti")
+    else:
+        small = est.where(F.col("approx") < exact_below).select(*keys)
+        candidates = vals.join(small, [vals[k].eqNullSafe(small[k]) for k in keys], "left_semi")
     exact = (
-        vals.join(small, on, "left_semi")
-        .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+        candidates.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
     )
-    on2 = [est[k].eqNullSafe(exact[k]) for k in keys]
-    return est.join(exact, on2, "left").select(
+    on = [est[k].eqNullSafe(exact[k]) for k in keys]
+    return est.join(exact, on, "left").select(
         *[est[k] for k in keys], F.coalesce(exact["exact"], est["approx"]).alias("approx")
     )
 

@@ -153,3 +153,15 @@ def test_templates_assign_every_line(spark, sf_dir):
     n = duck(sf_dir).execute("SELECT count(DISTINCT line_id) FROM log_feed WHERE line IS NOT NULL").fetchone()[0]
     assert t.count() == n
     assert t.where(F.col("template").contains("<*>")).count() > 0
+
+
+def test_components_on_a_long_chain(spark):
+    """A 600-vertex path settles in far fewer rounds than its diameter, into one component."""
+    from sluice.operators.graph import connected_components
+
+    names = [f"h{i:04d}" for i in range(600)]
+    order = names[::2] + names[1::2]  # neighbours far apart in id order
+    edges = spark.createDataFrame(list(zip(order[:-1], order[1:])), "src string, dst string")
+    verts = spark.createDataFrame([(n,) for n in names + ["lonely"]], "v string")
+    got = {r.v: r.component for r in connected_components(verts, edges, max_rounds=40).collect()}
+    assert {got[n] for n in names} == {"h0000"} and got["lonely"] == "lonely"
