@@ -4,7 +4,8 @@ Topic records have the columns ``topic, partition, offset, timestamp, key,
 value``; ``(topic, partition, offset)`` identifies a record and redelivered
 copies are equal in every column.  The topic catalog (``topic, partitions,
 replication, retention_ms, cleanup_policy``) is configuration: a handful of
-rows that do not grow with the data, so joining it is always a broadcast.
+rows that do not grow with the data; it is broadcast after its size is
+checked, and joined with a shuffle should it ever be large.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from sluice.functions import hashing
 from sluice.functions import json as js
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_records
+from sluice.operators.joins import broadcast_if_small
 
 # Offsets per block when per-partition scans are split into ranges (see offset_gaps).
 OFFSET_BLOCK = 1 << 20
@@ -165,7 +167,7 @@ def log_compaction(records: DataFrame, catalog: DataFrame) -> DataFrame:
     reduced to one partial row per task before the shuffle.
     """
     compact = catalog.where(F.col("cleanup_policy") == "compact").select("topic")
-    rows = records.join(F.broadcast(compact), "topic").where(F.col("key").isNotNull())
+    rows = records.join(broadcast_if_small(compact), "topic").where(F.col("key").isNotNull())
     latest = rows.groupBy("topic", "partition", "key").agg(
         F.max_by(F.struct("offset", "timestamp", "value"), F.col("offset")).alias("w")
     )
@@ -268,7 +270,7 @@ def split_quarantine(records: DataFrame):
 def catalog_check(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records on topics missing from the catalog, or on partitions outside the topic's count."""
     rows = distinct_records(records)
-    cat = F.broadcast(catalog.select("topic", "partitions"))
+    cat = broadcast_if_small(catalog.select("topic", "partitions"))
     checked = rows.join(cat, "topic", "left").withColumn(
         "problem",
         F.when(F.col("partitions").isNull(), "unknown_topic").when(
