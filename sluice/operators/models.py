@@ -10,7 +10,8 @@
   (mean and spread over its active hours, quiet hours included) and a score
   for every host-hour.
 * :func:`forecast_error_counts` -- Holt's linear exponential smoothing over
-  each feed's hourly error counts, one-step-ahead for every hour and for the
+  each feed's hourly error counts, with bursts clipped and the smoothing
+  parameters fitted per feed, one-step-ahead for every hour and for the
   next hour.  The series of one feed is small (one row per hour, not per
   line), so it is fitted in pandas via ``applyInPandas``.
 """
@@ -101,29 +102,52 @@ def host_error_anomalies(log: DataFrame, threshold: float = 4.0) -> DataFrame:
 FORECAST_SCHEMA = "feed string, hour_start timestamp, error_lines long, forecast double"
 
 
-def holt_forecast(values: np.ndarray, alpha: float = 0.5, beta: float = 0.1) -> np.ndarray:
+# Smoothing parameters tried per feed; the pair with the smallest one-step-ahead
+# absolute error over the feed's own history is used.
+HOLT_GRID = [(a, b) for a in (0.01, 0.02, 0.05, 0.1, 0.2, 0.3) for b in (0.0, 0.02, 0.1)]
+
+
+def holt_forecast(values: np.ndarray, alpha: float = 0.1, beta: float = 0.02, clip: float | None = 3.0) -> np.ndarray:
     """One-step-ahead forecasts for ``values`` plus one for the step after the last (length n + 1).
 
-    The forecast for step 0 is the first value itself; forecasts never go below 0.
+    Holt's linear smoothing of level and trend.  With ``clip``, each new value
+    is first limited to ``clip`` times the running mean absolute forecast
+    error around the forecast, so a burst moves the level only a little.  The
+    forecast for step 0 is the first value itself; forecasts never go below 0.
     """
     n = len(values)
     out = np.empty(n + 1)
     if n == 0:
         return out
-    level, trend = float(values[0]), 0.0
+    level, trend, dev = float(values[0]), 0.0, 0.0
     out[0] = level
     for i in range(n):
         if i > 0:
+            v = float(values[i])
+            if clip is not None:
+                expected = level + trend
+                limit = clip * max(dev, 1.0)
+                v = min(max(v, expected - limit), expected + limit)
+                dev = 0.9 * dev + 0.1 * abs(float(values[i]) - expected)
             prev = level
-            level = alpha * values[i] + (1 - alpha) * (level + trend)
+            level = alpha * v + (1 - alpha) * (level + trend)
             trend = beta * (level - prev) + (1 - beta) * trend
         out[i + 1] = max(level + trend, 0.0)
     return out
 
 
+def fit_holt(values: np.ndarray, grid=HOLT_GRID) -> tuple[float, float]:
+    """The (alpha, beta) of ``grid`` with the smallest mean absolute one-step-ahead error on ``values``."""
+    if len(values) < 3:
+        return grid[0]
+    errors = [np.abs(holt_forecast(values, a, b)[1:-1] - values[1:]).mean() for a, b in grid]
+    return grid[int(np.argmin(errors))]
+
+
 def _fit_feed(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("hour_start")
-    f = holt_forecast(pdf["error_lines"].to_numpy(dtype=float))
+    y = pdf["error_lines"].to_numpy(dtype=float)
+    f = holt_forecast(y, *fit_holt(y))
     next_hour = pdf["hour_start"].iloc[-1] + pd.Timedelta(hours=1)
     hours = pd.concat([pdf["hour_start"], pd.Series([next_hour])], ignore_index=True)
     actual = pd.concat([pdf["error_lines"].astype("Int64"), pd.Series([pd.NA], dtype="Int64")], ignore_index=True)

@@ -130,11 +130,34 @@ def test_generated_records(spark, sf_dir):
 def test_holt_forecast_tracks_level_and_trend():
     flat = holt_forecast(np.array([5.0] * 20))
     assert np.allclose(flat, 5.0)
-    ramp = holt_forecast(np.arange(1.0, 200.0), alpha=0.5, beta=0.3)
+    ramp = holt_forecast(np.arange(1.0, 200.0), alpha=0.5, beta=0.3, clip=None)
     assert abs(ramp[-1] - 200.0) < 2.0
     assert (holt_forecast(np.array([0.0, 10.0, 0.0, 0.0])) >= 0).all()
 
 
+def test_forecast_beats_baselines_on_held_out_hours(sf_dir):
+    """Fit on the first 70% of each feed's hours; score one-step-ahead forecasts on the rest."""
+    from sluice.operators.models import fit_holt
+
+    rows = duck(sf_dir).execute(
+        "WITH d AS (SELECT DISTINCT line_id, feed, ingested_at, line FROM log_feed) "
+        "SELECT feed, epoch_us(ingested_at) // 3600000000 AS hr, count(*) FILTER (WHERE contains(line, 'ERROR')) "
+        "FROM d GROUP BY ALL ORDER BY 1, 2"
+    ).fetchall()
+    series = {}
+    for feed, hr, e in rows:
+        series.setdefault(feed, {})[hr] = e
+    model = naive = mean = 0.0
+    for by_hour in series.values():
+        y = np.array([by_hour.get(h, 0) for h in range(min(by_hour), max(by_hour) + 1)], dtype=float)
+        cut = int(len(y) * 0.7)
+        f = holt_forecast(y, *fit_holt(y[:cut]))
+        model += np.abs(f[cut:-1] - y[cut:]).sum()
+        naive += np.abs(y[cut - 1:-1] - y[cut:]).sum()
+        mean += np.abs((np.cumsum(y) / np.arange(1, len(y) + 1))[cut - 1:-1] - y[cut:]).sum()
+    assert model < naive and model < mean
+
+
 def test_forecast_and_anomalies_cover_every_hour(spark, sf_dir):
     fc = logs.error_count_forecast(spark, sf_dir)
     per_feed = fc.groupBy("feed").agg(F.count("*").alias("n"), F.count("error_lines").alias("actual")).collect()
