@@ -188,3 +188,50 @@ def test_components_on_a_long_chain(spark):
     verts = spark.createDataFrame([(n,) for n in names + ["lonely"]], "v string")
     got = {r.v: r.component for r in connected_components(verts, edges, max_rounds=40).collect()}
     assert {got[n] for n in names} == {"h0000"} and got["lonely"] == "lonely"
+
+
+def test_anomaly_scores_match_brute_force(spark, sf_dir):
+    rows = duck(sf_dir).execute(
+        "WITH d AS (SELECT DISTINCT line_id, host, ingested_at, line FROM log_feed WHERE host IS NOT NULL) "
+        "SELECT host, epoch_us(ingested_at) // 3600000000 AS hr, count(*), "
+        "count(*) FILTER (WHERE contains(line, 'ERROR')) FROM d GROUP BY ALL"
+    ).fetchall()
+    by_host = {}
+    for host, hr, lines, errors in rows:
+        by_host.setdefault(host, {})[hr] = (lines, errors)
+    want = {}
+    for host, hours in by_host.items():
+        span = range(min(hours), max(hours) + 1)
+        e = np.array([hours.get(h, (0, 0))[1] for h in span], dtype=float)
+        spread = max(e.std(), math.sqrt(e.mean()), 1.0)
+        for h, v in zip(span, e):
+            want[(host, h)] = (hours.get(h, (0, 0))[0], int(v), (v - e.mean()) / spread)
+    got = logs.host_error_anomaly_model(spark, sf_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        lines, errors, score = want[(r.host, int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600)]
+        assert (r.lines, r.error_lines) == (lines, errors)
+        assert math.isclose(r.score, score, rel_tol=1e-9, abs_tol=1e-9)
+        assert r.is_anomaly == (score >= 4.0)
+
+
+def test_templates_match_brute_force(spark, sf_dir):
+    lines = dict(duck(sf_dir).execute("SELECT DISTINCT line_id, line FROM log_feed WHERE line IS NOT NULL").fetchall())
+
+    def split(s):
+        if s == "":
+            return [""]
+        parts = s.split(" ")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    toks = {i: split(s) for i, s in lines.items()}
+    counts = {}
+    for t in toks.values():
+        for p, w in enumerate(t):
+            counts[(len(t), p, w)] = counts.get((len(t), p, w), 0) + 1
+    threshold = max(5.0, len(lines) * 0.001)
+    want = {i: " ".join(w if counts[(len(t), p, w)] >= threshold else "<*>" for p, w in enumerate(t)) for i, t in toks.items()}
+    got = {r.line_id: r.template for r in logs.log_template_clustering(spark, sf_dir).collect()}
+    assert got == want
