@@ -134,3 +134,27 @@ def test_decode_with_schema(spark):
     assert d.where(js.is_malformed("v")).count() == 1
     with pytest.raises((PySparkException, Py4JJavaError)):
         d.select(js.decode_with_schema("v", "a string", "FAILFAST").alias("r")).collect()
+
+
+def test_cache_put_then_get(spark):
+    from sluice.operators import cache
+
+    # Made-up cache writes and lookups for the test.
+    puts = spark.createDataFrame(
+        [(1, "c", "foo", '"OLD"'), (2, "c", "foo", '"FOO"'), (2, "c", "foo", '"FOO"'), (3, "c", "nul", None),
+         (4, "c", "txt", "null"), (5, "c", "obj", ' {"a": 1} '), (6, "c", "bad", "{oops"), (7, "c", None, '"x"'),
+         (8, "c", "num", "1.50")],
+        "put_seq long, cache_name string, key string, value string",
+    )
+    reqs = spark.createDataFrame(
+        [(1, "c", "foo"), (2, "c", "bar"), (3, "other", "foo"), (4, "c", "nul"), (5, "c", "txt"),
+         (6, "c", "obj"), (7, "c", "bad"), (8, "c", None), (9, "c", "num"), (10, "c", "FOO")],
+        "request_id long, cache_name string, key string",
+    )
+    spark.conf.set(js.DUPLICATE_KEYS_CONF, "true")
+    got = {r.request_id: (r.found, r.value, r.bad) for r in cache.get(reqs, cache.latest_writes(puts)).collect()}
+    assert got == {
+        1: (True, "FOO", False), 2: (False, None, False), 3: (False, None, False), 4: (True, None, False),
+        5: (True, None, False), 6: (True, '{"a": 1}', False), 7: (True, None, True), 8: (False, None, False),
+        9: (True, "1.50", False), 10: (False, None, False),
+    }
