@@ -31,9 +31,12 @@ def distinct_lines(log: DataFrame, *columns) -> DataFrame:
     return log.select(*cols).dropDuplicates(LINE_KEY)
 
 
-def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
-    """Deduplicated topic records carrying the record key and ``columns``."""
-    cols = RECORD_KEY + [c for c in columns if c not in RECORD_KEY]
+def distinct_records(records: DataFrame, *columns) -> DataFrame:
+    """Deduplicated topic records carrying the record key and ``columns`` (names or aliased Columns).
+
+    As with lines, deriving small values first keeps payloads out of the shuffle.
+    """
+    cols = RECORD_KEY + [c for c in columns if not (isinstance(c, str) and c in RECORD_KEY)]
     return records.select(*cols).dropDuplicates(RECORD_KEY)
 
 

@@ -130,13 +130,13 @@ def consume_decode(records: DataFrame) -> DataFrame:
 
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: records, offset range and UTF-8 bytes of keys and values."""
-    rows = distinct_records(records, "key", "value")
+    rows = distinct_records(records, F.octet_length("key").alias("kb"), F.octet_length("value").alias("vb"))
     return rows.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.coalesce(F.sum(F.octet_length("key")), F.lit(0)).cast("bigint").alias("key_bytes"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("kb"), F.lit(0)).cast("bigint").alias("key_bytes"),
+        F.coalesce(F.sum("vb"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
 
 
@@ -178,13 +178,16 @@ def log_compaction(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def records_per_minute(records: DataFrame) -> DataFrame:
     """Per topic and producer-time minute: records, distinct non-null keys and tombstones."""
-    rows = distinct_records(records, "timestamp", "key", "value").withColumn(
-        "minute_start", tm.floor_time("timestamp", tm.MICROS["min"])
+    rows = distinct_records(
+        records,
+        tm.floor_time("timestamp", tm.MICROS["min"]).alias("minute_start"),
+        "key",
+        F.col("value").isNull().alias("tombstone"),
     )
     return rows.groupBy("topic", "minute_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("key").alias("keys"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.count_if("tombstone").alias("tombstones"),
     )
 
 
