@@ -32,21 +32,56 @@ def _existing(spark: SparkSession, path: str):
         return None
 
 
+# Most (topic, partition) offset ranges turned into a literal filter on the archive.
+RANGE_FILTER_LIMIT = 2_000
+
+
+def already_archived(have: DataFrame, rows: DataFrame) -> DataFrame:
+    """Record keys of ``have`` inside the offset ranges that ``rows`` covers, per topic partition.
+
+    A batch touches one offset range per topic partition (bounded by the
+    topics' partition counts, not by the data), so the ranges are collected
+    and applied as a literal filter: the archive's topic/partition folders
+    are pruned and parquet min/max statistics skip row groups outside the
+    range.  Beyond ``RANGE_FILTER_LIMIT`` ranges a broadcast range join is used.
+    """
+    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    found = ranges.limit(RANGE_FILTER_LIMIT + 1).collect()
+    keys = have.select(*RECORD_KEY)
+    if len(found) <= RANGE_FILTER_LIMIT:
+        cond = F.lit(False)
+        for r in found:
+            cond = cond | (
+                (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                & F.col("offset").between(r["lo"], r["hi"])
+            )
+        return keys.where(cond)
+    rg = F.broadcast(ranges).alias("g")
+    return keys.alias("k").join(
+        rg,
+        (F.col("k.topic") == F.col("g.topic")) & (F.col("k.partition") == F.col("g.partition"))
+        & F.col("k.offset").between(F.col("g.lo"), F.col("g.hi")),
+        "left_semi",
+    )
+
+
 def archive_batch(out: str):
     """``foreachBatch`` function appending only records not yet in the archive.
 
     A record already archived (a redelivery, or a batch replayed after a
     crash) is removed with an anti-join on ``(topic, partition, offset)``
-    against the archive, restricted to the partitions the batch touches.
+    against the part of the archive that the batch's offset ranges cover.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*ARCHIVE_COLUMNS).dropDuplicates(RECORD_KEY)
-        have = _existing(spark, out)
-        if have is not None:
-            rows = rows.join(have.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        rows.write.mode("append").partitionBy("topic", "partition").parquet(out)
+        rows = batch.select(*ARCHIVE_COLUMNS).dropDuplicates(RECORD_KEY).persist()
+        try:
+            have = _existing(spark, out)
+            new = rows if have is None else rows.join(already_archived(have, rows), RECORD_KEY, "left_anti")
+            new.write.mode("append").partitionBy("topic", "partition").parquet(out)
+        finally:
+            rows.unpersist()
 
     return write
 

@@ -50,3 +50,18 @@ def test_topic_archive_replay_adds_nothing(spark):
     write(batch.union(spark.createDataFrame([("t", 0, 2, ts, "k2", "{}")], TOPIC_RECORD_SCHEMA)), 1)
     got = sorted((r.topic, r.partition, r.offset) for r in read_topic_archive(spark, out).collect())
     assert got == [("t", 0, 1), ("t", 0, 2), ("t", 1, 7)]
+
+
+def test_topic_archive_range_join_fallback(spark, monkeypatch):
+    import datetime as dt
+    from sluice.streaming import records
+
+    monkeypatch.setattr(records, "RANGE_FILTER_LIMIT", 0)
+    out = tempfile.mkdtemp(prefix="archive-range-") + "/archive"
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([("t", 0, 1, ts, "k", "v"), ("u", 2, 5, ts, "k", None)], TOPIC_RECORD_SCHEMA)
+    write = archive_batch(out)
+    write(batch, 0)
+    write(batch, 0)
+    got = sorted((r.topic, r.partition, r.offset) for r in read_topic_archive(spark, out).collect())
+    assert got == [("t", 0, 1), ("u", 2, 5)]
