@@ -69,6 +69,30 @@ def resolve_sums(batches: DataFrame, keys, sums) -> DataFrame:
     return batches.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def for_each_partition(df: DataFrame, writer: Callable[[int, list], None], batch_rows: int = 1000) -> None:
+    """Hand every non-empty partition, with its id, to ``writer`` on the executors.
+
+    ``writer(partition_id, rows)`` is called once per chunk of up to
+    ``batch_rows`` rows, so a client (a cache, a message producer) can write
+    in batches instead of one round trip per row.  Empty partitions are
+    skipped.  Writers should be idempotent: a retried task calls them again.
+    """
+    with_id = df.withColumn("_partition_id", F.spark_partition_id())
+
+    def run(rows):
+        chunk, pid = [], None
+        for row in rows:
+            pid = row["_partition_id"]
+            chunk.append(row)
+            if len(chunk) >= batch_rows:
+                writer(pid, chunk)
+                chunk = []
+        if chunk:
+            writer(pid, chunk)
+
+    with_id.foreachPartition(run)
+
+
 def run_to_end(query) -> None:
     """Process everything currently available, then stop the query."""
     try:

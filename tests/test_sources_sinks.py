@@ -65,3 +65,24 @@ def test_topic_archive_range_join_fallback(spark, monkeypatch):
     write(batch, 0)
     got = sorted((r.topic, r.partition, r.offset) for r in read_topic_archive(spark, out).collect())
     assert got == [("t", 0, 1), ("u", 2, 5)]
+
+
+def test_for_each_partition_hands_over_every_row(spark, tmp_path):
+    import json
+    import os
+
+    folder = str(tmp_path)
+
+    def writer(pid, rows):
+        path = os.path.join(folder, f"part-{pid}-{rows[0]['id']}.json")
+        with open(path, "w") as fh:
+            json.dump([r["id"] for r in rows], fh)
+
+    skipped = {3, 10, 777, 2499}
+    df = spark.range(0, 2500, numPartitions=4).where(~F.col("id").isin(*skipped))
+    sinks.for_each_partition(df, writer, batch_rows=100)
+    seen = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as fh:
+            seen += json.load(fh)
+    assert sorted(seen) == [i for i in range(2500) if i not in skipped]
