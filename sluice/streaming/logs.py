@@ -234,6 +234,13 @@ def read_counts(spark: SparkSession, kind: str, out: str) -> DataFrame:
     return final.select(*COUNT_COLUMNS[kind])
 
 
+def compact_counts(spark: SparkSession, kind: str, out: str) -> int:
+    """Fold the batch folders of a count job into a snapshot (see :func:`sluice.streaming.sinks.compact`)."""
+    if kind == "running_error_line_count":
+        return sinks.compact(spark, out, sinks.resolve_last_batch)
+    return sinks.compact(spark, out, lambda b: sinks.resolve_latest(b, COUNT_KEYS[kind]))
+
+
 def start_host_error_fold(spark, landing, out, checkpoint, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
     """Per-host error fold with state in ``checkpoint``; resumes where it stopped."""
     return _start(fold_host_errors(_stream(spark, landing)), out, checkpoint, "update", trigger, preview_rows, "host_error_fold")

@@ -119,6 +119,11 @@ def read_cache(spark: SparkSession, out: str) -> DataFrame:
     return cache_ops.latest_writes(sinks.read_batches(spark, out).drop("batch_id"))
 
 
+def compact_cache(spark: SparkSession, out: str) -> int:
+    """Fold the merged batches into one snapshot of the cache; later reads start from it."""
+    return sinks.compact(spark, out, lambda b: cache_ops.latest_writes(b.drop("batch_id")))
+
+
 def best_per_request(matches: DataFrame) -> DataFrame:
     """Reduce matches to the highest ``put_seq`` per request (unmatched requests keep nulls)."""
     best = F.max_by(F.struct("put_seq", "value"), F.col("put_seq"))

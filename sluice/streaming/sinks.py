@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +43,61 @@ def batch_writer(
     return write
 
 
+# Compacted state lives beside the batch folders; Spark's readers skip names starting with "_".
+SNAPSHOT_DIR = "_snapshot"
+SNAPSHOT_MARKER = "_snapshot_marker"
+
+
+def _snapshot_upto(spark: SparkSession, out: str):
+    try:
+        return spark.read.json(f"{out.rstrip('/')}/{SNAPSHOT_MARKER}").select(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_batches(spark: SparkSession, out: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """All batch folders as one table with a ``batch_id`` column."""
+    """All batch output as one table with a ``batch_id`` column.
+
+    When a snapshot exists (see :func:`compact`), it stands in for every batch
+    up to the one it covers, and only later batch folders are read (the
+    ``batch_id`` filter prunes the older folders).
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(out)
+    batches = reader.load(out)
+    upto = _snapshot_upto(spark, out)
+    if upto is None:
+        return batches
+    snap_reader = spark.read.format(fmt)
+    if schema is not None:
+        snap_reader = snap_reader.schema(schema)
+    snap = snap_reader.load(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
+    snap = snap.drop("batch_id").withColumn("batch_id", F.lit(upto).cast(batches.schema["batch_id"].dataType))
+    return snap.unionByName(batches.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, out: str, resolve: Callable[[DataFrame], DataFrame], fmt: str = "parquet",
+            schema=None) -> int:
+    """Fold all batch output so far into one snapshot, resolved by ``resolve``; returns the batch id covered.
+
+    ``resolve`` maps the batches (with ``batch_id``) to the final rows, e.g.
+    ``lambda b: resolve_latest(b, keys)`` for update-mode output.  The
+    snapshot is written first and the marker after it; until the marker
+    changes, readers keep using the batch folders, which stay in place, so a
+    reader never sees a partial state.  Run it between micro-batches or from
+    a separate job; batches committed later are simply read on top.
+    """
+    batches = read_batches(spark, out, fmt, schema)
+    upto = batches.select(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    resolved = resolve(batches.where(F.col("batch_id") <= upto))
+    resolved.write.mode("overwrite").format(fmt).save(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto long").coalesce(1).write.mode("overwrite").json(
+        f"{out.rstrip('/')}/{SNAPSHOT_MARKER}"
+    )
+    return int(upto)
 
 
 def resolve_latest(batches: DataFrame, keys) -> DataFrame:

@@ -202,3 +202,38 @@ def test_latest_write_within_hour(spark):
     assert got[13] == (False, None, None)
     assert got[14] == (False, None, None)
     assert got[15] == (True, 3, '"b"')
+
+
+def test_compaction_keeps_answers(spark):
+    """Compacting between runs changes nothing in the final counts or the cache."""
+    items = [(i * 3.3, f"ERROR {i % 4}") for i in range(30)]
+    rows = _log_rows(spark, items)
+    root = tempfile.mkdtemp(prefix="sluice-compact-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    for part in (rows.where("line_id < 10"), rows.where("line_id >= 10 AND line_id < 20"), rows.where("line_id >= 20")):
+        write_landing(part, landing)
+        run_to_end(jobs.start_counts(spark, "error_line_count_per_batch", landing, out, ckpt, preview_rows=0))
+        jobs.compact_counts(spark, "error_line_count_per_batch", out)
+    got = sorted(jobs.read_counts(spark, "error_line_count_per_batch", out).collect())
+    want = sorted(jobs.error_line_count_per_batch(rows).collect())
+    assert got == want
+
+
+def test_cache_put_with_compaction(spark):
+    from sluice.operators import cache as cache_ops
+    from sluice.sources.tables import KV_PUT_SCHEMA
+    from sluice.streaming import records
+
+    # Made-up cache writes for the test.
+    puts = spark.createDataFrame(
+        [(i, "c", f"k{i % 5}", f'"v{i}"', _at(i)) for i in range(40)] + [(40, "c", None, '"x"', _at(40))],
+        KV_PUT_SCHEMA,
+    )
+    root = tempfile.mkdtemp(prefix="sluice-cache-")
+    for part in (puts.where("put_seq < 15"), puts.where("put_seq >= 15 AND put_seq < 30"), puts.where("put_seq >= 30")):
+        write_landing(part, f"{root}/landing")
+        run_to_end(records.start_cache_put(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", preview_rows=0))
+        records.compact_cache(spark, f"{root}/out")
+    got = sorted(records.read_cache(spark, f"{root}/out").collect())
+    assert got == sorted(cache_ops.latest_writes(puts).collect())
+    assert len(got) == 5
