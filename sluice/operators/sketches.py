@@ -9,6 +9,7 @@ the line texts.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,18 +124,55 @@ def approx_ingest_lag_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def heavy_error_lines(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """Error lines making up at least ``share`` of all error lines, with their counts.
+# Counters kept per task by the frequent-items summary.
+HEAVY_COUNTERS = 1000
 
-    Counts are exact (hash aggregation with map-side combine, which spills
-    rather than grows), so the reported set is exactly the texts at or above
-    the share.  The total is a scalar subquery, evaluated once and inlined.
+
+def misra_gries(k: int):
+    """``mapInPandas`` function: a Misra-Gries summary of the ``line`` column with ``k`` counters.
+
+    Each Arrow batch is counted exactly and merged into the running summary;
+    when more than ``k`` counters remain, the (k+1)-th largest count is
+    subtracted from all and non-positive ones are dropped.  Memory stays at
+    ``k`` counters plus one batch, and every estimate undercounts its true
+    count in the partition by at most ``rows / (k + 1)``.
     """
-    counts = distinct_lines(log.where(tx.is_error_line("line")), "line").groupBy("line").agg(
-        F.count(F.lit(1)).alias("approx_n")
-    )
-    total = counts.select(F.sum("approx_n")).scalar()
-    return counts.where(F.col("approx_n") >= total * F.lit(share))
+
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = counts.add(pdf["line"].value_counts(), fill_value=0)
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"line": counts.index.astype(object), "est": counts.to_numpy(dtype="int64")})
+
+    return run
+
+
+def heavy_error_lines(log: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
+    """Error lines making up at least ``share`` of all distinct error lines, with exact counts.
+
+    One pass builds a Misra-Gries summary per task (bounded memory) and sums
+    the summaries: a line's summed estimate undercounts it by at most
+    ``N / (counters + 1)`` over the ``N`` error rows, so every line at or
+    above the share has an estimate above ``share * E - N / (counters + 1)``.
+    Those candidates number at most ``N / threshold`` -- about ``1 / share``
+    -- so they are broadcast and counted exactly over distinct line ids.
+    ``E`` is counted from line ids alone; line texts are never shuffled
+    except for candidate rows.
+    """
+    if counters < 2 / share:
+        raise ValueError("use at least 2 / share counters, so the candidate floor stays positive")
+    errors = log.where(tx.is_error_line("line")).select("line_id", "line")
+    total = errors.select("line_id").distinct().count()
+    rows = errors.count()
+    floor = share * total - rows / (counters + 1)
+    summary = errors.select("line").mapInPandas(misra_gries(counters), "line string, est long")
+    candidates = summary.groupBy("line").agg(F.sum("est").alias("est")).where(F.col("est") >= F.lit(floor))
+    picked = errors.join(F.broadcast(candidates.select("line")), "line", "left_semi")
+    exact = picked.dropDuplicates(["line_id"]).groupBy("line").agg(F.count(F.lit(1)).alias("approx_n"))
+    return exact.where(F.col("approx_n") >= F.lit(share * total))
 
 
 def sample_lines_per_feed(log: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:

@@ -235,3 +235,18 @@ def test_templates_match_brute_force(spark, sf_dir):
     want = {i: " ".join(w if counts[(len(t), p, w)] >= threshold else "<*>" for p, w in enumerate(t)) for i, t in toks.items()}
     got = {r.line_id: r.template for r in logs.log_template_clustering(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_heavy_lines_with_few_counters(spark, sf_dir):
+    """With a small summary per task the candidates still include every heavy line, so results stay exact."""
+    from sluice.operators.sketches import heavy_error_lines
+    from sluice.sources.tables import read_table
+
+    log = read_table(spark, sf_dir, "log_feed").repartition(7)
+    exact = duck(sf_dir).execute(
+        "SELECT line, count(*) FROM (SELECT DISTINCT line_id, line FROM log_feed WHERE contains(line, 'ERROR')) GROUP BY line"
+    ).fetchall()
+    total = sum(c for _, c in exact)
+    want = {line: c for line, c in exact if c >= 0.01 * total}
+    got = {r.line: r.approx_n for r in heavy_error_lines(log, counters=200).collect()}
+    assert got == want
