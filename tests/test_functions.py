@@ -158,3 +158,16 @@ def test_cache_put_then_get(spark):
         5: (True, None, False), 6: (True, '{"a": 1}', False), 7: (True, None, True), 8: (False, None, False),
         9: (True, "1.50", False), 10: (False, None, False),
     }
+
+
+def test_lengths_count_code_points_and_templates_keep_other_digits(spark):
+    df = _one_col(spark, ["😀", "日志", "a\u0301", "\u06634x", ""])
+    rows = df.select(F.length("s").alias("n"), text.digit_template("s").alias("t")).collect()
+    assert [r.n for r in rows] == [1, 2, 2, 3, 0]
+    assert rows[3].t == "\u0663#x"  # only ASCII digits are masked
+
+
+def test_error_marker_is_case_sensitive_substring(spark):
+    df = _one_col(spark, ["ERROR x", "error x", "NOERRORS", "xERRORy", "Error", None, ""])
+    got = [r.e for r in df.select(text.is_error_line("s").alias("e")).collect()]
+    assert got == [True, False, True, True, False, False, False]
