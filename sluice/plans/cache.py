@@ -29,33 +29,59 @@ def cache_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cache_get(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered from the final caches, decoded.
+
+    Columns: ``request_id, cache_name, key, found, value, bad``.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.get(_requests(spark, folder), cache_table(spark, folder))
 
 
 def cache_snapshot_as_of(spark: SparkSession, folder: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """The caches as of a moment: ``cache_name, key, value, put_seq``."""
     return ops.snapshot_as_of(_puts(spark, folder), at)
 
 
 def cache_point_in_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered with the write current at request time.
+
+    Columns: ``request_id, found, put_seq, value``.
+    """
     found = ops.point_in_time_lookup(_requests(spark, folder), _puts(spark, folder))
     return found.select("request_id", "found", "put_seq", "value")
 
 
 def cache_hit_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, hits and hit rate per cache and hour.
+
+    Columns: ``cache_name, hour_start, requests, hits, hit_rate``.
+    """
     return ops.hit_rate_by_hour(ops.point_in_time_lookup(_requests(spark, folder), _puts(spark, folder)))
 
 
 def cache_key_write_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes, distinct values, null writes and time range per key.
+
+    Columns: ``cache_name, key, writes, distinct_values, null_writes, first_written_at,
+    last_written_at, last_put_seq``.
+    """
     return ops.key_write_history(_puts(spark, folder))
 
 
 def cache_value_typed_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON type and two typed members of every current value.
+
+    Columns: ``cache_name, key, json_type, plan, visits``.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.value_typed_decode(cache_table(spark, folder))
 
 
 def cache_key_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Misses whose key differs from a written one by case or spaces.
+
+    Columns: ``request_id, cache_name, key, written_key``.
+    """
     return ops.key_near_misses(_requests(spark, folder), _puts(spark, folder, "cache_name", "key"))
 
 

@@ -14,34 +14,45 @@ def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def top_ten_corpus_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent corpus words: ``rank, word, n``."""
     return ops.top_words(ops.word_count(_lines(spark, folder, "text")), 10)
 
 
 def corpus_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Files holding each word and its occurrences: ``word, files, n``."""
     return ops.document_frequency(_lines(spark, folder, "path", "text"))
 
 
 def corpus_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacent word pairs within lines: ``word1, word2, n``."""
     return ops.bigram_count(_lines(spark, folder, "text"))
 
 
 def corpus_tfidf_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest TF-IDF words per file: ``path, rank, word, score``."""
     return ops.tfidf_top_terms(_lines(spark, folder, "path", "text"))
 
 
 def corpus_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, empty and blank lines, words and characters per file.
+
+    Columns: ``path, lines, empty_lines, blank_lines, words, chars, max_line_no``.
+    """
     return ops.file_stats(_lines(spark, folder, "path", "line_no", "text"))
 
 
 def corpus_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts repeated across the corpus, with counts and files: ``text, n, files, first_path``."""
     return ops.duplicate_lines(_lines(spark, folder, "path", "text"))
 
 
 def corpus_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with identical contents and their original: ``path, original, copies``."""
     return ops.duplicate_files(_lines(spark, folder, "path", "line_no", "text"))
 
 
 def corpus_folded_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts ignoring case and edge punctuation: ``word, n``."""
     return ops.folded_word_count(_lines(spark, folder, "text"))
 
 

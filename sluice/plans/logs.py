@@ -21,46 +21,79 @@ def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def error_lines_per_host_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, error lines and error share per host and UTC arrival hour.
+
+    Columns: ``host, hour_start, lines, error_lines, error_share``.
+    """
     return ops.error_lines_per_host_hour(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
 
 
 def feed_error_rate_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and error lines per feed and 10-minute window of emitter time.
+
+    Columns: ``feed, window_start, lines, error_lines``.
+    """
     return ops.feed_error_rate_by_event_time(_log(spark, folder, "line_id", "feed", "ts", "line"))
 
 
 def top_error_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent distinct error lines: ``rank, line, n``."""
     return ops.top_error_lines(_log(spark, folder, "line_id", "line"))
 
 
 def error_line_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per error line: count, first and last arrival, hosts: ``line, n, first_seen, last_seen, hosts``."""
     return ops.error_line_first_last_seen(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
 
 
 def new_error_lines_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Error lines first seen on each UTC day, with all their occurrences.
+
+    Columns: ``day, new_lines, their_occurrences``.
+    """
     return ops.new_error_lines_per_day(_log(spark, folder, "line_id", "ingested_at", "line"))
 
 
 def error_incident_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, error lines split into incidents by 5 quiet minutes.
+
+    Columns: ``host, incident_start, incident_end, n, distinct_lines``.
+    """
     return ops.error_incident_sessions(_log(spark, folder, "line_id", "host", "ts", "line"))
 
 
 def ingest_lag_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival lag per feed: late and clock-ahead lines, max and mean.
+
+    Columns: ``feed, lines, late_lines, ahead_lines, max_lag_s, mean_lag_s``.
+    """
     return ops.ingest_lag_by_feed(_log(spark, folder, "line_id", "feed", "ts", "ingested_at"))
 
 
 def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: feed, rows, distinct lines, copies, id and arrival ranges.
+
+    Columns: ``landing_file, feed, row_count, lines, redelivered, first_line_id, last_line_id,
+    first_arrival, last_arrival``.
+    """
     return ops.landing_file_inventory(_log(spark, folder, "line_id", "feed", "landing_file", "ingested_at"))
 
 
 def blank_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, empty and blank lines per feed: ``feed, lines, null_lines, empty_lines, blank_lines``."""
     return ops.blank_line_audit(_log(spark, folder, "line_id", "feed", "line"))
 
 
 def line_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per power-of-two length bucket: ``bucket, min_len, max_len, n, longest``."""
     return ops.line_length_histogram(_log(spark, folder, "line_id", "line"))
 
 
 def error_template_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Error lines with digit runs masked: lines, texts and hosts per template.
+
+    Columns: ``template, n, texts, hosts``.
+    """
     return ops.error_template_counts(_log(spark, folder, "line_id", "host", "line"))
 
 
@@ -72,62 +105,95 @@ def dedup_log_feed(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct lines and copies per feed and arrival day.
+
+    Columns: ``feed, day, row_count, lines, redelivered, lines_with_copies``.
+    """
     return ops.redelivery_report(_log(spark, folder, "line_id", "feed", "ingested_at"))
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Java single-space tokens of every line with their positions: ``line_id, pos, word``."""
     return ops.tokenize_lines(_log(spark, folder, "line_id", "line"))
 
 
 def approx_distinct_lines_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lines and estimated distinct texts per host: ``host, lines, approx_texts``."""
     return sketches.approx_distinct_lines_per_host(_log(spark, folder, "line_id", "host", "line"))
 
 
 def approx_line_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50/90/99th percentile of line length per feed: ``feed, lines, p50, p90, p99``."""
     return sketches.approx_line_length_percentiles(_log(spark, folder, "line_id", "feed", "line"))
 
 
 def approx_ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 99th percentile lag per feed and day.
+
+    Columns: ``feed, day, lines, p50_lag_s, p99_lag_s``.
+    """
     return sketches.approx_ingest_lag_percentiles(_log(spark, folder, "line_id", "feed", "ts", "ingested_at"))
 
 
 def approx_heavy_error_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Error lines making up at least 1% of all error lines: ``line, approx_n``."""
     return sketches.heavy_error_lines(_log(spark, folder, "line_id", "line"))
 
 
 def sample_lines_per_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable 1% sample of distinct lines: ``line_id, feed, line``."""
     return sketches.sample_lines_per_feed(_log(spark, folder, "line_id", "feed", "line"))
 
 
 def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines containing ERROR: ``line_id, line``."""
     return ops.filter_contains(_log(spark, folder, "line_id", "line"))
 
 
 def filter_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines that are neither null nor empty: ``line_id, line``."""
     return ops.filter_non_empty(_log(spark, folder, "line_id", "line"))
 
 
 def project_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-null line with a period appended: ``line_id, formatted``."""
     return ops.project_format(_log(spark, folder, "line_id", "line"))
 
 
 def batch_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines per arrival hour with a running total: ``window_end, n, running_n``."""
     return ops.record_count_per_window(_log(spark, folder, "line_id", "ingested_at"))
 
 
 def error_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts grouped into components that logged the same error line in the same minute.
+
+    Columns: ``host, component, size``.
+    """
     return graph.error_cooccurrence_components(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
 
 
 def log_template_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned template for every line, with its cluster size.
+
+    Columns: ``line_id, line, template, template_lines``.
+    """
     return models.learn_templates(_log(spark, folder, "line_id", "line"))
 
 
 def host_error_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host-hour scored against the host's hourly error baseline.
+
+    Columns: ``host, hour_start, lines, error_lines, expected, score, is_anomaly``.
+    """
     return models.host_error_anomalies(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
 
 
 def error_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step-ahead hourly error forecasts per feed, plus the next hour.
+
+    Columns: ``feed, hour_start, error_lines, forecast``.
+    """
     return models.forecast_error_counts(_log(spark, folder, "line_id", "feed", "ingested_at", "line"))
 
 

@@ -43,10 +43,12 @@ def read_archive(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def route_by_key_hash(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
+    """Partition of every distinct key by Java string hash: ``key, partition``."""
     return ops.route_by_key_hash(_records(spark, folder, "key"), partitions)
 
 
 def json_encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payload row as a JSON object: ``global_id, json``."""
     use_utc(spark)
     return ops.json_encode_records(read_table(spark, folder, "payload_rows"))
 
@@ -85,10 +87,18 @@ def topic_consume_decode(spark: SparkSession, folder: str, quarantine: str | Non
 
 
 def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, offset range and key/value bytes per topic partition.
+
+    Columns: ``topic, partition, records, min_offset, max_offset, key_bytes, value_bytes``.
+    """
     return ops.partition_summary(_records(spark, folder))
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing offsets inside each partition.
+
+    Columns: ``topic, partition, first_missing, last_missing, missing``.
+    """
     return ops.offset_gaps(_records(spark, folder, "topic", "partition", "offset"))
 
 
@@ -101,18 +111,35 @@ def topic_log_compaction(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def topic_records_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, distinct keys and tombstones per topic minute.
+
+    Columns: ``topic, minute_start, records, keys, tombstones``.
+    """
     return ops.records_per_minute(_records(spark, folder))
 
 
 def topic_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Hottest key and its share per topic.
+
+    Columns: ``topic, records, null_keys, keys, top_key, top_key_records, top_key_share``.
+    """
     return ops.key_skew(_records(spark, folder, "topic", "partition", "offset", "key"))
 
 
 def topic_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records more than a minute older than an earlier offset.
+
+    Columns: ``topic, partition, offset, timestamp, lateness_ms``.
+    """
     return ops.late_records(_records(spark, folder, "topic", "partition", "offset", "timestamp"))
 
 
 def topic_value_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and JSON types of top-level payload members per topic.
+
+    Columns: ``topic, field, present, strings, numbers, booleans, nulls, objects, arrays,
+    objects_total``.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.value_field_profile(_records(spark, folder, "topic", "partition", "offset", "value"))
 
@@ -127,6 +154,7 @@ def topic_quarantine_split(spark: SparkSession, folder: str, out: str | None = N
 
 
 def topic_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Records on unknown topics or out-of-range partitions: ``topic, partition, problem, records``."""
     return ops.catalog_check(_records(spark, folder, "topic", "partition", "offset"), _catalog(spark, folder))
 
 
@@ -141,6 +169,10 @@ def payload_upsert_from_topic(spark: SparkSession, folder: str, out: str | None
 
 
 def approx_distinct_keys_per_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact keyed records and estimated distinct keys per topic and day.
+
+    Columns: ``topic, day, records, approx_keys``.
+    """
     return sketches.approx_distinct_keys_per_topic(_records(spark, folder, "topic", "partition", "offset", "timestamp", "key"))
 
 
