@@ -237,3 +237,18 @@ def test_cache_put_with_compaction(spark):
     got = sorted(records.read_cache(spark, f"{root}/out").collect())
     assert got == sorted(cache_ops.latest_writes(puts).collect())
     assert len(got) == 5
+
+
+@pytest.mark.parametrize("kind", sorted(jobs.COUNT_COLUMNS))
+def test_stream_equals_table_on_dirty_rows(spark, odd_dir, kind):
+    """Streamed in three arrival-ordered waves with restarts, every count job equals the same transform on the table."""
+    from sluice.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, "log_feed")
+    lo, hi = log.select(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+    cut1, cut2 = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
+    u = F.unix_micros("ingested_at")
+    waves = [log.where(u < cut1), log.where((u >= cut1) & (u < cut2)), log.where(u >= cut2)]
+    streamed = _run_waves(spark, kind, waves)
+    table = getattr(jobs, kind)(log).select(*jobs.COUNT_COLUMNS[kind])
+    assert sorted(streamed.collect()) == sorted(table.collect())
