@@ -248,6 +248,22 @@ def write_clean_log(log: DataFrame, path: str, mode: str = "overwrite") -> None:
     dedup_log_feed(log).sortWithinPartitions("line_id").write.mode(mode).parquet(path)
 
 
+def save_clean_log_table(log: DataFrame, table: str, buckets: int = 1024) -> None:
+    """Save the deduplicated feed as a catalog table bucketed and sorted by ``line_id``.
+
+    Reports read from this table need no shuffle to drop copies: Spark knows
+    the rows are already hash-partitioned by ``line_id``, so the dedup in
+    every report becomes a local aggregation, and only the small partial
+    aggregates of each report are exchanged.  Pick ``buckets`` so a bucket
+    file is a few hundred megabytes.
+    """
+    (
+        dedup_log_feed(log).write.mode("overwrite")
+        .bucketBy(buckets, "line_id").sortBy("line_id")
+        .saveAsTable(table)
+    )
+
+
 def redelivery_report(log: DataFrame) -> DataFrame:
     """Per feed and UTC arrival day: rows, distinct lines, copies and ids seen more than once."""
     per_id = log.groupBy("feed", tm.utc_date("ingested_at").alias("day"), "line_id").agg(

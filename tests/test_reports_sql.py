@@ -63,3 +63,19 @@ def test_small_blocks_give_same_answers(spark, sf_dir):
     assert_same(lookups, con, cache.CACHE_POINT_IN_TIME_LOOKUP_SQL)
     sessions = log_ops.error_incident_sessions(read_table(spark, sf_dir, "log_feed"), chunk_minutes=1)
     assert_same(sessions, con, logs.ERROR_INCIDENT_SESSIONS_SQL)
+
+
+def test_reports_on_bucketed_clean_table_skip_the_dedup_shuffle(spark, sf_dir):
+    """Once the clean feed is bucketed by line_id, reports give the same rows without an id shuffle."""
+    from sluice.operators import logs as log_ops
+    from sluice.sources.tables import read_table
+
+    log_ops.save_clean_log_table(read_table(spark, sf_dir, "log_feed"), "clean_log_feed", buckets=8)
+    clean = spark.table("clean_log_feed")
+    con = duck(sf_dir)
+    for name in ("error_lines_per_host_hour", "top_error_lines", "blank_line_audit", "error_incident_sessions"):
+        df = getattr(log_ops, name)(clean)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        if name != "error_incident_sessions":
+            assert "hashpartitioning(line_id" not in plan, name
+        assert_same(df, con, getattr(logs, name.upper() + "_SQL"))
