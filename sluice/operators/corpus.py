@@ -131,5 +131,5 @@ def folded_word_count(lines: DataFrame) -> DataFrame:
 def write_tsv(counts: DataFrame, out: str) -> None:
     """Write ``word<TAB>n`` text lines to ``out`` (one file per task)."""
     counts.select(F.concat_ws("\t", "word", F.col("n").cast("string")).alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(out)

@@ -243,7 +243,7 @@ def dedup_log_feed(log: DataFrame) -> DataFrame:
     return log.select(*cols).dropDuplicates(["line_id"])
 
 
-def write_clean_log(log: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_log(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the deduplicated feed as a parquet table, rows sorted by id inside each file."""
     dedup_log_feed(log).sortWithinPartitions("line_id").write.mode(mode).parquet(path)
 
@@ -258,7 +258,7 @@ def save_clean_log_table(log: DataFrame, table: str, buckets: int = 1024) -> Non
     file is a few hundred megabytes.
     """
     (
-        dedup_log_feed(log).write.mode("overwrite")
+        dedup_log_feed(log).write.mode("errorifexists")
         .bucketBy(buckets, "line_id").sortBy("line_id")
         .saveAsTable(table)
     )

@@ -33,7 +33,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_catalog")
 
 
-def write_archive(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_archive(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Archive topic records as parquet partitioned by topic and partition."""
     publish_archive(records, path, mode)
 
@@ -82,7 +82,7 @@ def topic_consume_decode(spark: SparkSession, folder: str, quarantine: str | Non
     quarantine = quarantine or scratch_dir(spark, "decode-quarantine")
     raw = ops.distinct_records(_records(spark, folder))
     corrupt_keys = decoded.where("corrupt").select("topic", "partition", "offset")
-    raw.join(corrupt_keys, ["topic", "partition", "offset"], "left_semi").write.mode("overwrite").parquet(quarantine)
+    raw.join(corrupt_keys, ["topic", "partition", "offset"], "left_semi").write.mode("errorifexists").parquet(quarantine)
     return decoded
 
 
@@ -149,7 +149,7 @@ def topic_quarantine_split(spark: SparkSession, folder: str, out: str | None = N
     usable, bad = ops.split_quarantine(_records(spark, folder))
     out = out or scratch_dir(spark, "quarantine-split")
     write_archive(usable, f"{out}/usable")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -164,7 +164,7 @@ def payload_upsert_from_topic(spark: SparkSession, folder: str, out: str | None
     payload = read_table(spark, folder, "payload_rows", ["global_id", "name", "address", "content", "updated_at"])
     merged = ops.upsert_payload_from_topic(payload, _records(spark, folder))
     out = out or scratch_dir(spark, "payload-merged")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -35,12 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """A new, unique path under the checkpoint root for one job run (not created yet)."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, on a local path or any URI pyarrow can open (hdfs://, s3://, ...)."""
+    from pyarrow import fs as pafs
+
+    if "://" in path and not path.startswith("file:"):
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = pafs.LocalFileSystem(), os.path.abspath(path.replace("file://", "", 1).replace("file:", "", 1))
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
 def use_utc(spark: SparkSession) -> None:

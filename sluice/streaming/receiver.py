@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import text as tx
 from sluice.operators.running import running_sum
+from sluice.session import path_exists
 from sluice.sources import line_feed
 from sluice.streaming import sinks
 from sluice.streaming.logs import TRIGGER, deduplicated
@@ -68,9 +69,12 @@ def start_echo_count(spark, feed_dir, out, checkpoint, batch_ms=200, trigger=TRI
     per_batch = _batch_counts(batch_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        path = sinks.batch_path(out, batch_id)
+        if path_exists(f"{path}/_SUCCESS"):
+            return
         if preview_rows:
             batch.select("formatted").show(preview_rows, truncate=False)
-        per_batch(batch).write.mode("overwrite").parquet(sinks.batch_path(out, batch_id))
+        per_batch(batch).write.mode("overwrite").parquet(path)
 
     return (
         formatted_lines(read_feed(spark, feed_dir)).writeStream.queryName("receiver_echo_count")

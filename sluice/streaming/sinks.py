@@ -1,8 +1,9 @@
 """Idempotent sinks for micro-batch output and readers that resolve it.
 
-``foreachBatch`` output is written to ``<out>/batch_id=<id>`` with overwrite,
-so a batch replayed after a failure replaces its own earlier attempt instead
-of adding to it.  Readers then resolve the folders:
+``foreachBatch`` output is written to ``<out>/batch_id=<id>``.  A batch
+replayed after a failure finds its folder complete (``_SUCCESS`` present)
+and writes nothing; only an unfinished attempt of that same batch is
+rewritten.  So a replay never adds rows.  Readers then resolve the folders:
 
 * update mode: the row from the highest batch wins per key;
 * complete mode: the highest batch holds the whole result;
@@ -11,12 +12,15 @@ of adding to it.  Readers then resolve the folders:
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.session import path_exists
+
 PREVIEW_ROWS = 10
 
 
@@ -33,8 +37,10 @@ def batch_writer(
     """A ``foreachBatch`` function writing each batch to its own folder and printing a preview."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
         path = batch_path(out, batch_id)
+        if path_exists(f"{path}/_SUCCESS"):
+            return
+        rows = transform(batch) if transform else batch
         rows.write.mode("overwrite").format(fmt).save(path)
         if preview_rows:
             print(f"-- batch {batch_id}")
@@ -48,11 +54,14 @@ SNAPSHOT_DIR = "_snapshot"
 SNAPSHOT_MARKER = "_snapshot_marker"
 
 
-def _snapshot_upto(spark: SparkSession, out: str):
+def _latest_snapshot(spark: SparkSession, out: str):
+    """``(upto, folder)`` of the newest complete snapshot, or ``(None, None)``."""
     try:
-        return spark.read.json(f"{out.rstrip('/')}/{SNAPSHOT_MARKER}").select(F.max("upto")).first()[0]
+        markers = spark.read.json(f"{out.rstrip('/')}/{SNAPSHOT_MARKER}")
     except AnalysisException:
-        return None
+        return None, None
+    row = markers.orderBy(F.desc("upto")).select("upto", "folder").first()
+    return (row["upto"], row["folder"]) if row else (None, None)
 
 
 def read_batches(spark: SparkSession, out: str, fmt: str = "parquet", schema=None) -> DataFrame:
@@ -66,13 +75,13 @@ def read_batches(spark: SparkSession, out: str, fmt: str = "parquet", schema=Non
     if schema is not None:
         reader = reader.schema(schema)
     batches = reader.load(out)
-    upto = _snapshot_upto(spark, out)
+    upto, folder = _latest_snapshot(spark, out)
     if upto is None:
         return batches
     snap_reader = spark.read.format(fmt)
     if schema is not None:
         snap_reader = snap_reader.schema(schema)
-    snap = snap_reader.load(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
+    snap = snap_reader.load(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/{folder}")
     snap = snap.drop("batch_id").withColumn("batch_id", F.lit(upto).cast(batches.schema["batch_id"].dataType))
     return snap.unionByName(batches.where(F.col("batch_id") > upto))
 
@@ -83,20 +92,22 @@ def compact(spark: SparkSession, out: str, resolve: Callable[[DataFrame], DataFr
 
     ``resolve`` maps the batches (with ``batch_id``) to the final rows, e.g.
     ``lambda b: resolve_latest(b, keys)`` for update-mode output.  The
-    snapshot is written first and the marker after it; until the marker
-    changes, readers keep using the batch folders, which stay in place, so a
-    reader never sees a partial state.  Run it between micro-batches or from
+    snapshot goes to a fresh folder and a new marker row is appended after
+    it; until then readers keep using the batch folders, which stay in place,
+    so a reader never sees a partial state and nothing is deleted.  Run it between micro-batches or from
     a separate job; batches committed later are simply read on top.
     """
     batches = read_batches(spark, out, fmt, schema)
     upto = batches.select(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
+    if _latest_snapshot(spark, out)[0] == upto:
+        return int(upto)
+    folder = f"upto-{int(upto)}-{uuid.uuid4().hex[:12]}"
     resolved = resolve(batches.where(F.col("batch_id") <= upto))
-    resolved.write.mode("overwrite").format(fmt).save(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
-    spark.createDataFrame([(int(upto),)], "upto long").coalesce(1).write.mode("overwrite").json(
-        f"{out.rstrip('/')}/{SNAPSHOT_MARKER}"
-    )
+    resolved.write.mode("errorifexists").format(fmt).save(f"{out.rstrip('/')}/{SNAPSHOT_DIR}/{folder}")
+    marker = spark.createDataFrame([(int(upto), folder)], "upto long, folder string")
+    marker.coalesce(1).write.mode("append").json(f"{out.rstrip('/')}/{SNAPSHOT_MARKER}")
     return int(upto)
 
 

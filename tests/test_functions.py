@@ -128,6 +128,7 @@ def test_decode_with_schema(spark):
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
 
+    # Made-up JSON texts for the test, one deliberately malformed.
     d = _one_col(spark, ['{"a": "x", "n": 3}', "", "null", None, "{bad"], "v")
     ok = d.where(~js.is_malformed("v")).select(js.decode_with_schema("v", "a string, n bigint").alias("r")).collect()
     assert [None if r.r is None else (r.r.a, r.r.n) for r in ok] == [("x", 3), None, None, None]
