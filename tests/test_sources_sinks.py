@@ -86,3 +86,13 @@ def test_for_each_partition_hands_over_every_row(spark, tmp_path):
         with open(os.path.join(folder, name)) as fh:
             seen += json.load(fh)
     assert sorted(seen) == [i for i in range(2500) if i not in skipped]
+
+
+def test_command_line_lists_and_runs_reports(spark, sf_dir, tmp_path, capsys):
+    from sluice.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "top_error_lines:" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["top_error_lines", sf_dir, out]) == 0
+    assert spark.read.parquet(out).count() == 20
