@@ -187,7 +187,7 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, trigger: str, pr
 
 def start_counts(
     spark: SparkSession, kind: str, landing: str, out: str, checkpoint: str,
-    trigger: str = TRIGGER, preview_rows: int = sinks.PREVIEW_ROWS, **params,
+    trigger: str = TRIGGER, preview_rows: int = sinks.PREVIEW_ROWS, mode: str | None = None, **params,
 ):
     """Start one of the log count jobs over a landing folder.
 
@@ -195,7 +195,9 @@ def start_counts(
     ``error_line_count_per_batch``, ``window_error_total``,
     ``window_error_count_by_line`` (update mode, window state in the
     checkpoint) or ``running_error_line_count`` (complete mode: all counts
-    after every batch).
+    after every batch).  ``mode="update"`` makes the running count write
+    only the lines that changed, which is the form that scales; read either
+    with :func:`read_counts`.
     """
     transform = {
         "word_count_per_batch": word_count_per_batch,
@@ -204,7 +206,7 @@ def start_counts(
         "window_error_count_by_line": window_error_count_by_line,
         "running_error_line_count": running_error_line_count,
     }[kind]
-    mode = "complete" if kind == "running_error_line_count" else "update"
+    mode = mode or ("complete" if kind == "running_error_line_count" else "update")
     return _start(transform(_stream(spark, landing), **params), out, checkpoint, mode, trigger, preview_rows, kind)
 
 
@@ -213,6 +215,7 @@ COUNT_KEYS = {
     "error_line_count_per_batch": ["batch_start", "line"],
     "window_error_total": ["window_end"],
     "window_error_count_by_line": ["window_end", "line"],
+    "running_error_line_count": ["line"],
 }
 
 COUNT_COLUMNS = {
@@ -224,10 +227,13 @@ COUNT_COLUMNS = {
 }
 
 
-def read_counts(spark: SparkSession, kind: str, out: str) -> DataFrame:
-    """Final counts of a job started by :func:`start_counts`."""
+def read_counts(spark: SparkSession, kind: str, out: str, complete: bool = True) -> DataFrame:
+    """Final counts of a job started by :func:`start_counts` (``complete=False`` for an update-mode running count)."""
     batches = sinks.read_batches(spark, out)
-    if kind == "running_error_line_count":
+    # Complete-mode output is resolved by taking the last batch; update-mode
+    # output (every other job, or a running count started in update mode) by
+    # the latest row per key.  Both give the same counts.
+    if kind == "running_error_line_count" and complete:
         final = sinks.resolve_last_batch(batches)
     else:
         final = sinks.resolve_latest(batches, COUNT_KEYS[kind])
@@ -235,9 +241,7 @@ def read_counts(spark: SparkSession, kind: str, out: str) -> DataFrame:
 
 
 def compact_counts(spark: SparkSession, kind: str, out: str) -> int:
-    """Fold the batch folders of a count job into a snapshot (see :func:`sluice.streaming.sinks.compact`)."""
-    if kind == "running_error_line_count":
-        return sinks.compact(spark, out, sinks.resolve_last_batch)
+    """Fold the batch folders of an update-mode count job into a snapshot (see :func:`sluice.streaming.sinks.compact`)."""
     return sinks.compact(spark, out, lambda b: sinks.resolve_latest(b, COUNT_KEYS[kind]))
 
 

@@ -41,13 +41,13 @@ def _log_rows(spark, items, start_id=0, copies=()):
     return spark.createDataFrame(rows, LOG_FEED_SCHEMA)
 
 
-def _run_waves(spark, kind, waves, **params):
+def _run_waves(spark, kind, waves, mode=None, **params):
     root = tempfile.mkdtemp(prefix="sluice-stream-")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
     for wave in waves:
         write_landing(wave, landing)
-        run_to_end(jobs.start_counts(spark, kind, landing, out, ckpt, preview_rows=0, **params))
-    return jobs.read_counts(spark, kind, out)
+        run_to_end(jobs.start_counts(spark, kind, landing, out, ckpt, preview_rows=0, mode=mode, **params))
+    return jobs.read_counts(spark, kind, out, complete=mode != "update")
 
 
 def _secs(col):
@@ -253,3 +253,10 @@ def test_stream_equals_table_on_dirty_rows(spark, odd_dir, kind):
     streamed = _run_waves(spark, kind, waves)
     table = getattr(jobs, kind)(log).select(*jobs.COUNT_COLUMNS[kind])
     assert sorted(streamed.collect()) == sorted(table.collect())
+
+
+def test_running_count_in_update_mode_matches_complete(spark):
+    items = EDGE_LINES
+    waves = [_log_rows(spark, items[:4], copies={1}), _log_rows(spark, items[4:], start_id=4), _log_rows(spark, items[:2])]
+    df = _run_waves(spark, "running_error_line_count", waves, mode="update")
+    assert sorted((r.line, r.n) for r in df.collect()) == [("ERROR a", 6), ("NOERRORS b", 1)]
