@@ -104,13 +104,23 @@ def test_json_encode_round_trip(spark, sf_dir):
         assert parsed.replace(tzinfo=None) == row.updated_at.replace(tzinfo=None)
 
 
+def _java_hash(s):
+    data = s.encode("utf-16-be")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
 def test_envelope_keys_and_values(spark, sf_dir):
     recs = topics.build_topic_envelope(spark, sf_dir).collect()
-    assert {r.topic for r in recs} == {"user.profile"}
+    payload = {r.global_id: r for r in spark.read.parquet(os.path.join(sf_dir, "payload_rows.parquet")).collect()}
+    assert {r.topic for r in recs} == {"user.profile"} and len(recs) == len(payload)
     for r in recs:
         v = json.loads(r.value)
         assert str(v["global_id"]) == r.key and "updated_at" not in v
-        assert 0 <= r.partition < 3
+        assert r.partition == _java_hash(r.key) % 3
+        assert r.timestamp == payload[v["global_id"]].updated_at
 
 
 def test_generated_records(spark, sf_dir):
@@ -120,6 +130,7 @@ def test_generated_records(spark, sf_dir):
     assert len({r.key for r in rows}) == 500
     for r in rows:
         assert len(r.key) == 36 and r.key[14] == "4" and r.key[19] in "89ab" and r.key == r.key.lower()
+        assert r.partition == _java_hash(r.key) % 3
         v = json.loads(r.value)
         assert set(v) == {"name", "address", "content", "globalId"} and v["globalId"] == r.global_id
     again = topics.generate_route_publish(spark, sf_dir, n=500).collect()
