@@ -260,3 +260,42 @@ def test_running_count_in_update_mode_matches_complete(spark):
     waves = [_log_rows(spark, items[:4], copies={1}), _log_rows(spark, items[4:], start_id=4), _log_rows(spark, items[:2])]
     df = _run_waves(spark, "running_error_line_count", waves, mode="update")
     assert sorted((r.line, r.n) for r in df.collect()) == [("ERROR a", 6), ("NOERRORS b", 1)]
+
+
+def test_event_time_windows_match_watermark_rules(spark, odd_dir):
+    """Two arrival waves: lines of wave two stamped at or before the watermark are dropped, the rest counted per minute."""
+    import duckdb
+
+    from sluice.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, "log_feed")
+    lo, hi = log.select(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+    cut = lo + (hi - lo) // 2
+    u = F.unix_micros("ingested_at")
+    end = spark.createDataFrame([(-1, "~", None, "~", _at(0), _at(0), None)], LOG_FEED_SCHEMA).select(
+        "line_id", "feed", "host", "landing_file",
+        F.timestamp_micros(F.lit(hi + 86_400_000_000)).alias("ts"),
+        F.timestamp_micros(F.lit(hi + 86_400_000_000)).alias("ingested_at"), "line",
+    )
+    root = tempfile.mkdtemp(prefix="sluice-evt-odd-")
+    for part in (log.where(u < cut), log.where(u >= cut), end):
+        write_landing(part, f"{root}/landing")
+        run_to_end(jobs.start_event_time_windows(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", preview_rows=0))
+    got = {
+        (r.s, r.error_lines, r.lines)
+        for r in spark.read.parquet(f"{root}/out").select(
+            F.unix_micros("window_start").alias("s"), "error_lines", "lines").collect()
+    }
+    rows = duckdb.sql(
+        f"SELECT DISTINCT line_id, epoch_us(ts) AS t, epoch_us(ingested_at) AS a, coalesce(contains(line, 'ERROR'), false) "
+        f"FROM '{odd_dir}/log_feed.parquet' WHERE ts IS NOT NULL"
+    ).fetchall()
+    watermark = max(t for _, t, a, _ in rows if a < cut) - 600_000_000
+    counts = {}
+    for _, t, a, err in rows:
+        if a >= cut and t <= watermark:
+            continue
+        start = t - t % 60_000_000
+        e, n = counts.get(start, (0, 0))
+        counts[start] = (e + int(err), n + 1)
+    assert got == {(s, e, n) for s, (e, n) in counts.items()}
