@@ -310,3 +310,24 @@ def upsert_payload_from_topic(payload: DataFrame, records: DataFrame, topic: str
     )
     return win.select("global_id", "w.name", "w.address", "w.content", "w.updated_at", "w.source")
 
+
+
+def retention_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per topic partition: records older than the topic's retention, counted back from its newest record.
+
+    Only topics with a finite retention (``retention_ms >= 0``) in the catalog
+    are checked.  ``horizon`` is the topic's newest producer timestamp minus
+    its retention; ``expired`` counts distinct records stamped before it.
+    """
+    rows = distinct_records(records, "timestamp")
+    finite = broadcast_if_small(catalog.where(F.col("retention_ms") >= 0).select("topic", "retention_ms"))
+    newest = rows.groupBy("topic").agg(F.max(F.unix_micros("timestamp")).alias("newest_us"))
+    horizons = newest.join(finite, "topic").select(
+        "topic", F.timestamp_micros(F.col("newest_us") - F.col("retention_ms") * 1000).alias("horizon")
+    )
+    old = rows.join(horizons, "topic").where(F.col("timestamp") < F.col("horizon"))
+    return old.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("expired"),
+        F.min("timestamp").alias("oldest"),
+        F.first("horizon").alias("horizon"),
+    )

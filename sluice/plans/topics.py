@@ -168,6 +168,13 @@ def payload_upsert_from_topic(spark: SparkSession, folder: str, out: str | None
     return spark.read.parquet(out)
 
 
+def topic_retention_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Records past their topic's retention, per topic partition: ``topic, partition, expired, oldest, horizon``."""
+    return ops.retention_violations(
+        _records(spark, folder, "topic", "partition", "offset", "timestamp"), _catalog(spark, folder)
+    )
+
+
 def approx_distinct_keys_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Exact keyed records and estimated distinct keys per topic and day.
 
@@ -327,3 +334,11 @@ v AS (SELECT gid AS global_id,
 r AS (SELECT *, row_number() OVER (PARTITION BY global_id ORDER BY updated_at DESC, sr DESC, partition DESC, "offset" DESC) AS rn FROM v)
 SELECT global_id, name, address, content, updated_at, source FROM r WHERE rn = 1
 """
+
+TOPIC_RETENTION_VIOLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_archive),
+h AS (SELECT d.topic, max(epoch_us(d.timestamp)) - any_value(c.retention_ms) * 1000 AS horizon_us
+      FROM d JOIN topic_catalog c USING (topic) WHERE c.retention_ms >= 0 GROUP BY d.topic)
+SELECT d.topic, d.partition, count(*) AS expired, min(d.timestamp) AS oldest, make_timestamptz(any_value(h.horizon_us)) AS horizon
+FROM d JOIN h USING (topic) WHERE epoch_us(d.timestamp) < h.horizon_us GROUP BY d.topic, d.partition
+"""
