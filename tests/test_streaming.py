@@ -299,3 +299,34 @@ def test_event_time_windows_match_watermark_rules(spark, odd_dir):
         e, n = counts.get(start, (0, 0))
         counts[start] = (e + int(err), n + 1)
     assert got == {(s, e, n) for s, (e, n) in counts.items()}
+
+
+def _forget_last_commit(checkpoint):
+    """Drop the newest commit entry of a checkpoint this test created, so the next start replays that batch."""
+    import glob
+
+    commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_archive_batch_adds_nothing(spark):
+    """A batch replayed after its commit entry is lost (a crash between sink and commit) adds no rows."""
+    from sluice.sources.tables import TOPIC_RECORD_SCHEMA
+    from sluice.streaming import records
+
+    root = tempfile.mkdtemp(prefix="sluice-replay-")
+    ts = _at(0)
+    recs = spark.createDataFrame([("t", i % 2, i, ts, f"k{i}", "{}") for i in range(10)] * 2, TOPIC_RECORD_SCHEMA)
+    write_landing(recs, f"{root}/topic")
+
+    def archive():
+        run_to_end(records.start_topic_archive(spark, f"{root}/topic", f"{root}/archive", f"{root}/ckpt"))
+        return sorted(records.read_topic_archive(spark, f"{root}/archive").collect())
+
+    first = archive()
+    _forget_last_commit(f"{root}/ckpt")
+    assert archive() == first and len(first) == 10
