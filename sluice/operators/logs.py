@@ -308,3 +308,30 @@ def record_count_per_window(log: DataFrame, hours: int = 1) -> DataFrame:
         tm.add_micros("start", hours * HOUR).alias("window_end"), "n"
     )
     return running_sum(per, "window_end", "n", "running_n").select("window_end", "n", "running_n")
+
+
+def feed_silent_periods(log: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
+    """Per feed, every gap of at least ``min_gap_minutes`` between consecutive arrivals.
+
+    A gap of a minute or more always runs from the last arrival of one
+    minute to the first arrival of the next minute that has any, so only the
+    first and last arrival per (feed, minute) are kept -- a map-side
+    aggregate -- and the ordered scan per feed has one row per active minute,
+    bounded by time however hot the feed.  Copies share their arrival time,
+    so they cannot open or close a gap.
+    """
+    if min_gap_minutes < 1:
+        raise ValueError("gaps shorter than a minute need per-line ordering")
+    u = F.unix_micros("ingested_at")
+    minutes = log.groupBy("feed", F.expr(f"unix_micros(ingested_at) div {MINUTE}").alias("m")).agg(
+        F.min(u).alias("first_us"), F.max(u).alias("last_us")
+    )
+    w = Window.partitionBy("feed").orderBy("m")
+    nxt = minutes.withColumn("next_us", F.lead("first_us").over(w))
+    gaps = nxt.where(F.col("next_us") - F.col("last_us") >= min_gap_minutes * MINUTE)
+    return gaps.select(
+        "feed",
+        F.timestamp_micros("last_us").alias("silent_from"),
+        F.timestamp_micros("next_us").alias("silent_until"),
+        ((F.col("next_us") - F.col("last_us")) / F.lit(1_000_000.0)).alias("gap_s"),
+    )

@@ -165,6 +165,11 @@ def batch_record_count(spark: SparkSession, folder: str) -> DataFrame:
     return ops.record_count_per_window(_log(spark, folder, "line_id", "ingested_at"))
 
 
+def feed_silent_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival gaps of at least 15 minutes per feed: ``feed, silent_from, silent_until, gap_s``."""
+    return ops.feed_silent_periods(_log(spark, folder, "feed", "ingested_at"))
+
+
 def error_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts grouped into components that logged the same error line in the same minute.
 
@@ -329,3 +334,11 @@ w AS (SELECT ingested_at - to_microseconds(epoch_us(ingested_at) % 3600000000) +
              count(*) AS n FROM d GROUP BY 1)
 SELECT window_end, n, CAST(sum(n) OVER (ORDER BY window_end) AS BIGINT) AS running_n FROM w
 """
+
+FEED_SILENT_PERIODS_SQL = """
+WITH a AS (SELECT DISTINCT feed, ingested_at FROM log_feed),
+n AS (SELECT feed, ingested_at, lead(ingested_at) OVER (PARTITION BY feed ORDER BY ingested_at) AS nxt FROM a)
+SELECT feed, ingested_at AS silent_from, nxt AS silent_until,
+       CAST(epoch_us(nxt) - epoch_us(ingested_at) AS DOUBLE) / 1000000 AS gap_s
+FROM n WHERE epoch_us(nxt) - epoch_us(ingested_at) >= 900000000
+"""

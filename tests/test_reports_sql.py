@@ -79,3 +79,12 @@ def test_reports_on_bucketed_clean_table_skip_the_dedup_shuffle(spark, sf_dir):
         if name != "error_incident_sessions":
             assert "hashpartitioning(line_id" not in plan, name
         assert_same(df, con, getattr(logs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("minutes", [1, 5])
+def test_silent_periods_at_other_thresholds(spark, sf_dir, minutes):
+    from sluice.operators import logs as log_ops
+    from sluice.sources.tables import read_table
+
+    sql = logs.FEED_SILENT_PERIODS_SQL.replace(">= 900000000", f">= {minutes * 60_000_000}")
+    assert_same(log_ops.feed_silent_periods(read_table(spark, sf_dir, "log_feed"), minutes), duck(sf_dir), sql)
