@@ -96,3 +96,20 @@ def test_command_line_lists_and_runs_reports(spark, sf_dir, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["top_error_lines", sf_dir, out]) == 0
     assert spark.read.parquet(out).count() == 20
+
+
+def test_cluster_settings_are_applied_to_a_builder():
+    from sluice.session import CLUSTER_CONF, configure_for_cluster
+
+    class Recorder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, key, value):
+            self.conf[key] = value
+            return self
+
+    built = configure_for_cluster(Recorder())
+    assert built.conf == CLUSTER_CONF
+    assert built.conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert built.conf["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
