@@ -7,8 +7,10 @@ each micro-batch turns the new files into partitions read on executors,
 so a stream restarted from its checkpoint resumes exactly after the last
 committed file.  A read that fails (the file is briefly unavailable, a
 network share hiccups) is retried with back-off before the task gives up;
-because a partition is always a whole file, a retry can neither lose nor
-duplicate lines.
+because a partition always holds whole files, a retry can neither lose nor
+duplicate lines.  Consecutive small files are packed into partitions of about
+128 MB (option ``bytesPerPartition``), so many small landing files do not
+become many tiny tasks.
 
 Register once per session with :func:`register`, then read with
 ``spark.readStream.format("linefeed").option("path", folder).load()``.
@@ -29,8 +31,24 @@ LINE_FEED_SCHEMA = (
 
 
 class FilePartition(InputPartition):
-    def __init__(self, path: str):
-        self.path = path
+    """Consecutive feed files read by one task."""
+
+    def __init__(self, paths: list[str]):
+        self.paths = paths
+
+
+def pack_files(files: list[tuple[str, int]], target_bytes: int) -> list[list[str]]:
+    """Group consecutive ``(path, size)`` files into lists of about ``target_bytes`` each (at least one file)."""
+    groups, current, size = [], [], 0
+    for path, n in files:
+        if current and size + n > target_bytes:
+            groups.append(current)
+            current, size = [], 0
+        current.append(path)
+        size += n
+    if current:
+        groups.append(current)
+    return groups
 
 
 def _filesystem(root: str):
@@ -42,8 +60,11 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), os.path.abspath(root)
 
 
-def list_feed_files(root: str) -> list[str]:
-    """Data files under ``root`` in name order, skipping hidden and marker files and folders."""
+def list_feed_files(root: str, with_sizes: bool = False) -> list:
+    """Data files under ``root`` in name order, skipping hidden and marker files and folders.
+
+    With ``with_sizes`` each entry is ``(path, size in bytes)``.
+    """
     from pyarrow import fs as pafs
 
     root = root.rstrip("/")
@@ -60,8 +81,9 @@ def list_feed_files(root: str) -> list[str]:
         rel = info.path[len(base):].lstrip("/")
         if any(part.startswith((".", "_")) for part in rel.split("/")):
             continue
-        found.append(prefix + info.path)
-    return sorted(found)
+        found.append((prefix + info.path, info.size or 0))
+    found.sort()
+    return found if with_sizes else [path for path, _ in found]
 
 
 def _open(path: str):
@@ -107,6 +129,7 @@ class LineFeedStreamReader(DataSourceStreamReader):
         self.path = options["path"]
         self.attempts = int(options.get("retries", "5"))
         self.backoff_s = float(options.get("backoffSeconds", "0.2"))
+        self.target_bytes = int(options.get("bytesPerPartition", str(128 * 1024 * 1024)))
 
     def initialOffset(self) -> dict:
         return {"files": 0}
@@ -115,16 +138,17 @@ class LineFeedStreamReader(DataSourceStreamReader):
         return {"files": len(list_feed_files(self.path))}
 
     def partitions(self, start: dict, end: dict):
-        files = list_feed_files(self.path)
-        return [FilePartition(p) for p in files[start["files"]: end["files"]]]
+        files = list_feed_files(self.path, with_sizes=True)[start["files"]: end["files"]]
+        return [FilePartition(group) for group in pack_files(files, self.target_bytes)]
 
     def commit(self, end: dict) -> None:
         """Nothing to release: consumed files stay for other readers."""
 
     def read(self, partition: FilePartition):
-        table = read_with_retry(partition.path, self.attempts, self.backoff_s)
-        for batch in table.to_batches():
-            yield batch
+        for path in partition.paths:
+            table = read_with_retry(path, self.attempts, self.backoff_s)
+            for batch in table.to_batches():
+                yield batch
 
 
 class LineFeedDataSource(DataSource):

@@ -330,3 +330,12 @@ def test_replayed_archive_batch_adds_nothing(spark):
     first = archive()
     _forget_last_commit(f"{root}/ckpt")
     assert archive() == first and len(first) == 10
+
+
+def test_pack_files_keeps_order_and_whole_files():
+    from sluice.sources.line_feed import pack_files
+
+    files = [("a", 50), ("b", 60), ("c", 200), ("d", 10), ("e", 10)]
+    assert pack_files(files, 100) == [["a"], ["b"], ["c"], ["d", "e"]]
+    assert pack_files(files, 1000) == [["a", "b", "c", "d", "e"]]
+    assert pack_files([], 100) == []
