@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sluice.functions import text as tx
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
+from sluice.session import ship_package
 
 VARIABLE = "<*>"
 HOUR = tm.MICROS["h"]
@@ -169,4 +170,5 @@ def hourly_error_counts(log: DataFrame) -> DataFrame:
 
 def forecast_error_counts(log: DataFrame) -> DataFrame:
     """Per feed and hour: actual error lines and the forecast made before the hour; plus the next hour."""
+    ship_package(log.sparkSession)
     return hourly_error_counts(log).groupBy("feed").applyInPandas(_fit_feed, FORECAST_SCHEMA)

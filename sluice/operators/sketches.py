@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions import text as tx
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, ship_package
 
 # Relative standard deviation of the distinct-count sketches (HLL++ with 2^14 registers).
 DISTINCT_RSD = 0.01
@@ -164,6 +164,7 @@ def heavy_error_lines(log: DataFrame, share: float = 0.01, counters: int = HEAVY
     """
     if counters < 2 / share:
         raise ValueError("use at least 2 / share counters, so the candidate floor stays positive")
+    ship_package(log.sparkSession)
     errors = log.where(tx.is_error_line("line")).select("line_id", "line")
     total = errors.select("line_id").distinct().count()
     rows = errors.count()

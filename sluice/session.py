@@ -51,6 +51,37 @@ def path_exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Plans that run Python on executors (pandas folds, keyed state, the custom
+    source) pickle references to functions of this package, so workers must
+    be able to import it.  When it is not installed there, a zip of it is
+    distributed with ``SparkContext.addPyFile``; where it is installed, the
+    zip holds the same code.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="sluice-pkg-"), "sluice.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Render timestamps in UTC; all bucketing here is epoch-based anyway."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -24,6 +24,8 @@ import time
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from sluice.session import ship_package
+
 LINE_FEED_SCHEMA = (
     "line_id bigint, feed string, host string, landing_file string, "
     "ts timestamp, ingested_at timestamp, line string"
@@ -166,4 +168,16 @@ class LineFeedDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register ``format("linefeed")`` in this session.
+
+    The source's classes are pickled by value, so the Python processes that
+    plan and read the source need not import this package; executors also
+    get the package itself for anything else that runs there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_package(spark)
     spark.dataSource.register(LineFeedDataSource)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sluice.session import ship_package
+
 MATCH_SCHEMA = "request_id long, matched boolean, put_seq long, value string"
 STATE_SCHEMA = (
     "w_t array<long>, w_seq array<long>, w_val array<string>, "
@@ -137,6 +139,7 @@ def request_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
 def latest_write_within(requests: DataFrame, puts: DataFrame, window_us: int = 3_600_000_000,
                         watermark: str = "2 hours") -> DataFrame:
     """Per request: whether a write of its key lies in ``[requested_at - window, requested_at]``, and the latest one."""
+    ship_package(requests.sparkSession)
     events = request_events(requests, puts).withWatermark("t", watermark)
     return events.groupBy("cache_name", "key").applyInPandasWithState(
         latest_write_in_window(window_us), MATCH_SCHEMA, STATE_SCHEMA, "Append", GroupStateTimeout.EventTimeTimeout

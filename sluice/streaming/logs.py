@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from sluice.functions import text as tx
 from sluice.functions.json import encode_record
 from sluice.functions.hashing import route_partition
+from sluice.session import ship_package
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import LOG_FEED_SCHEMA
 from sluice.streaming import sinks
@@ -104,6 +105,7 @@ def running_error_line_count(log: DataFrame) -> DataFrame:
 
 def fold_host_errors(log: DataFrame) -> DataFrame:
     """Per host: error count and latest error line, folded into state by a user function."""
+    ship_package(log.sparkSession)
     rows = deduplicated(log).where(tx.is_error_line("line") & F.col("host").isNotNull())
     return rows.select("host", "line_id", "ingested_at", "line").groupBy("host").applyInPandasWithState(
         host_error_fold, FOLD_OUTPUT_SCHEMA, FOLD_STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout

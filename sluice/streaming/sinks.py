@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import path_exists
+from sluice.session import path_exists, ship_package
 
 PREVIEW_ROWS = 10
 
@@ -138,6 +138,7 @@ def for_each_partition(df: DataFrame, writer: Callable[[int, list], None], batch
     in batches instead of one round trip per row.  Empty partitions are
     skipped.  Writers should be idempotent: a retried task calls them again.
     """
+    ship_package(df.sparkSession)
     with_id = df.withColumn("_partition_id", F.spark_partition_id())
 
     def run(rows):
