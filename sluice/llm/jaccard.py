@@ -118,43 +118,48 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``set_key, fragment, grams`` for the documents whose ids and keys are ``wanted``."""
+    """``vertex, fragment, grams`` for the documents in ``wanted`` (``doc_id, vertex, set_key``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, sets in _gram_sets(batches, n):
-            rows = {"set_key": [], "fragment": [], "grams": []}
-            for key, grams in zip(piece.column("set_key").to_pylist(), map(np.unique, sets)):
+            rows = {"vertex": [], "fragment": [], "grams": []}
+            for vertex, key, grams in zip(piece.column("vertex").to_pylist(), piece.column("set_key").to_pylist(), map(np.unique, sets)):
                 if hashlib.blake2b(grams.tobytes(), digest_size=16).digest() != key:
                     continue  # another text under a repeated id
                 borders = np.searchsorted(grams >> np.uint64(64 - FRAGMENT_BITS), np.arange(1, 1 << FRAGMENT_BITS))
                 for fragment, part in enumerate(np.split(grams.view(np.int64), borders)):
                     if len(part):
-                        rows["set_key"].append(key)
+                        rows["vertex"].append(vertex)
                         rows["fragment"].append(fragment)
                         rows["grams"].append(part)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["set_key"], pa.binary()), pa.array(rows["fragment"], pa.int32()), pa.array(rows["grams"], pa.list_(pa.int64()))],
+                [pa.array(rows["vertex"], pa.int64()), pa.array(rows["fragment"], pa.int32()), pa.array(rows["grams"], pa.list_(pa.int64()))],
                 list(rows),
             )
 
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_IDS), "doc_id")
-    return texts.mapInArrow(cut, "set_key binary, fragment int, grams array<bigint>").dropDuplicates(["set_key", "fragment"])
-
-
-def _links(docs: DataFrame, pairs: DataFrame, owners: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b, size_a, size_b) that are similar enough: partial overlaps per fragment, summed."""
-    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    parts = saved(_fragments(docs, owners.join(ends, "set_key"), n), "ngram-fragments")
-    left = parts.select(F.col("set_key").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = parts.select(F.col("set_key").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"])
-    common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
-    return (
-        partial.groupBy("a", "b", "size_a", "size_b")
-        .agg(common)
-        .where(F.col("common") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
+    return texts.mapInArrow(cut, "vertex bigint, fragment int, grams array<bigint>").dropDuplicates(["vertex", "fragment"])
+
+
+def _links(docs: DataFrame, pairs: DataFrame, vertices: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b, size_a, size_b) that are similar enough, as ``src, dst``.
+
+    First the prefixes alone are compared: what they have in common and all
+    that follows them bounds the overlap.  For the pairs left, the partial
+    overlaps of all fragments are counted and summed.
+    """
+    enough = lambda common: common * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    prefixes = vertices.select("vertex", "prefix")
+    both = pairs.join(prefixes.toDF("a", "prefix_a"), "a").join(prefixes.toDF("b", "prefix_b"), "b")
+    rest = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
+    pairs = saved(both.where(enough(F.size(F.array_intersect("prefix_a", "prefix_b")) + rest)).select(*pairs.columns), "ngram-close-pairs")
+
+    ends = pairs.select(F.col("a").alias("vertex")).union(pairs.select("b")).distinct()
+    wanted = vertices.select("doc_id", "vertex", "set_key").join(ends, "vertex")
+    parts = saved(_fragments(docs, wanted, n), "ngram-fragments")
+    partial = pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
+    overlaps = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"))
+    return overlaps.where(enough(F.col("common"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -185,38 +190,40 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = saved(_signatures(docs, n, percent), "ngram-signatures")
-    sets = signed.where("n_grams > 0")
-    # One vertex per distinct set; its smallest id finds the text again.
-    owners = saved(sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "ngram-owners")
-    firsts = sets.join(owners, ["set_key", "doc_id"]).dropDuplicates(["set_key"])
-    entries = firsts.select("set_key", F.col("n_grams").alias("size"), F.posexplode("prefix").alias("place", "gram"))
-    member = F.struct((F.col("place") / F.col("size")).alias("depth"), "set_key", "size", "place")
-    by_gram = Window.partitionBy("gram")
-    lists = saved(
-        entries.withColumn("hub", F.min(member).over(by_gram)).withColumn("members", F.count("*").over(by_gram)).where("members > 1").drop("members"),
-        "ngram-lists",
+    # One vertex per distinct set; its smallest id finds the text again.  The numbers are written, so they stay.
+    sets = signed.where("n_grams > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("size"), F.first("prefix").alias("prefix")
     )
+    vertices = saved(sets.withColumn("vertex", F.monotonically_increasing_id()), "ngram-vertices")
+    entries = vertices.select("vertex", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("place", "gram"))
+    member = F.struct((F.col("place") / F.col("size")).alias("depth"), "vertex", "size", "place")
+    by_gram = Window.partitionBy("gram")
+    listed = entries.withColumn("hub", F.min(member).over(by_gram)).withColumn("members", F.count("*").over(by_gram))
+    lists = saved(listed.where("members > 1").drop("members"), "ngram-lists")
 
-    stars = lists.alias("m").where((F.col("hub.set_key") != F.col("m.set_key")) & _may_link("m", "hub", percent))
-    stars = stars.select(F.col("hub.set_key").alias("a"), F.col("m.set_key").alias("b"), F.col("hub.size").alias("size_a"), F.col("m.size").alias("size_b"))
-    links = saved(_links(docs, saved(stars.distinct(), "ngram-pairs"), owners, n, percent), "ngram-links")
-    groups = connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")), links)
+    stars = lists.alias("m").where((F.col("hub.vertex") != F.col("m.vertex")) & _may_link("m", "hub", percent))
+    stars = stars.select(F.col("hub.vertex").alias("a"), F.col("m.vertex").alias("b"), F.col("hub.size").alias("size_a"), F.col("m.size").alias("size_b"))
+    links = saved(_links(docs, stars.distinct(), vertices, n, percent), "ngram-links")
+    groups = _groups(links)
 
-    placed = lists.join(groups.withColumnRenamed("v", "set_key"), "set_key", "left").select("gram", "set_key", "size", "place", F.coalesce("component", "set_key").alias("component"))
+    placed = lists.drop("hub").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     several = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
-    placed = saved(placed.join(several, "gram"), "ngram-open-lists")
+    placed = placed.join(several, "gram")
     crossing = placed.alias("x").join(
         placed.alias("y"),
-        (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent),
+        (F.col("x.gram") == F.col("y.gram")) & (F.col("x.vertex") < F.col("y.vertex")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent),
     )
-    crossing = crossing.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"))
-    crossing = saved(crossing.distinct(), "ngram-pairs")
-    if not crossing.isEmpty():
-        more = _links(docs, crossing, owners, n, percent)
-        links = saved(links.union(more), "ngram-links")
-        groups = connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")), links)
-
-    named = owners.join(groups.withColumnRenamed("v", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    crossing = crossing.select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b"), F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"))
+    more = saved(_links(docs, crossing.distinct(), vertices, n, percent), "ngram-links")
+    if not more.isEmpty():
+        groups = _groups(links.union(more))
+
+    named = vertices.select("set_key", "vertex", "doc_id").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("set_key", "component_id")
-    return signed.join(named, "set_key", "left").select("doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return signed.drop("prefix").join(named, "set_key", "left").select("doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """``vertex, component`` for all ends of ``links``."""
+    return connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")), links).withColumnRenamed("v", "vertex")
