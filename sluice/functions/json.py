@@ -8,7 +8,7 @@ so a number is never mistaken for a string the way a schema-driven
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # ISO-8601 with microseconds and offset, so an encoded instant round-trips.
@@ -31,8 +31,18 @@ def encode_record(record) -> Column:
 
 
 def parse(text) -> Column:
-    """VARIANT of ``text``: null when the text is null, empty or malformed."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of ``text``: null when the text is null, empty or malformed.
+
+    The parser stops after the first value, so text behind it would go
+    unnoticed.  It doesn't as an array element and as a member's value: only
+    one complete value gives an array of one element and an object.  Of a
+    repeated member the last one counts, in every session and query order.
+    """
+    SparkSession.active().conf.set(DUPLICATE_KEYS_CONF, "true")
+    c = _col(text)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    complete = (F.size(listed) == 1) & F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    return F.when(complete, F.try_parse_json(c))
 
 
 def is_absent(text) -> Column:

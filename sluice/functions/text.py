@@ -64,20 +64,29 @@ _EDGE_PUNCT = "^[^\\p{L}\\p{Nd}]+|[^\\p{L}\\p{Nd}]+$"
 
 
 def fold_token(token) -> Column:
-    """Lower-case a token and strip its non-alphanumeric edges."""
-    return F.lower(F.regexp_replace(_col(token), _EDGE_PUNCT, ""))
+    """Lower-case a token (see :func:`simple_lower`) and strip its non-alphanumeric edges."""
+    return simple_lower(F.regexp_replace(_col(token), _EDGE_PUNCT, ""))
+
+
+def simple_lower(text) -> Column:
+    """Lower-case by Unicode simple case mapping: character by character, one for one.
+
+    Full mapping depends on neighbours (a final sigma) or adds characters
+    (a dotted capital I).  ASCII text takes the short way.
+    """
+    c = _col(text)
+    each = F.transform(F.split(c, ""), lambda x: F.substring(F.lower(x), 1, 1))
+    return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(F.array_join(each, ""))
 
 
 def is_blank_log_line(line) -> Column:
     """Non-empty and made only of space, tab, CR and LF."""
-    c = _col(line)
-    return (F.length(c) > 0) & (F.length(F.translate(c, LOG_BLANK_CHARS, "")) == 0)
+    return _col(line).rlike(r"\A[ \t\r\n]+\z")
 
 
 def is_blank_corpus_line(text) -> Column:
     """Non-empty and made only of space, tab, LF, CR and FF."""
-    c = _col(text)
-    return (F.length(c) > 0) & (F.length(F.translate(c, CORPUS_SEPARATORS, "")) == 0)
+    return _col(text).rlike(r"\A[ \t\n\r\f]+\z")
 
 
 def digit_template(line) -> Column:

@@ -61,7 +61,7 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     """
     tf = (
         lines.select("path", F.explode(tx.whitespace_tokens("text")).alias("word"))
-        .select("path", F.lower("word").alias("word"))
+        .select("path", tx.simple_lower("word").alias("word"))
         .groupBy("path", "word")
         .agg(F.count(F.lit(1)).alias("tf"))
     )

@@ -20,21 +20,15 @@ from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
 from sluice.session import checkpoint_root
 
-MAX_ROUNDS = 200
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``v, component`` for vertices ``v`` and undirected edges ``src, dst``.
-
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return a partial answer.
-    """
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``v, component`` for vertices ``v`` and undirected edges ``src, dst``."""
     spark = vertices.sparkSession
     checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "label"
         )
@@ -47,7 +41,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def error_cooccurrence_components(log: DataFrame) -> DataFrame:

@@ -253,12 +253,13 @@ def quarantine_reason(value: Column) -> Column:
     """Why a record is unusable (absent, malformed, not_object, no_global_id), or null when usable."""
     v = js.parse(value)
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    gid = js.integer_member(v, "globalId", digit_strings=True)
+    digits = F.coalesce(js.string_member(v, "globalId").rlike(r"\A[0-9]+\z"), F.lit(False))
+    has_id = js.integer_member(v, "globalId").isNotNull() | digits
     return (
         F.when(js.is_absent(value), "absent")
         .when(v.isNull(), "malformed")
         .when(~is_obj, "not_object")
-        .when(gid.isNull(), "no_global_id")
+        .when(~has_id, "no_global_id")
     )
 
 
@@ -325,7 +326,8 @@ def retention_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
     horizons = newest.join(finite, "topic").select(
         "topic", F.timestamp_micros(F.col("newest_us") - F.col("retention_ms") * 1000).alias("horizon")
     )
-    old = rows.join(horizons, "topic").where(F.col("timestamp") < F.col("horizon"))
+    # At most one row per topic of the catalog, and those are few.
+    old = rows.join(F.broadcast(horizons), "topic").where(F.col("timestamp") < F.col("horizon"))
     return old.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("expired"),
         F.min("timestamp").alias("oldest"),

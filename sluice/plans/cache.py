@@ -33,7 +33,6 @@ def cache_get(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: ``request_id, cache_name, key, found, value, bad``.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.get(_requests(spark, folder), cache_table(spark, folder))
 
 
@@ -73,7 +72,6 @@ def cache_value_typed_decode(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: ``cache_name, key, json_type, plan, visits``.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.value_typed_decode(cache_table(spark, folder))
 
 

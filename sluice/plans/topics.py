@@ -80,7 +80,7 @@ def topic_consume_decode(spark: SparkSession, folder: str, quarantine: str | Non
     """Decode every distinct record; corrupt ones are also written to a quarantine folder."""
     decoded = ops.consume_decode(_records(spark, folder))
     quarantine = quarantine or scratch_dir(spark, "decode-quarantine")
-    raw = ops.distinct_records(_records(spark, folder))
+    raw = ops.distinct_records(_records(spark, folder), "timestamp", "key", "value")
     corrupt_keys = decoded.where("corrupt").select("topic", "partition", "offset")
     raw.join(corrupt_keys, ["topic", "partition", "offset"], "left_semi").write.mode("errorifexists").parquet(quarantine)
     return decoded
@@ -140,7 +140,6 @@ def topic_value_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``topic, field, present, strings, numbers, booleans, nulls, objects, arrays,
     objects_total``.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ops.value_field_profile(_records(spark, folder, "topic", "partition", "offset", "value"))
 
 

@@ -1,11 +1,13 @@
 """A retrying custom streaming source of log lines, built on the Python Data Source API.
 
 Feeders drop JSON Lines files into a folder (local, or any URI pyarrow can
-open, such as ``hdfs://`` or ``s3://``), named so that newer files sort after
-older ones.  The source's offset is the number of files consumed;
-each micro-batch turns the new files into partitions read on executors,
-so a stream restarted from its checkpoint resumes exactly after the last
-committed file.  A read that fails (the file is briefly unavailable, a
+open, such as ``hdfs://`` or ``s3://``), under any names.  The source's offset
+tells which files were consumed: the newest modification time, and the paths
+of all files modified within an hour before it.  A file is new unless its path
+is listed or it is older than that hour, so files may appear in any order as
+long as they do within an hour (option ``lateSeconds``) of being written.
+Each micro-batch turns the new files into partitions read on executors, so a
+stream restarted from its checkpoint resumes exactly where it stopped.  A read that fails (the file is briefly unavailable, a
 network share hiccups) is retried with back-off before the task gives up;
 because a partition always holds whole files, a retry can neither lose nor
 duplicate lines.  Consecutive small files are packed into partitions of about
@@ -62,10 +64,10 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), os.path.abspath(root)
 
 
-def list_feed_files(root: str, with_sizes: bool = False) -> list:
-    """Data files under ``root`` in name order, skipping hidden and marker files and folders.
+def list_feed_files(root: str) -> list[tuple[int, str, int]]:
+    """``(modification time in ns, path, size in bytes)`` of the data files under ``root``, oldest first.
 
-    With ``with_sizes`` each entry is ``(path, size in bytes)``.
+    Hidden and marker files and folders are skipped.
     """
     from pyarrow import fs as pafs
 
@@ -83,9 +85,8 @@ def list_feed_files(root: str, with_sizes: bool = False) -> list:
         rel = info.path[len(base):].lstrip("/")
         if any(part.startswith((".", "_")) for part in rel.split("/")):
             continue
-        found.append((prefix + info.path, info.size or 0))
-    found.sort()
-    return found if with_sizes else [path for path, _ in found]
+        found.append((info.mtime_ns or 0, prefix + info.path, info.size or 0))
+    return sorted(found)
 
 
 def _open(path: str):
@@ -133,15 +134,26 @@ class LineFeedStreamReader(DataSourceStreamReader):
         self.backoff_s = float(options.get("backoffSeconds", "0.2"))
         self.target_bytes = int(options.get("bytesPerPartition", str(128 * 1024 * 1024)))
 
+        self.late_ns = int(float(options.get("lateSeconds", "3600")) * 1e9)
+
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"newest": 0, "recent": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(list_feed_files(self.path))}
+        files = list_feed_files(self.path)
+        newest = max((time for time, _, _ in files), default=0)
+        return {"newest": newest, "recent": sorted(path for time, path, _ in files if time > newest - self.late_ns)}
 
     def partitions(self, start: dict, end: dict):
-        files = list_feed_files(self.path, with_sizes=True)[start["files"]: end["files"]]
-        return [FilePartition(group) for group in pack_files(files, self.target_bytes)]
+        before, until = set(start["recent"]), set(end["recent"])
+        new = [
+            (path, size)
+            for time, path, size in list_feed_files(self.path)
+            if (path in until or time <= end["newest"] - self.late_ns)
+            and path not in before
+            and time > start["newest"] - self.late_ns
+        ]
+        return [FilePartition(group) for group in pack_files(new, self.target_bytes)]
 
     def commit(self, end: dict) -> None:
         """Nothing to release: consumed files stay for other readers."""

@@ -4,14 +4,17 @@ The transforms take a log DataFrame (stream or table) and return the counts;
 the ``start_*`` functions wire a transform to a landing-folder stream, a
 checkpoint folder and an idempotent sink, and return the running query.
 
-Copies of a line share ``line_id`` and ``ingested_at``, so removing them with
-``dropDuplicates(["line_id", "ingested_at"])`` under a watermark on
-``ingested_at`` keeps dedup state bounded by arrival time: once the
-watermark passes a line's arrival, no copy of it can still be new.
+Feeds land their files independently, so a batch can hold lines that arrived
+hours before those of an earlier batch.  Copies are therefore recognised by
+``line_id`` for as long as the job runs, without a watermark that would drop
+late originals; the ids are kept in the state store (RocksDB on a cluster).
+Only jobs that close windows use a watermark.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -25,14 +28,12 @@ from sluice.sources.tables import LOG_FEED_SCHEMA
 from sluice.streaming import sinks
 from sluice.streaming.state import host_error_fold, FOLD_OUTPUT_SCHEMA, FOLD_STATE_SCHEMA
 
-# How long copies of a line may trail it (in arrival time) and still be recognised.
-DEDUP_WATERMARK = "10 minutes"
 TRIGGER = "1 second"
 
 
-def deduplicated(log: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """One row per line id; on a stream the dedup state expires with the arrival watermark."""
-    return log.withWatermark("ingested_at", watermark).dropDuplicates(["line_id", "ingested_at"])
+def deduplicated(log: DataFrame) -> DataFrame:
+    """One row per line id, in whatever order and batches the lines come."""
+    return log.dropDuplicates(["line_id"])
 
 
 def _seconds(s: float) -> str:
@@ -112,14 +113,17 @@ def fold_host_errors(log: DataFrame) -> DataFrame:
     )
 
 
-def error_minutes(log: DataFrame, watermark: str = "1 minute") -> DataFrame:
+def error_minutes(log: DataFrame) -> DataFrame:
     """Per feed, arrival minute and error line: its count, finalised when the minute closes.
 
+    ``log`` has a watermark on ``ingested_at``, or is a union of streams that
+    have their own; the slowest of them closes the minutes then.
+
     Grouping on ``when(is_error, line)`` (with non-error lines under a null
     key) rather than filtering first lets every line advance the watermark,
     so a quiet minute does not hold back the previous one.
     """
-    rows = deduplicated(log, watermark)
+    rows = log.dropDuplicates(["line_id", "ingested_at"])
     err = tx.is_error_line("line")
     return rows.groupBy(
         "feed", F.window("ingested_at", "1 minute").alias("m"), F.when(err, F.col("line")).alias("eline")
@@ -270,9 +274,17 @@ def start_dedup_to_table(spark, landing, table, checkpoint, trigger=TRIGGER):
 
 
 def start_error_alerts(spark, landing, out, checkpoint, threshold=50, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
-    """Alerts per feed and arrival minute, each written once when its minute closes (append mode)."""
+    """Alerts per feed and arrival minute, each written once when its minute closes (append mode).
+
+    ``landing`` is a folder, or a list of folders whose feeds arrive
+    independently.  Each folder has its own watermark and a minute closes when
+    all have passed it, so no folder's lines are late because another is
+    ahead; a folder that goes silent holds back all alerts.
+    """
+    folders = [landing] if isinstance(landing, str) else landing
+    minutes = error_minutes(reduce(DataFrame.unionByName, [_stream(spark, f).withWatermark("ingested_at", "1 minute") for f in folders]))
     return (
-        error_minutes(_stream(spark, landing)).writeStream.queryName("error_alerts")
+        minutes.writeStream.queryName("error_alerts")
         .outputMode("append")
         .foreachBatch(sinks.batch_writer(out, preview_rows, transform=lambda b: alerts_from_minutes(b, threshold)))
         .option("checkpointLocation", checkpoint)

@@ -197,7 +197,7 @@ def test_components_on_a_long_chain(spark):
     order = names[::2] + names[1::2]  # neighbours far apart in id order
     edges = spark.createDataFrame(list(zip(order[:-1], order[1:])), "src string, dst string")
     verts = spark.createDataFrame([(n,) for n in names + ["lonely"]], "v string")
-    got = {r.v: r.component for r in connected_components(verts, edges, max_rounds=40).collect()}
+    got = {r.v: r.component for r in connected_components(verts, edges).collect()}
     assert {got[n] for n in names} == {"h0000"} and got["lonely"] == "lonely"
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -172,3 +173,17 @@ def test_error_marker_is_case_sensitive_substring(spark):
     df = _one_col(spark, ["ERROR x", "error x", "NOERRORS", "xERRORy", "Error", None, ""])
     got = [r.e for r in df.select(text.is_error_line("s").alias("e")).collect()]
     assert got == [True, False, True, True, False, False, False]
+
+
+@pytest.mark.parametrize("value, valid", [
+    ('{"a":1}', True), ("[1,2]", True), ("null", True), (' "x" ', True), ('{"a":1,"a":2}', True),
+    ('{"a":1} x', False), ('{"a":1}}', False), ("1,2", False), ("1],[2", False), ('1,"w":2', False), ("", False), ("{", False),
+])
+def test_only_one_complete_json_value_is_valid(spark, value, valid):
+    df = spark.createDataFrame([(value,)], "t string")
+    assert df.select(js.parse("t").isNotNull()).first()[0] is valid
+
+
+def test_lower_case_is_one_to_one(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ",), ("İX",), ("A😀B",), ("Plain",)], "t string")
+    assert [r[0] for r in df.select(text.simple_lower("t")).collect()] == ["οδοσ", "ix", "a😀b", "plain"]

@@ -137,6 +137,54 @@ def test_custom_source_restart(spark):
     assert got == {"a": 4, "b": 4, "": 4, "c": 4}
 
 
+@pytest.mark.parametrize("folders", [("", ""), ("feed-01/", "feed-00/")], ids=["one folder", "later files sort first"])
+def test_custom_source_reads_every_file_once(spark, folders):
+    root = tempfile.mkdtemp(prefix="sluice-feed-")
+    for batch, folder in enumerate(folders):
+        write_landing(_log_rows(spark, [(i, "a b") for i in range(20)], start_id=20 * batch).repartition(3), f"{root}/feed/{folder}")
+        run_to_end(receiver.start_running_word_count(spark, f"{root}/feed", f"{root}/out", f"{root}/ckpt", preview_rows=0))
+    got = {r.strContent: r.sumCnt for r in receiver.read_running_word_count(spark, f"{root}/out").collect()}
+    assert got == {"a": 40, "b": 40}
+
+
+# Feeds land their files independently: how two batches may share the lines.
+SPLITS = {
+    "by arrival": "ingested_at < timestamp_seconds({middle})",
+    "newest first": "ingested_at >= timestamp_seconds({middle})",
+    "by feed": "line_id % 2 = 0",
+}
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_no_line_is_lost_in_any_order(spark, split):
+    rows = _log_rows(spark, [(i * 600, f"ERROR {i % 3}") for i in range(30)], copies=set(range(0, 30, 4)))
+    first = F.expr(SPLITS[split].format(middle=BASE_S + 9000))
+    waves = [rows.where(first), rows.where(~first)]
+    for kind in ("running_error_line_count", "error_line_count_per_batch", "word_count_per_batch"):
+        counts = _run_waves(spark, kind, waves)
+        assert counts.agg(F.sum("n")).first()[0] == (60 if kind == "word_count_per_batch" else 30), kind
+    root = tempfile.mkdtemp(prefix="sluice-stream-")
+    for wave in waves:
+        write_landing(wave, f"{root}/landing")
+        run_to_end(jobs.start_dedup_to_table(spark, f"{root}/landing", f"{root}/table", f"{root}/ckpt"))
+        run_to_end(jobs.start_host_error_fold(spark, f"{root}/landing", f"{root}/fold", f"{root}/fold-ckpt", preview_rows=0))
+    assert spark.read.parquet(f"{root}/table").count() == 30
+    assert jobs.read_host_error_fold(spark, f"{root}/fold").first()["n_errors"] == 30
+
+
+def test_alerts_wait_for_the_slowest_folder(spark):
+    root = tempfile.mkdtemp(prefix="sluice-alerts-")
+    folders = [f"{root}/a", f"{root}/b"]
+    early, late = _log_rows(spark, [(i, "ERROR x") for i in range(10)]), _log_rows(spark, [(7200, "end")], start_id=90)
+    other = _log_rows(spark, [(i + 60, "ERROR y") for i in range(10)], start_id=50)
+    for first, second in ((early.union(late), other.limit(1)), (late, other.union(late.withColumn("line_id", F.lit(91))))):
+        write_landing(first, folders[0])
+        write_landing(second, folders[1])
+        run_to_end(jobs.start_error_alerts(spark, folders, f"{root}/out", f"{root}/ckpt", threshold=10, preview_rows=0))
+    got = sorted((r.error_lines, r.top_line) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [(10, "ERROR x"), (10, "ERROR y")]
+
+
 def test_read_retry(tmp_path):
     path = tmp_path / "feed.json"
     path.write_text('{"line_id": 1, "line": "x"}\n')
