@@ -32,7 +32,7 @@ from sluice.operators.joins import broadcast_if_small
 from sluice.session import ship_package
 
 #: Counters of the table that ranks n-grams by frequency.
-COUNTER_BITS = 18
+COUNTER_BITS = 20
 #: Vertical partitions of the n-gram order.
 FRAGMENT_BITS = 3
 #: Most documents whose ids are broadcast to fetch their texts; beyond it the texts are shuffled.
@@ -68,14 +68,14 @@ def _counters(docs: DataFrame, n: int) -> np.ndarray:
         for _, sets in _gram_sets(batches, n):
             total += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=size)
         if total.any():
-            cut = [c.astype("<i8").tobytes() for c in np.split(total, parts)]
+            cut = [c.astype("<i4").tobytes() for c in np.split(total, parts)]
             yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "counts": pa.array(cut, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+                total[part] = np.frombuffer(counts.as_buffer(), "<i4").astype("<i8") + total.get(part, 0)
         if total:
             yield pa.RecordBatch.from_pydict(
                 {"part": pa.array(total, pa.int32()), "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())}
@@ -195,11 +195,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("size"), F.first("prefix").alias("prefix")
     )
     vertices = saved(sets.withColumn("vertex", F.monotonically_increasing_id()), "ngram-vertices")
-    entries = vertices.select("vertex", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("place", "gram"))
-    member = F.struct((F.col("place") / F.col("size")).alias("depth"), "vertex", "size", "place")
+    # Size and place share a column, for smaller shuffles.
+    entries = vertices.select("vertex", "size", F.posexplode("prefix").alias("place", "gram"))
+    entries = entries.select("gram", "vertex", (F.shiftleft("size", 32) + F.col("place")).alias("packed"))
+    size, place = F.shiftright("packed", 32).alias("size"), F.col("packed").bitwiseAND(0xFFFFFFFF).alias("place")
     by_gram = Window.partitionBy("gram")
-    listed = entries.withColumn("hub", F.min(member).over(by_gram)).withColumn("members", F.count("*").over(by_gram))
-    lists = saved(listed.where("members > 1").drop("members"), "ngram-lists")
+    hub = F.min(F.struct((place / size).alias("depth"), "vertex", size, place)).over(by_gram)
+    listed = entries.withColumn("hub", hub).withColumn("members", F.count("*").over(by_gram)).where("members > 1")
+    lists = saved(listed.select("gram", "vertex", size, place, "hub"), "ngram-lists")
 
     stars = lists.alias("m").where((F.col("hub.vertex") != F.col("m.vertex")) & _may_link("m", "hub", percent))
     stars = stars.select(F.col("hub.vertex").alias("a"), F.col("m.vertex").alias("b"), F.col("hub.size").alias("size_a"), F.col("m.size").alias("size_b"))
