@@ -91,7 +91,7 @@ def _counters(docs: DataFrame, n: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id, n_grams, set_key, prefix``: set size, digest of the set, and the first n-grams in the global order."""
-    order = docs.sparkSession.sparkContext.broadcast(_counters(docs, n))
+    order = docs.sparkSession.sparkContext.broadcast(np.minimum(_counters(docs, n), 2**31 - 1).astype(np.int32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, sets in _gram_sets(batches, n):

@@ -55,9 +55,9 @@ class Network:
         best, places = [], []
         for table in self.filters:
             width = len(table)
-            response = table[0][rows[:, : WINDOW - width + 1]]
+            response = table[0].take(rows[:, : WINDOW - width + 1], axis=0)
             for offset in range(1, width):
-                response += table[offset][rows[:, offset : WINDOW - width + 1 + offset]]
+                response += table[offset].take(rows[:, offset : WINDOW - width + 1 + offset], axis=0)
             places.append(response.argmax(axis=1) if self.training else None)
             best.append(response.max(axis=1))
         return np.maximum(np.concatenate(best, axis=1), 0), places

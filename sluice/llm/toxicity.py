@@ -20,7 +20,7 @@ from sluice.llm.common import add_columns, labelled_sample, mix64, pieces, saved
 from sluice.session import ship_package
 
 LENGTHS = (3, 4, 5)
-BUCKET_BITS = 20
+BUCKET_BITS = 18
 #: Most labelled texts that a model is trained on.
 TRAINING_ROWS = 8_000
 #: n-grams that the regression weighs, those that tell the classes apart best.
