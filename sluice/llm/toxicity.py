@@ -92,10 +92,10 @@ def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mo
         for piece in pieces(batches):
             toxic = np.array(piece.column("label").to_pylist()) > 0
             texts += np.bincount(toxic.astype(int), minlength=2)
-            for bucket, row in _buckets(piece.column("text").to_pylist()):
-                present = np.unique(row * size + bucket)
-                for label in (0, 1):
-                    counts[label] += np.bincount(present[toxic[present // size] == label] % size, minlength=size).astype(np.int32)
+            # A bucket counts once per text, even if n-grams of several lengths share it.
+            present = np.unique(np.concatenate([row * size + bucket for bucket, row in _buckets(piece.column("text").to_pylist())]))
+            for label in (0, 1):
+                counts[label] += np.bincount(present[toxic[present // size] == label] % size, minlength=size).astype(np.int32)
         if texts.any():
             yield pa.RecordBatch.from_pydict({"texts": [texts.tolist()], "counts": [counts.tobytes()]})
 
