@@ -22,13 +22,13 @@ HOUR = tm.MICROS["h"]
 MINUTE = tm.MICROS["min"]
 
 
-def error_lines(log: DataFrame, *columns: str, marker: str = tx.ERROR_MARKER) -> DataFrame:
+def error_lines(log: DataFrame, *columns, marker: str = tx.ERROR_MARKER) -> DataFrame:
     """Deduplicated error lines with ``line`` and ``columns``.
 
     The marker filter runs before the dedup shuffle (copies are equal, so
     filtering first is exact), leaving only error rows to move.
     """
-    cols = ["line"] + [c for c in columns if c != "line"]
+    cols = ["line"] + [c for c in columns if not (isinstance(c, str) and c == "line")]
     return distinct_lines(log.where(tx.is_error_line("line", marker)), *cols)
 
 
@@ -106,60 +106,37 @@ def new_error_lines_per_day(log: DataFrame) -> DataFrame:
     )
 
 
-def error_incident_sessions(log: DataFrame, gap_seconds: int = 300, chunk_minutes: int = 60) -> DataFrame:
+def error_incident_sessions(log: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Per host, error lines grouped into incidents split by quiet gaps of ``gap_seconds`` or more.
 
-    A plain ``Window.partitionBy("host")`` would sort a hot host's lines in
-    one task.  Instead rows are first sessionised inside (host, time chunk)
-    partitions; the local sessions of a host -- at most one per quiet gap, so
-    bounded by time rather than volume -- are then merged across chunk
-    borders, and line counts are re-attached through a (host, chunk, local
-    session) key.
+    A gap of a minute or more always crosses the border of a minute, so the
+    first and last error of each (host, minute) decide the incidents.  Copies
+    share host and ``ts``, so those come from a map-side aggregate over all
+    rows, and the ordered scan per host has one row per minute with errors.
+    Distinct lines then find their incident by host and minute.
     """
-    gap = gap_seconds * 1_000_000
-    # Copies share host and ts, so one shuffle by (host, chunk) serves both the
-    # dedup and the per-chunk ordering.
-    rows = (
-        log.where(F.col("host").isNotNull() & F.col("ts").isNotNull() & tx.is_error_line("line"))
-        .select("line_id", "host", "line", F.unix_micros("ts").alias("u"))
-        .withColumn("chunk", F.expr(f"u div {chunk_minutes * MINUTE}"))
-        .repartition("host", "chunk")
-        .dropDuplicates(["host", "chunk", "line_id"])
-    )
-    w_local = Window.partitionBy("host", "chunk").orderBy("u", "line_id")
-    starts = F.when(
-        F.isnull(F.lag("u").over(w_local)) | (F.col("u") - F.lag("u").over(w_local) >= gap), 1
-    ).otherwise(0)
-    rows = rows.withColumn("new", starts).withColumn(
-        "local", F.sum("new").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    keys = ["host", "chunk", "local"]
-    per_text = rows.groupBy(*keys, "line").agg(
-        F.count(F.lit(1)).alias("n"), F.min("u").alias("lo"), F.max("u").alias("hi")
+    if gap_seconds < 60:
+        raise ValueError("gaps shorter than a minute need per-line ordering")
+    log = log.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
+    minute = F.expr(f"unix_micros(ts) div {MINUTE}").alias("m")
+    minutes = log.where(tx.is_error_line("line")).groupBy("host", minute).agg(
+        F.min("ts").alias("lo"), F.max("ts").alias("hi")
     )
-    local = per_text.groupBy(*keys).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    w_host = Window.partitionBy("host").orderBy("lo")
-    prev_hi = F.lag("hi").over(w_host)
-    local = local.withColumn(
-        "new", F.when(F.isnull(prev_hi) | (F.col("lo") - prev_hi >= gap), 1).otherwise(0)
-    ).withColumn("incident", F.sum("new").over(w_host.rowsBetween(Window.unboundedPreceding, 0)))
-    incidents = local.groupBy("host", "incident").agg(
-        F.min("lo").alias("incident_lo"), F.max("hi").alias("incident_hi")
+    by_time = Window.partitionBy("host").orderBy("m")
+    quiet = F.unix_micros("lo") - F.unix_micros(F.lag("hi").over(by_time))
+    minutes = minutes.withColumn("new", F.when(quiet < gap_seconds * 1_000_000, 0).otherwise(1))
+    minutes = minutes.withColumn("incident", F.sum("new").over(by_time))
+    whole = Window.partitionBy("host", "incident")
+    minutes = minutes.select(
+        "host", "m", F.min("lo").over(whole).alias("incident_start"), F.max("hi").over(whole).alias("incident_end")
     )
-    mapping = local.select(*keys, "incident").join(incidents, ["host", "incident"])
-    per_incident_text = (
-        per_text.join(mapping, keys)
-        .groupBy("host", "incident_lo", "incident_hi", "line")
-        .agg(F.sum("n").alias("n"))
+    per_text = (
+        error_lines(log, "host", minute).join(minutes, ["host", "m"])
+        .groupBy("host", "incident_start", "incident_end", "line")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_incident_text.groupBy("host", "incident_lo", "incident_hi").agg(
+    return per_text.groupBy("host", "incident_start", "incident_end").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_lines")
-    ).select(
-        "host",
-        F.timestamp_micros("incident_lo").alias("incident_start"),
-        F.timestamp_micros("incident_hi").alias("incident_end"),
-        "n",
-        "distinct_lines",
     )
 
 

@@ -4,8 +4,8 @@
   spirit of the Simple Logfile Clustering Tool (Vaarandi, 2003): a word at a
   given position of lines with the same token count is *constant* when it
   occurs in enough lines; every other word is a variable ``<*>``.  A line's
-  template is its constants with variables masked.  Everything is counting
-  and joining; no patterns are written by hand.
+  template is its constants with variables and digits masked.  Everything is
+  counting; no patterns are written by hand.
 * :func:`host_error_anomalies` -- each host's normal hourly error count
   (mean and spread over its active hours, quiet hours included) and a score
   for every host-hour.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sluice.functions import text as tx
 from sluice.functions import time as tm
 from sluice.operators.dedup import distinct_lines
-from sluice.session import ship_package
+from sluice.session import checkpoint_root, ship_package
 
 VARIABLE = "<*>"
 HOUR = tm.MICROS["h"]
@@ -35,27 +35,30 @@ HOUR = tm.MICROS["h"]
 def learn_templates(log: DataFrame, support: float = 0.001, min_lines: int = 5) -> DataFrame:
     """``line_id, line, template, template_lines`` for every distinct non-null line.
 
-    A (token count, position, word) triple is constant when at least
-    ``max(min_lines, support * lines)`` lines carry it.
+    Runs of digits are variable everywhere, so lines are first counted by the
+    text around them.  A (token count, position, word) triple is constant when
+    at least ``max(min_lines, support * lines)`` lines carry it.
     """
     lines = distinct_lines(log.where(F.col("line").isNotNull()), "line")
-    toks = lines.select(
-        "line_id",
-        F.size(tx.java_space_split("line")).alias("n_tok"),
-        F.posexplode(tx.java_space_split("line")).alias("pos", "word"),
+    lines = lines.withColumn("words", tx.java_space_split(F.regexp_replace("line", "[0-9]+", VARIABLE)))
+    checkpoint_root(log.sparkSession)
+    shapes = lines.groupBy("words").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    threshold = F.greatest(F.lit(float(min_lines)), shapes.select(F.sum("n")).scalar() * F.lit(support))
+    counts = (
+        shapes.select("n", F.size("words").alias("n_tok"), F.posexplode("words").alias("pos", "word"))
+        .groupBy("n_tok", "pos", "word").agg(F.sum("n").alias("c"))
     )
-    threshold = F.greatest(F.lit(float(min_lines)), lines.select(F.count(F.lit(1))).scalar() * F.lit(support))
-    constant = (
-        toks.groupBy("n_tok", "pos", "word").agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") >= threshold)
-        .select("n_tok", "pos", "word", F.lit(True).alias("constant"))
+    # Constants by position for each token count.  Each is in a share of all lines, so there are few: they are broadcast.
+    constants = (
+        counts.where(F.col("c") >= threshold)
+        .groupBy("n_tok", "pos").agg(F.collect_list("word").alias("constant"))
+        .groupBy("n_tok").agg(F.map_from_entries(F.collect_list(F.struct("pos", "constant"))).alias("constants"))
     )
-    tagged = toks.join(constant, ["n_tok", "pos", "word"], "left").select(
-        "line_id", "pos", F.when(F.col("constant"), F.col("word")).otherwise(F.lit(VARIABLE)).alias("w")
+    masked = F.transform(
+        "words", lambda word, pos: F.when(F.array_contains(F.col("constants")[pos], word), word).otherwise(F.lit(VARIABLE))
     )
-    per_line = tagged.groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("pos", "w"))).alias("t"))
-    templated = lines.join(per_line, "line_id", "left").select(
-        "line_id", "line", F.coalesce(F.concat_ws(" ", F.transform("t", lambda x: x["w"])), F.lit("")).alias("template")
+    templated = lines.withColumn("n_tok", F.size("words")).join(F.broadcast(constants), "n_tok", "left").select(
+        "line_id", "line", F.concat_ws(" ", masked).alias("template")
     )
     sizes = templated.groupBy("template").agg(F.count(F.lit(1)).alias("template_lines"))
     return templated.join(sizes, "template").select("line_id", "line", "template", "template_lines")

@@ -1,95 +1,44 @@
 """Approximate aggregates and sampling with fixed memory per group.
 
-Sketches merge map-side: ``approx_count_distinct`` ships one HyperLogLog++
-register array per group and partition, ``percentile_approx`` one bounded
-quantile summary.  A hot group therefore costs no more shuffle than a cold
-one.  Exact companion counts (``lines``, ``records``) shuffle only ids, never
-the line texts.
+Sketches merge map-side: a distinct count ships one HyperLogLog register array
+per group and partition, ``percentile_approx`` one bounded quantile summary, so
+a hot group costs no more shuffle than a cold one.  Copies are dropped first;
+texts and keys take part as hashes, which keeps them out of that shuffle.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions import text as tx
 from sluice.functions import time as tm
-from sluice.operators.dedup import distinct_lines
-from sluice.session import checkpoint_root, ship_package
+from sluice.operators.dedup import distinct_lines, distinct_records
+from sluice.operators.logs import error_lines
 
-# Relative standard deviation of the distinct-count sketches (HLL++ with 2^14 registers).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketches, as a power of two: 2^14 keep the standard error under 1%.
+DISTINCT_BITS = 14
 # Accuracy of the quantile summaries: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
+# Lines tracked by the frequent-items sketch; counts err by about 0.1% of all error lines at most.
+HEAVY_TRACKED = 2048
 
 
-# Below this estimate a group is counted exactly: in the sketch's small range a
-# single register collision is already several percent of the count.
-EXACT_BELOW = 4096
-
-
-# Most group keys broadcast for the map-side filter of large groups.
-BROADCAST_GROUPS = 1_000_000
-
-
-def distinct_estimate(rows: DataFrame, keys, value: str, rsd: float = DISTINCT_RSD,
-                      exact_below: int = EXACT_BELOW, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
-    """Per group of ``keys``: an estimate of distinct non-null ``value``s as ``approx``.
-
-    Every group is sketched (HyperLogLog++, merged map-side).  Groups whose
-    estimate is under ``exact_below`` are then counted exactly from their
-    distinct (group, value) pairs; large groups keep the sketch, whose error
-    there is far inside a few percent.  Rows of large groups are dropped
-    before that second shuffle: there are at most ``rows / exact_below``
-    large groups, and when their count is under ``broadcast_groups`` they
-    are broadcast and filtered out map-side; otherwise a shuffle join does it.
-    """
-    keys = list(keys)
-    checkpoint_root(rows.sparkSession)
-    vals = rows.where(F.col(value).isNotNull())
-    est = vals.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("approx")).checkpoint()
-    large = est.where(F.col("approx") >= exact_below).select(*keys)
-    if large.count() <= broadcast_groups:
-        big = F.broadcast(large)
-        candidates = vals.join(big, [vals[k].eqNullSafe(big[k]) for k in keys], "left_anti")
-    else:
-        small = est.where(F.col("approx") < exact_below).select(*keys)
-        candidates = vals.join(small, [vals[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-    exact = (
-        candidates.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    on = [est[k].eqNullSafe(exact[k]) for k in keys]
-    return est.join(exact, on, "left").select(
-        *[est[k] for k in keys], F.coalesce(exact["exact"], est["approx"]).alias("approx")
-    )
-
-
-def approx_distinct_lines_per_host(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_lines_per_host(log: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Per host (null hosts together): exact distinct line ids and estimated distinct texts."""
-    rows = log.where(F.col("line").isNotNull())
-    exact = rows.groupBy("host", "line_id").agg(F.count(F.lit(1)).alias("c")).groupBy("host").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    approx = distinct_estimate(rows.select("host", "line"), ["host"], "line", rsd)
-    return exact.join(approx, exact["host"].eqNullSafe(approx["host"])).select(
-        exact["host"], "lines", F.greatest(F.col("approx"), F.lit(1)).alias("approx_texts")
+    rows = distinct_lines(log.where(F.col("line").isNotNull()), "host", F.xxhash64("line").alias("text"))
+    return rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("lines"), F.hll_sketch_estimate(F.hll_sketch_agg("text", bits)).alias("approx_texts")
     )
 
 
-def approx_distinct_keys_per_topic(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_keys_per_topic(records: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Per topic and UTC day of producer time: exact keyed records and estimated distinct keys."""
-    rows = records.where(F.col("key").isNotNull()).withColumn("day", tm.utc_date("timestamp"))
-    exact = (
-        rows.groupBy("topic", "day", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("topic", "day")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    approx = distinct_estimate(rows.select("topic", "day", "key"), ["topic", "day"], "key", rsd)
-    return exact.join(approx, ["topic", "day"]).select(
-        "topic", "day", "records", F.greatest("approx", F.lit(1)).alias("approx_keys")
+    keyed = records.where(F.col("key").isNotNull())
+    rows = distinct_records(keyed, tm.utc_date("timestamp").alias("day"), F.xxhash64("key").alias("key_hash"))
+    return rows.groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("records"), F.hll_sketch_estimate(F.hll_sketch_agg("key_hash", bits)).alias("approx_keys")
     )
 
 
@@ -124,56 +73,19 @@ def approx_ingest_lag_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-# Counters kept per task by the frequent-items summary.
-HEAVY_COUNTERS = 1000
-
-
-def misra_gries(k: int):
-    """``mapInPandas`` function: a Misra-Gries summary of the ``line`` column with ``k`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    when more than ``k`` counters remain, the (k+1)-th largest count is
-    subtracted from all and non-positive ones are dropped.  Memory stays at
-    ``k`` counters plus one batch, and every estimate undercounts its true
-    count in the partition by at most ``rows / (k + 1)``.
-    """
+def heavy_error_lines(log: DataFrame, share: float = 0.01, tracked: int = HEAVY_TRACKED) -> DataFrame:
+    """Error lines making up at least ``share`` of all distinct error lines, with estimated counts.
 
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = counts.add(pdf["line"].value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"line": counts.index.astype(object), "est": counts.to_numpy(dtype="int64")})
-
-    return run
-
-
-def heavy_error_lines(log: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Error lines making up at least ``share`` of all distinct error lines, with exact counts.
-
-    One pass builds a Misra-Gries summary per task (bounded memory) and sums
-    the summaries: a line's summed estimate undercounts it by at most
-    ``N / (counters + 1)`` over the ``N`` error rows, so every line at or
-    above the share has an estimate above ``share * E - N / (counters + 1)``.
-    Those candidates number at most ``N / threshold`` -- about ``1 / share``
-    -- so they are broadcast and counted exactly over distinct line ids.
-    ``E`` is counted from line ids alone; line texts are never shuffled
-    except for candidate rows.
+    One pass over the distinct error lines keeps a frequent-items sketch of
+    ``tracked`` lines per task.  At most ``1 / share`` lines can be heavy, so
+    asking for twice as many leaves room for the error of the estimates.
     """
-    if counters < 2 / share:
-        raise ValueError("use at least 2 / share counters, so the candidate floor stays positive")
-    ship_package(log.sparkSession)
-    errors = log.where(tx.is_error_line("line")).select("line_id", "line")
-    total = errors.select("line_id").distinct().count()
-    rows = errors.count()
-    floor = share * total - rows / (counters + 1)
-    summary = errors.select("line").mapInPandas(misra_gries(counters), "line string, est long")
-    candidates = summary.groupBy("line").agg(F.sum("est").alias("est")).where(F.col("est") >= F.lit(floor))
-    picked = errors.join(F.broadcast(candidates.select("line")), "line", "left_semi")
-    exact = picked.dropDuplicates(["line_id"]).groupBy("line").agg(F.count(F.lit(1)).alias("approx_n"))
-    return exact.where(F.col("approx_n") >= F.lit(share * total))
+    wanted = math.ceil(2 / share)
+    if tracked < 2 * wanted:
+        raise ValueError("track at least 4 / share lines, so that estimates stay well within the share")
+    found = error_lines(log).agg(F.expr(f"approx_top_k(line, {wanted}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    top = found.select("total", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= F.col("total") * share).select("t.item", "t.count").toDF("line", "approx_n")
 
 
 def sample_lines_per_feed(log: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -237,7 +238,7 @@ def test_templates_match_brute_force(spark, sf_dir):
             parts.pop()
         return parts
 
-    toks = {i: split(s) for i, s in lines.items()}
+    toks = {i: split(re.sub("[0-9]+", "<*>", s)) for i, s in lines.items()}
     counts = {}
     for t in toks.values():
         for p, w in enumerate(t):
@@ -248,16 +249,41 @@ def test_templates_match_brute_force(spark, sf_dir):
     assert got == want
 
 
-def test_heavy_lines_with_few_counters(spark, sf_dir):
-    """With a small summary per task the candidates still include every heavy line, so results stay exact."""
+def test_lines_that_differ_in_numbers_share_a_template(spark):
+    from sluice.operators.models import learn_templates
+
+    rows = [(k, f"INFO [worker-{k % 40}] GET /{chr(97 + k % 26) * 3} {200 + k % 3}") for k in range(4000)]
+    got = learn_templates(spark.createDataFrame(rows, "line_id bigint, line string"), support=0.1).collect()
+    assert {(r.template, r.template_lines) for r in got} == {("INFO [worker-<*>] GET <*> <*>", 4000)}
+
+
+def test_heavy_lines_among_many_rare_ones(spark):
+    """More distinct lines than the sketch tracks: heavy lines are found, and counts stay within half a percent of all."""
     from sluice.operators.sketches import heavy_error_lines
-    from sluice.sources.tables import read_table
 
-    log = read_table(spark, sf_dir, "log_feed").repartition(7)
-    exact = duck(sf_dir).execute(
-        "SELECT line, count(*) FROM (SELECT DISTINCT line_id, line FROM log_feed WHERE contains(line, 'ERROR')) GROUP BY line"
+    text = F.when(F.col("id") % 10 < 3, F.concat(F.lit("ERROR heavy "), F.col("id") % 20)).otherwise(F.concat(F.lit("ERROR "), "id"))
+    log = spark.range(0, 200_000, 1, 7).select(F.col("id").alias("line_id"), text.alias("line"))
+    got = {r.line: r.approx_n for r in heavy_error_lines(log.union(log)).collect()}
+    assert set(got) == {f"ERROR heavy {k}" for k in (0, 1, 2, 10, 11, 12)}
+    assert all(abs(n - 10_000) <= 1000 for n in got.values())
+
+
+def test_hosts_with_the_same_error_in_a_minute_are_one_component(spark, sf_dir):
+    rows = duck(sf_dir).execute(
+        "SELECT DISTINCT line, epoch_us(ingested_at) // 60000000, host FROM log_feed WHERE contains(line, 'ERROR') AND host IS NOT NULL"
     ).fetchall()
-    total = sum(c for _, c in exact)
-    want = {line: c for line, c in exact if c >= 0.01 * total}
-    got = {r.line: r.approx_n for r in heavy_error_lines(log, counters=200).collect()}
-    assert got == want
+    group, members = {}, {}
+    for line, minute, host in rows:
+        members.setdefault((line, minute), set()).add(host)
+        group[host] = host
+    changed = True
+    while changed:
+        changed = False
+        for hosts in members.values():
+            low = min(group[h] for h in hosts)
+            for h in hosts:
+                if group[h] != low:
+                    group[h], changed = low, True
+    sizes = {c: list(group.values()).count(c) for c in set(group.values())}
+    got = {r.host: (r.component, r["size"]) for r in logs.error_cooccurrence_components(spark, sf_dir).collect()}
+    assert got == {h: (c, sizes[c]) for h, c in group.items()}

@@ -9,14 +9,15 @@ from sluice.plans import cache, corpus, logs, topics
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas")
 
 # Reports whose plans may run Python: pandas is the feature there.
-PANDAS_REPORTS = {"error_count_forecast": "FlatMapGroupsInPandas", "approx_heavy_error_lines": "MapInPandas"}
+PANDAS_REPORTS = {"error_count_forecast": "FlatMapGroupsInPandas"}
 
 JVM_REPORTS = [
     (logs, n) for n in (
         "error_lines_per_host_hour", "feed_error_rate_by_event_time", "top_error_lines", "error_line_first_last_seen",
         "new_error_lines_per_day", "error_incident_sessions", "ingest_lag_by_feed", "landing_file_inventory",
         "blank_line_audit", "line_length_histogram", "error_template_counts", "redelivery_report", "tokenize_lines",
-        "approx_line_length_percentiles", "approx_ingest_lag_percentiles", "sample_lines_per_feed",
+        "approx_line_length_percentiles", "approx_ingest_lag_percentiles", "approx_heavy_error_lines",
+        "approx_distinct_lines_per_host", "sample_lines_per_feed",
         "log_template_clustering", "host_error_anomaly_model", "filter_contains", "batch_record_count",
     )
 ] + [

@@ -61,8 +61,8 @@ def test_small_blocks_give_same_answers(spark, sf_dir):
         read_table(spark, sf_dir, "lookup_requests"), read_table(spark, sf_dir, "kv_puts"), block_us=600_000_000
     ).select("request_id", "found", "put_seq", "value")
     assert_same(lookups, con, cache.CACHE_POINT_IN_TIME_LOOKUP_SQL)
-    sessions = log_ops.error_incident_sessions(read_table(spark, sf_dir, "log_feed"), chunk_minutes=1)
-    assert_same(sessions, con, logs.ERROR_INCIDENT_SESSIONS_SQL)
+    sessions = log_ops.error_incident_sessions(read_table(spark, sf_dir, "log_feed"), gap_seconds=60)
+    assert_same(sessions, con, logs.ERROR_INCIDENT_SESSIONS_SQL.replace("300000000", "60000000"))
 
 
 def test_reports_on_bucketed_clean_table_skip_the_dedup_shuffle(spark, sf_dir):
@@ -76,8 +76,7 @@ def test_reports_on_bucketed_clean_table_skip_the_dedup_shuffle(spark, sf_dir):
     for name in ("error_lines_per_host_hour", "top_error_lines", "blank_line_audit", "error_incident_sessions"):
         df = getattr(log_ops, name)(clean)
         plan = df._jdf.queryExecution().executedPlan().toString()
-        if name != "error_incident_sessions":
-            assert "hashpartitioning(line_id" not in plan, name
+        assert "hashpartitioning(line_id" not in plan, name
         assert_same(df, con, getattr(logs, name.upper() + "_SQL"))
 
 
