@@ -18,7 +18,10 @@ from sluice.functions import json as js
 from sluice.functions import time as tm
 
 # Time block of the point-in-time merge: one window partition per key and block.
-LOOKUP_BLOCK_US = tm.MICROS["h"]
+LOOKUP_BLOCK_US = tm.MICROS["min"]
+
+# Time blocks that a lookback window is cut into.
+LOOKBACK_BLOCKS = 50
 
 # JSON insignificant white space (space, tab, LF, CR) around a value.
 _JSON_EDGE_SPACE = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
@@ -114,6 +117,42 @@ def point_in_time_lookup(requests: DataFrame, puts: DataFrame, block_us: int = L
     )
 
 
+def latest_write_within(requests: DataFrame, puts: DataFrame, window_us: int = tm.MICROS["h"]) -> DataFrame:
+    """For each request, the highest-``put_seq`` write to its key in the ``window_us`` up to it, both ends included.
+
+    Returns ``request_id, matched, put_seq, value``.  The window is cut into
+    :data:`LOOKBACK_BLOCKS` time blocks.  The answer is the largest of three:
+    the running maximum of the request's own block, the maxima of the whole
+    blocks before it, and the maximum from the window's start to the end of
+    its block (a running maximum backwards in time).  No request is paired
+    with writes, and a hot key is sorted one block at a time.  Repeated rows
+    change nothing; requests with a null key are unmatched.
+    """
+    if window_us % LOOKBACK_BLOCKS:
+        raise ValueError(f"window_us must be a multiple of {LOOKBACK_BLOCKS}")
+    keys, block = ["cache_name", "key"], F.expr(f"u div {window_us // LOOKBACK_BLOCKS}").alias("blk")
+    none = F.lit(None).cast("struct<put_seq:bigint,value:string>").alias("w")
+    asks = requests.select(*keys, F.unix_micros("requested_at").alias("u"), "request_id")
+    writes = accepted_writes(puts).select(*keys, F.unix_micros("written_at").alias("u"), F.struct("put_seq", "value").alias("w"))
+    # Writes sort before the two ends of a request's window at the same time, in both directions.
+    write, until, since = F.lit(0).alias("kind"), F.lit(1).alias("kind"), F.lit(2).alias("kind")
+    keyed = asks.where(F.col("key").isNotNull())
+    ends = keyed.select(*keys, "u", until, "request_id", none).union(keyed.select(*keys, F.col("u") - window_us, since, "request_id", none))
+    events = writes.select(*keys, "u", write, F.lit(None).cast("bigint").alias("request_id"), "w").union(ends).select("*", block)
+    running = Window.partitionBy(*keys, "blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = F.max("w").over(running.orderBy("u", "kind")), F.max("w").over(running.orderBy(F.desc("u"), "kind"))
+    edges = events.select("request_id", "kind", before.alias("before"), after.alias("after")).where("kind > 0")
+    edges = edges.select("request_id", F.when(F.col("kind") == 1, F.col("before")).otherwise(F.col("after")).alias("w"))
+
+    between = Window.partitionBy(*keys).orderBy("blk").rangeBetween(1 - LOOKBACK_BLOCKS, -1)
+    blocks = writes.select(*keys, "w", block).union(keyed.select(*keys, none, block)).groupBy(*keys, "blk").agg(F.max("w").alias("w"))
+    blocks = blocks.withColumn("w", F.max("w").over(between)).where("w is not null")
+    whole = keyed.select("request_id", *keys, block).join(blocks, [*keys, "blk"]).select("request_id", "w")
+    found = edges.union(whole).union(asks.where(F.col("key").isNull()).select("request_id", none))
+    best = found.groupBy("request_id").agg(F.max("w").alias("w"))
+    return best.select("request_id", F.col("w").isNotNull().alias("matched"), "w.put_seq", "w.value")
+
+
 def hit_rate_by_hour(lookups: DataFrame) -> DataFrame:
     """Per cache and UTC hour of request: requests, hits and hit rate."""
     hour = F.timestamp_micros(F.col("requested_us") - F.pmod("requested_us", F.lit(tm.MICROS["h"])))

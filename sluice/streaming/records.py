@@ -5,21 +5,23 @@
 * :func:`start_cache_put` -- merge each batch's latest writes into a cache
   table; the table resolves "last write wins" by ``put_seq`` on read.
 * :func:`start_request_put_join` -- match each lookup request to the latest
-  write of its key within the hour before it (keyed state, no pairing).
+  write of its key within the hour before it (running maxima, no pairing).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.time import MICROS
 from sluice.operators import cache as cache_ops
 from sluice.operators.dedup import RECORD_KEY
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA
 from sluice.streaming import sinks
-from sluice.streaming.asof import latest_write_within
 from sluice.streaming.logs import TRIGGER
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -32,10 +34,6 @@ def _existing(spark: SparkSession, path: str):
         return None
 
 
-# Most (topic, partition) offset ranges turned into a literal filter on the archive.
-RANGE_FILTER_LIMIT = 2_000
-
-
 def already_archived(have: DataFrame, rows: DataFrame) -> DataFrame:
     """Record keys of ``have`` inside the offset ranges that ``rows`` covers, per topic partition.
 
@@ -43,26 +41,16 @@ def already_archived(have: DataFrame, rows: DataFrame) -> DataFrame:
     topics' partition counts, not by the data), so the ranges are collected
     and applied as a literal filter: the archive's topic/partition folders
     are pruned and parquet min/max statistics skip row groups outside the
-    range.  Beyond ``RANGE_FILTER_LIMIT`` ranges a broadcast range join is used.
+    range.
     """
-    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    found = ranges.limit(RANGE_FILTER_LIMIT + 1).collect()
-    keys = have.select(*RECORD_KEY)
-    if len(found) <= RANGE_FILTER_LIMIT:
-        cond = F.lit(False)
-        for r in found:
-            cond = cond | (
-                (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                & F.col("offset").between(r["lo"], r["hi"])
-            )
-        return keys.where(cond)
-    rg = F.broadcast(ranges).alias("g")
-    return keys.alias("k").join(
-        rg,
-        (F.col("k.topic") == F.col("g.topic")) & (F.col("k.partition") == F.col("g.partition"))
-        & F.col("k.offset").between(F.col("g.lo"), F.col("g.hi")),
-        "left_semi",
-    )
+    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    within = [
+        (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"]) for r in ranges
+    ]
+    # Joined in halves, so that the expression stays shallow for any number of partitions.
+    while len(within) > 1:
+        within = [a | b for a, b in zip(within[::2], within[1::2])] + (within[-1:] if len(within) % 2 else [])
+    return have.select(*RECORD_KEY).where(within[0] if within else F.lit(False))
 
 
 def archive_batch(out: str):
@@ -124,31 +112,52 @@ def compact_cache(spark: SparkSession, out: str) -> int:
     return sinks.compact(spark, out, lambda b: cache_ops.latest_writes(b.drop("batch_id")))
 
 
-def best_per_request(matches: DataFrame) -> DataFrame:
-    """Reduce matches to the highest ``put_seq`` per request (unmatched requests keep nulls)."""
-    best = F.max_by(F.struct("put_seq", "value"), F.col("put_seq"))
-    return matches.groupBy("request_id").agg(best.alias("b"), F.max("put_seq").alias("_m")).select(
-        "request_id",
-        F.col("_m").isNotNull().alias("matched"),
-        F.when(F.col("_m").isNotNull(), F.col("b.put_seq")).alias("put_seq"),
-        F.when(F.col("_m").isNotNull(), F.col("b.value")).alias("value"),
-    )
+def lookup_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
+    """Requests and writes as one stream; ``request_id`` is null for a write and ``at`` is the time of either."""
+    asked = requests.select("request_id", F.lit(None).cast("bigint").alias("put_seq"), "cache_name", "key", F.lit(None).cast("string").alias("value"), F.col("requested_at").alias("at"))
+    written = puts.select(F.lit(None).cast("bigint").alias("request_id"), "put_seq", "cache_name", "key", "value", F.col("written_at").alias("at"))
+    return asked.union(written)
+
+
+def revised_answers(store: str, window_us: int) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch of :func:`lookup_events` to the answers it gives or may change.
+
+    The batch is first added to the table ``store``, partitioned by window
+    length.  A write can only answer requests of its own and the next period,
+    so just the periods near the batch's rows are read back.  Adding a batch
+    twice, as after a crash, changes no answer.
+    """
+
+    def answers(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumn("asked", F.col("request_id").isNotNull()).withColumn("period", F.expr(f"unix_micros(at) div {window_us}")).persist()
+        try:
+            rows.write.mode("append").partitionBy("asked", "period").parquet(store)
+            # One row for each period that the batch touches.
+            touched = rows.select("asked", "period").distinct().collect()
+        finally:
+            rows.unpersist()
+        asked = {r["period"] for r in touched} | {r["period"] + 1 for r in touched if not r["asked"]}
+        known = batch.sparkSession.read.schema(rows.schema).parquet(store)
+        requests = known.where(F.col("asked") & F.col("period").isin(*asked)).withColumnRenamed("at", "requested_at")
+        puts = known.where(~F.col("asked") & F.col("period").isin(*asked, *(p - 1 for p in asked))).withColumnRenamed("at", "written_at")
+        return cache_ops.latest_write_within(requests, puts, window_us)
+
+    return answers
 
 
-def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window_us=3_600_000_000,
-                           watermark="2 hours", trigger=TRIGGER):
-    """Answer each request with the latest write of its key in the hour before it, once the hour is final.
+def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window_us=MICROS["h"], trigger=TRIGGER):
+    """Answer each request with the latest write of its key in the hour before it.
 
-    State per (cache, key) holds only the writes that can still match and the
-    pending requests (see :mod:`sluice.streaming.asof`); each answer is
-    emitted once, into the batch folder of the batch that finalised it.
+    A request is answered in the batch it arrives in, matched or not, and
+    again when a late write may change that, so rows may arrive in any order.
+    What has arrived is kept in ``<out>/events``, of which a batch reads only
+    the hours around its own rows; answers go to ``<out>/answers``.
     """
     requests = read_landing_stream(spark, requests_dir, LOOKUP_REQUEST_SCHEMA)
     puts = read_landing_stream(spark, puts_dir, KV_PUT_SCHEMA)
     return (
-        latest_write_within(requests, puts, window_us, watermark).writeStream.queryName("request_put_join")
-        .outputMode("append")
-        .foreachBatch(sinks.batch_writer(out, 0))
+        lookup_events(requests, puts).writeStream.queryName("request_put_join")
+        .foreachBatch(sinks.batch_writer(f"{out}/answers", 0, transform=revised_answers(f"{out}/events", window_us)))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()
@@ -156,9 +165,8 @@ def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, windo
 
 
 def read_request_put_join(spark: SparkSession, out: str) -> DataFrame:
-    """Final answer per request across all batches: the best match seen, or unmatched."""
-    rows = sinks.read_batches(spark, out).drop("batch_id")
-    return best_per_request(rows.select("request_id", "put_seq", "value"))
+    """The last answer to each request: ``request_id, matched, put_seq, value``."""
+    return sinks.resolve_latest(sinks.read_batches(spark, f"{out}/answers"), ["request_id"])
 
 
 # The same results stated in DuckDB SQL over views named topic_archive, kv_puts and lookup_requests.

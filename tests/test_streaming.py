@@ -207,50 +207,45 @@ def test_read_retry(tmp_path):
     assert os.path.exists(path)
 
 
-def test_range_argmax_matches_brute_force():
-    import numpy as np
-    from sluice.streaming.asof import range_argmax
-
-    rng = np.random.default_rng(3)
-    for n in (0, 1, 2, 5, 17, 64):
-        vals = rng.integers(0, 1000, n)
-        lo = rng.integers(0, n + 1, 50) if n else np.zeros(5, dtype=int)
-        hi = np.minimum(lo + rng.integers(0, n + 2, len(lo)), n) if n else np.zeros(5, dtype=int)
-        got = range_argmax(vals, lo, hi)
-        for i, (a, b) in enumerate(zip(lo, hi)):
-            if b <= a:
-                assert got[i] == -1
-            else:
-                assert vals[got[i]] == vals[a:b].max() and a <= got[i] < b
-
-
 def test_latest_write_within_hour(spark):
+    """The last write of the hour counts, both ends included, whichever rows arrive first and however they repeat."""
     from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA
     from sluice.streaming import records
 
     # Made-up cache writes and lookups for the test.
-    puts = spark.createDataFrame([
+    puts = [
         (1, "c", "k", '"a"', _at(0)), (3, "c", "k", '"b"', _at(1800)), (2, "c", "k", '"c"', _at(3000)),
-        (2, "c", "k", '"c"', _at(3000)), (9, "c", "other", "1", _at(100)), (8, "c", None, "1", _at(100)),
-    ], KV_PUT_SCHEMA)
-    reqs = spark.createDataFrame([
+        (2, "c", "k", '"c"', _at(3000)), (9, "c", "other", "1", _at(100)), (8, "c", None, "1", _at(100)), (20, "c", "n", None, _at(50)),
+    ]
+    reqs = [
         (10, "c", "k", _at(3600)), (11, "c", "k", _at(5500)), (12, "c", "k", _at(9000)),
-        (13, "c", None, _at(100)), (14, "c", "K", _at(3600)), (15, "c", "k", _at(1800)),
-    ], LOOKUP_REQUEST_SCHEMA)
-    end_p = spark.createDataFrame([(99, "~", "~", None, _at(90000))], KV_PUT_SCHEMA)
-    end_r = spark.createDataFrame([(-1, "~", "~", _at(90000))], LOOKUP_REQUEST_SCHEMA)
-    root = tempfile.mkdtemp(prefix="sluice-asof-")
-    for r_part, p_part in ((reqs, puts), (end_r, end_p)):
-        write_landing(r_part, f"{root}/req")
-        write_landing(p_part, f"{root}/put")
-        run_to_end(records.start_request_put_join(spark, f"{root}/req", f"{root}/put", f"{root}/out", f"{root}/ckpt"))
-    got = {r.request_id: (r.matched, r.put_seq, r.value) for r in records.read_request_put_join(spark, f"{root}/out").collect()}
-    assert got[10] == (True, 3, '"b"')
-    assert got[11] == (True, 2, '"c"')
-    assert got[12] == (False, None, None)
-    assert got[13] == (False, None, None)
-    assert got[14] == (False, None, None)
-    assert got[15] == (True, 3, '"b"')
+        (13, "c", None, _at(100)), (14, "c", "K", _at(3600)), (15, "c", "k", _at(1800)), (16, "c", "n", _at(3650)), (17, "c", "n", _at(3651)),
+    ]
+    want = {
+        10: (True, 3, '"b"'), 11: (True, 2, '"c"'), 12: (False, None, None), 13: (False, None, None),
+        14: (False, None, None), 15: (True, 3, '"b"'), 16: (True, 20, None), 17: (False, None, None),
+    }
+    for order in ([(reqs[:4], puts), (reqs[4:], [])], [(reqs, puts[:1]), ([], puts[1:])], [(reqs[4:], puts[3:]), (reqs[:4], puts[:3])]):
+        root = tempfile.mkdtemp(prefix="sluice-lookups-")
+        for asked, written in order:
+            write_landing(spark.createDataFrame(asked, LOOKUP_REQUEST_SCHEMA), f"{root}/req")
+            write_landing(spark.createDataFrame(written, KV_PUT_SCHEMA), f"{root}/put")
+            run_to_end(records.start_request_put_join(spark, f"{root}/req", f"{root}/put", f"{root}/out", f"{root}/ckpt"))
+        rows = records.read_request_put_join(spark, f"{root}/out").collect()
+        assert len(rows) == len(want) and {r.request_id: (r.matched, r.put_seq, r.value) for r in rows} == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf_dir", "odd_dir"])
+def test_latest_write_within_hour_matches_sql(spark, request, folder_name):
+    from sluice.operators.cache import latest_write_within
+    from sluice.sources.tables import read_table
+    from sluice.streaming import records
+    from tests.helpers import assert_same, duck
+
+    folder = request.getfixturevalue(folder_name)
+    found = latest_write_within(read_table(spark, folder, "lookup_requests"), read_table(spark, folder, "kv_puts"))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(found, duck(folder), records.STREAM_REQUEST_PUT_INTERVAL_JOIN_SQL)
 
 
 def test_compaction_keeps_answers(spark):
