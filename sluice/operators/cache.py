@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import json as js
 from sluice.functions import time as tm
+from sluice.operators.joins import broadcast_if_small
 
 # Time block of the point-in-time merge: one window partition per key and block.
 LOOKUP_BLOCK_US = tm.MICROS["min"]
@@ -46,6 +47,24 @@ def snapshot_as_of(puts: DataFrame, at) -> DataFrame:
     return latest_writes(puts.where(F.col("written_at") <= t))
 
 
+def unexpired_as_of(puts: DataFrame, catalog: DataFrame, at) -> DataFrame:
+    """The caches at ``at`` without entries that have outlived their cache's ``ttl_ms``.
+
+    Returns ``cache_name, key, value, put_seq, expires_at``.  Every write
+    starts its key's time anew, and no older write comes back once the latest
+    has expired.  Entries of caches with a negative or unknown time-to-live
+    stay, with a null ``expires_at``.
+    """
+    moment = F.lit(at).cast("timestamp")
+    latest = accepted_writes(puts).where(F.col("written_at") <= moment).groupBy("cache_name", "key").agg(
+        F.max_by(F.struct("value", "put_seq", "written_at"), F.col("put_seq")).alias("w")
+    )
+    lives = broadcast_if_small(catalog.where("ttl_ms >= 0").select("cache_name", "ttl_ms"))
+    expires = F.timestamp_micros(F.unix_micros("w.written_at") + F.col("ttl_ms") * 1000)
+    rows = latest.join(lives, "cache_name", "left").select("cache_name", "key", "w.value", "w.put_seq", expires.alias("expires_at"))
+    return rows.where(F.col("expires_at").isNull() | (F.col("expires_at") > moment))
+
+
 def decoded_value(value: Column) -> Column:
     """Text of a stored JSON value: strings unquoted, JSON null as null, other JSON as written."""
     v = js.parse(value)

@@ -286,32 +286,82 @@ def catalog_check(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def upsert_payload_from_topic(payload: DataFrame, records: DataFrame, topic: str = "app.records") -> DataFrame:
-    """Merge topic versions of entities into the payload rows; the newest version of each ``global_id`` wins.
-
-    Order of versions: time, then topic over table, then partition, then
-    offset.  ``max_by`` over that ordering is a map-side-combinable aggregate.
-    """
-    table_v = payload.select(
-        "global_id", "name", "address", "content", F.col("updated_at"),
-        F.lit("table").alias("source"), F.lit(0).alias("src_rank"),
+def table_versions(payload: DataFrame) -> DataFrame:
+    """Payload rows as versions of their entities, see :func:`newest_versions`."""
+    return payload.select(
+        "global_id", "name", "address", "content", "updated_at", F.lit("table").alias("source"),
         F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
     )
-    decoded = decode_payload(
-        distinct_records(records.where(F.col("topic") == topic), "timestamp", "value")
-    ).where(F.col("global_id").isNotNull())
-    topic_v = decoded.select(
-        "global_id", "name", "address", "content", F.col("timestamp").alias("updated_at"),
-        F.lit("topic").alias("source"), F.lit(1).alias("src_rank"), "partition", "offset",
-    )
-    versions = table_v.unionByName(topic_v)
-    order = F.struct("updated_at", "src_rank", "partition", "offset")
-    win = versions.groupBy("global_id").agg(
-        F.max_by(F.struct("name", "address", "content", "updated_at", "source"), order).alias("w")
+
+
+def topic_versions(records: DataFrame, topic: str = "app.records") -> DataFrame:
+    """The usable records of ``topic`` as versions of the entities that their ``globalId`` names."""
+    rows = decode_payload(distinct_records(records.where(F.col("topic") == topic), "timestamp", "value"))
+    return rows.where(F.col("global_id").isNotNull()).select(
+        "global_id", "name", "address", "content", F.col("timestamp").alias("updated_at"), F.lit("topic").alias("source"), "partition", "offset"
     )
-    return win.select("global_id", "w.name", "w.address", "w.content", "w.updated_at", "w.source")
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version of each ``global_id``: by time, then topic over table, then partition, then offset.
+
+    ``max_by`` over that ordering is a map-side-combinable aggregate.
+    """
+    order = F.struct("updated_at", F.col("source") == "topic", "partition", "offset")
+    others = [c for c in versions.columns if c != "global_id"]
+    return versions.groupBy("global_id").agg(F.max_by(F.struct(*others), order).alias("w")).select("global_id", "w.*")
+
+
+def versions_to_merge(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """Those newest ``versions`` that the table's ``current`` ones do not hold already and are newer than them."""
+    known = current.select("*", F.lit(True).alias("known")).unionByName(versions.select("*", F.lit(False).alias("known")))
+    # Of equal versions the known one wins, so a second merge finds nothing.
+    order = F.struct("updated_at", F.col("source") == "topic", "partition", "offset", "known")
+    others = [c for c in known.columns if c != "global_id"]
+    best = known.groupBy("global_id").agg(F.max_by(F.struct(*others), order).alias("w")).select("global_id", "w.*")
+    return best.where(~F.col("known")).drop("known")
+
+
+def payload_to_publish(payload: DataFrame, records: DataFrame, partitions, topic: str = "app.records") -> DataFrame:
+    """Payload rows that ``topic`` lacks or holds in an older, different version, as keyed JSON records.
+
+    Returns ``global_id, reason, partition, timestamp, key, value``; ``reason``
+    is ``missing`` or ``stale``.  With these records in the topic, none are left.
+    """
+    fields = ("name", "address", "content")
+    held = newest_versions(topic_versions(records, topic)).select("global_id", "updated_at", F.struct(*fields).alias("held"))
+    rows = payload.select("global_id", F.col("updated_at").alias("timestamp"), *fields).join(held, "global_id", "left")
+    stale = (F.col("updated_at") < F.col("timestamp")) & ~F.struct(*fields).eqNullSafe(F.col("held"))
+    rows = rows.withColumn("reason", F.when(F.col("updated_at").isNull(), "missing").when(stale, "stale")).where("reason is not null")
+    key = F.col("global_id").cast("string")
+    value = js.encode_record(F.struct(*fields, F.col("global_id").alias("globalId")))
+    return rows.select("global_id", "reason", hashing.route_partition(key, partitions).alias("partition"), "timestamp", key.alias("key"), value.alias("value"))
+
+
+def repartitioned(records: DataFrame, catalog: DataFrame, factor: int = 2, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records of catalogued topics, dealt by key over ``factor`` times as many partitions.
+
+    Returns ``topic, old_partition, old_offset, partition, offset, timestamp,
+    key, value``.  Records with a null key stay in their partition.  New
+    offsets have no gaps and follow the old offset, then the old partition.
+    Rows are numbered within blocks of old offsets, and each block starts
+    after the records of all earlier ones, so no partition is sorted whole.
+    """
+    counts = broadcast_if_small(catalog.select("topic", (F.col("partitions") * factor).alias("_new")))
+    moved = F.coalesce(hashing.route_partition("key", F.col("_new")), F.col("partition"))
+    rows = distinct_records(records, "timestamp", "key", "value").join(counts, "topic").select(
+        "topic", F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"), moved.alias("partition"),
+        "timestamp", "key", "value", F.expr(f"offset div {block}").alias("_block"),
+    )
+    target = ["topic", "partition"]
+    earlier = Window.partitionBy(*target).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*target, "_block").agg(F.count("*").alias("_n"))
+    starts = sizes.select(*target, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*target, "_block").orderBy("old_offset", "old_partition"))
+    return rows.withColumn("_place", place).join(starts, [*target, "_block"]).select(
+        "topic", "old_partition", "old_offset", "partition", (F.col("_start") + F.col("_place") - 1).alias("offset"), "timestamp", "key", "value"
+    )
+
 
 def retention_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per topic partition: records older than the topic's retention, counted back from its newest record.

@@ -41,6 +41,14 @@ def cache_snapshot_as_of(spark: SparkSession, folder: str, at: dt.datetime = SNA
     return ops.snapshot_as_of(_puts(spark, folder), at)
 
 
+def cache_ttl_expiry(spark: SparkSession, folder: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """The caches as of a moment, without expired entries.
+
+    Columns: ``cache_name, key, value, put_seq, expires_at``.
+    """
+    return ops.unexpired_as_of(_puts(spark, folder), read_table(spark, folder, "cache_catalog"), at)
+
+
 def cache_point_in_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered with the write current at request time.
 
@@ -161,3 +169,12 @@ SELECT r.request_id, r.cache_name, r.key, min(w.key) AS written_key
 FROM r JOIN w ON r.cache_name = w.cache_name AND lower(trim(r.key)) = lower(trim(w.key))
 GROUP BY r.request_id, r.cache_name, r.key
 """
+
+CACHE_TTL_EXPIRY_SQL = """
+WITH w AS (SELECT *, row_number() OVER (PARTITION BY cache_name, key ORDER BY put_seq DESC) AS rn
+           FROM kv_puts WHERE key IS NOT NULL AND written_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00'),
+e AS (SELECT w.cache_name, key, value, put_seq,
+             CASE WHEN ttl_ms >= 0 THEN written_at + to_milliseconds(ttl_ms) END AS expires_at
+      FROM w LEFT JOIN cache_catalog c ON c.cache_name = w.cache_name WHERE rn = 1)
+SELECT * FROM e WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import sketches
 from sluice.operators import topics as ops
-from sluice.session import scratch_dir, use_utc
+from sluice.session import path_exists, scratch_dir, use_utc
 from sluice.sources.tables import read_table
 from sluice.sources.topics import publish_archive
 
@@ -157,14 +157,43 @@ def topic_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
     return ops.catalog_check(_records(spark, folder, "topic", "partition", "offset"), _catalog(spark, folder))
 
 
-def payload_upsert_from_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge app.records versions into the payload rows and write the merged table."""
+def payload_upsert_from_topic(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge app.records versions into the payload table at ``table``, in place, and return its current rows.
+
+    The table is a folder of entity versions, of which the newest counts; it
+    starts with the payload rows.  A merge adds the versions that win, so
+    readers never see half a merge and a second one adds nothing.
+    """
     use_utc(spark)
-    payload = read_table(spark, folder, "payload_rows", ["global_id", "name", "address", "content", "updated_at"])
-    merged = ops.upsert_payload_from_topic(payload, _records(spark, folder))
-    out = out or scratch_dir(spark, "payload-merged")
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    table = table or scratch_dir(spark, "payload-table")
+    if not path_exists(f"{table}/_SUCCESS"):
+        payload = read_table(spark, folder, "payload_rows", ["global_id", "name", "address", "content", "updated_at"])
+        ops.table_versions(payload).write.mode("append").parquet(table)
+    current = ops.newest_versions(spark.read.parquet(table))
+    ops.versions_to_merge(current, ops.topic_versions(_records(spark, folder))).write.mode("append").parquet(table)
+    return ops.newest_versions(spark.read.parquet(table)).drop("partition", "offset")
+
+
+def payload_topic_resync(spark: SparkSession, folder: str, topic: str = "app.records", out: str | None = None) -> DataFrame:
+    """Publish again the payload rows that ``topic`` lacks or holds in an outdated version.
+
+    Columns: ``global_id, reason, partition, timestamp, key, value``.
+    """
+    use_utc(spark)
+    rows = ops.payload_to_publish(read_table(spark, folder, "payload_rows"), _records(spark, folder), ops.partitions_of(_catalog(spark, folder), topic), topic)
+    out = out or scratch_dir(spark, "resync-archive")
+    write_archive(rows.withColumn("topic", F.lit(topic)), out)
+    return read_archive(spark, out, ["global_id", "reason", "partition", "timestamp", "key", "value"])
+
+
+def topic_repartition(spark: SparkSession, folder: str, factor: int = 2, out: str | None = None) -> DataFrame:
+    """Deal the records of every catalogued topic over ``factor`` times as many partitions and archive them.
+
+    Columns: ``topic, old_partition, old_offset, partition, offset, timestamp, key, value``.
+    """
+    out = out or scratch_dir(spark, "repartitioned")
+    write_archive(ops.repartitioned(_records(spark, folder), _catalog(spark, folder), factor), out)
+    return read_archive(spark, out, ["topic", "old_partition", "old_offset", "partition", "offset", "timestamp", "key", "value"])
 
 
 def topic_retention_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,25 +344,52 @@ SELECT l.topic, field, count(*) AS present,
 FROM l JOIN tot USING (topic) WHERE rn = 1 GROUP BY l.topic, field
 """
 
-PAYLOAD_UPSERT_FROM_TOPIC_SQL = """
-WITH d AS (SELECT DISTINCT * FROM topic_archive WHERE topic = 'app.records'),
+# Versions of entities in the app.records topic.
+_TOPIC_VERSIONS = """
+d AS (SELECT DISTINCT * FROM topic_archive WHERE topic = 'app.records'),
 v0 AS (SELECT * EXCLUDE (value), CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS value FROM d),
 o AS (SELECT * FROM v0 WHERE json_type(value) = 'OBJECT'),
 g AS (SELECT *, CASE WHEN json_type(value, '$.globalId') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(value->>'$.globalId' AS BIGINT)
                      WHEN json_type(value, '$.globalId') = 'VARCHAR' AND regexp_full_match(value->>'$.globalId', '[0-9]+')
                           THEN TRY_CAST(value->>'$.globalId' AS BIGINT) END AS gid FROM o),
-v AS (SELECT gid AS global_id,
+t AS (SELECT gid AS global_id,
              CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN value->>'$.name' END AS name,
              CASE WHEN json_type(value, '$.address') = 'VARCHAR' THEN value->>'$.address' END AS address,
              CASE WHEN json_type(value, '$.content') = 'VARCHAR' THEN value->>'$.content' END AS content,
              timestamp AS updated_at, 'topic' AS source, 1 AS sr, partition, "offset"
-      FROM g WHERE gid IS NOT NULL
-      UNION ALL
+      FROM g WHERE gid IS NOT NULL)"""
+
+PAYLOAD_UPSERT_FROM_TOPIC_SQL = f"""
+WITH {_TOPIC_VERSIONS},
+v AS (SELECT * FROM t UNION ALL
       SELECT global_id, name, address, content, updated_at, 'table', 0, -1, -1 FROM payload_rows),
 r AS (SELECT *, row_number() OVER (PARTITION BY global_id ORDER BY updated_at DESC, sr DESC, partition DESC, "offset" DESC) AS rn FROM v)
 SELECT global_id, name, address, content, updated_at, source FROM r WHERE rn = 1
 """
 
+# Which payload rows to publish again; the records themselves are checked by another run, which finds none.
+PAYLOAD_ROWS_TO_PUBLISH_SQL = f"""
+WITH {_TOPIC_VERSIONS},
+r AS (SELECT *, row_number() OVER (PARTITION BY global_id ORDER BY updated_at DESC, partition DESC, "offset" DESC) AS rn FROM t),
+j AS (SELECT p.global_id, p.updated_at AS timestamp,
+             CASE WHEN r.global_id IS NULL THEN 'missing'
+                  WHEN r.updated_at < p.updated_at AND (r.name IS DISTINCT FROM p.name OR r.address IS DISTINCT FROM p.address
+                       OR r.content IS DISTINCT FROM p.content) THEN 'stale' END AS reason
+      FROM payload_rows p LEFT JOIN r ON r.global_id = p.global_id AND r.rn = 1)
+SELECT global_id, reason, timestamp FROM j WHERE reason IS NOT NULL
+"""
+
+TOPIC_REPARTITION_SQL = f"""
+WITH {_D},
+h AS (SELECT d.*, c.partitions * 2 AS p, CASE WHEN key = '' THEN 0 ELSE {_JAVA_HASH} END AS h FROM d JOIN topic_catalog c USING (topic)),
+n AS (SELECT topic, partition AS old_partition, "offset" AS old_offset, timestamp, key, value,
+             CAST(CASE WHEN key IS NULL THEN partition ELSE ((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % p + p) % p END
+                  AS INTEGER) AS partition FROM h)
+SELECT topic, old_partition, old_offset, partition,
+       row_number() OVER (PARTITION BY topic, partition ORDER BY old_offset, old_partition) - 1 AS "offset", timestamp, key, value
+FROM n
+"""
+
 TOPIC_RETENTION_VIOLATIONS_SQL = """
 WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_archive),
 h AS (SELECT d.topic, max(epoch_us(d.timestamp)) - any_value(c.retention_ms) * 1000 AS horizon_us

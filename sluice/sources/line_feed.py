@@ -7,10 +7,10 @@ of all files modified within an hour before it.  A file is new unless its path
 is listed or it is older than that hour, so files may appear in any order as
 long as they do within an hour (option ``lateSeconds``) of being written.
 Each micro-batch turns the new files into partitions read on executors, so a
-stream restarted from its checkpoint resumes exactly where it stopped.  A read that fails (the file is briefly unavailable, a
-network share hiccups) is retried with back-off before the task gives up;
-because a partition always holds whole files, a retry can neither lose nor
-duplicate lines.  Consecutive small files are packed into partitions of about
+stream restarted from its checkpoint resumes exactly where it stopped.  Files
+are read in blocks.  A read that fails (the file is briefly unavailable, a
+network share hiccups) is retried with back-off from where it stopped, before
+the task gives up, so a retry can neither lose nor duplicate lines.  Consecutive small files are packed into partitions of about
 128 MB (option ``bytesPerPartition``), so many small landing files do not
 become many tiny tasks.
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 import io
 import os
 import time
+from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -33,6 +34,9 @@ LINE_FEED_SCHEMA = (
     "ts timestamp, ingested_at timestamp, line string"
 )
 
+#: Files are read in blocks of about this size, so memory does not depend on theirs.
+BLOCK_BYTES = 16 << 20
+
 
 class FilePartition(InputPartition):
     """Consecutive feed files read by one task."""
@@ -91,11 +95,36 @@ def list_feed_files(root: str) -> list[tuple[int, str, int]]:
 
 def _open(path: str):
     filesystem, inner = _filesystem(path)
-    return filesystem.open_input_stream(inner)
+    return filesystem.open_input_file(inner)
+
+
+def _json_blocks(path: str, attempts: int, backoff_s: float, opener) -> Iterator[bytes]:
+    """Whole lines of a file, about :data:`BLOCK_BYTES` at a time.
+
+    After a failed read the file is opened again and skipped up to where the
+    reading stopped; ``attempts`` counts the failures in a row.
+    """
+    position, rest, failed = 0, b"", 0
+    while True:
+        try:
+            with opener(path) as file:
+                file.seek(position)
+                while chunk := file.read(BLOCK_BYTES):
+                    position, failed = position + len(chunk), 0
+                    lines, newline, rest = (rest + chunk).rpartition(b"\n")
+                    if newline:
+                        yield lines
+            break
+        except OSError:
+            failed += 1
+            if failed == attempts:
+                raise
+            time.sleep(backoff_s * 2 ** (failed - 1))
+    yield rest
 
 
 def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
-    """Read one feed file as an Arrow table, retrying failed reads with exponential back-off."""
+    """Read one feed file as Arrow record batches, a block at a time, retrying failed reads with exponential back-off."""
     import pyarrow as pa
     import pyarrow.json as pj
 
@@ -110,21 +139,11 @@ def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
             ("line", pa.string()),
         ]
     )
-    opener = opener or _open
-    last = None
-    for attempt in range(attempts):
-        try:
-            with opener(path) as fh:
-                data = fh.read()
-            break
-        except OSError as exc:
-            last = exc
-            time.sleep(backoff_s * (2**attempt))
-    else:
-        raise last
-    if not data.strip():
-        return schema.empty_table()
-    return pj.read_json(io.BytesIO(data), parse_options=pj.ParseOptions(explicit_schema=schema))
+    for block in _json_blocks(path, attempts, backoff_s, opener or _open):
+        if block.strip():
+            # One block of the parser holds all, so no line is cut.
+            whole = pj.ReadOptions(block_size=len(block) + 1)
+            yield from pj.read_json(io.BytesIO(block), whole, pj.ParseOptions(explicit_schema=schema)).to_batches()
 
 
 class LineFeedStreamReader(DataSourceStreamReader):
@@ -160,9 +179,7 @@ class LineFeedStreamReader(DataSourceStreamReader):
 
     def read(self, partition: FilePartition):
         for path in partition.paths:
-            table = read_with_retry(path, self.attempts, self.backoff_s)
-            for batch in table.to_batches():
-                yield batch
+            yield from read_with_retry(path, self.attempts, self.backoff_s)
 
 
 class LineFeedDataSource(DataSource):

@@ -14,6 +14,7 @@ TABLES = [
     "topic_archive",
     "topic_catalog",
     "kv_puts",
+    "cache_catalog",
     "lookup_requests",
     "payload_rows",
 ]

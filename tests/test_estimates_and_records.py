@@ -7,11 +7,15 @@ import os
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sluice.operators import topics as topic_ops
 from sluice.operators.models import holt_forecast
 from sluice.plans import logs, topics
-from tests.helpers import duck
+from sluice.sources.tables import read_table
+from tests.helpers import assert_same, duck, rows_of_spark
 
 
 def test_approx_distinct_lines_per_host(spark, sf_dir):
@@ -287,3 +291,28 @@ def test_hosts_with_the_same_error_in_a_minute_are_one_component(spark, sf_dir):
     sizes = {c: list(group.values()).count(c) for c in set(group.values())}
     got = {r.host: (r.component, r["size"]) for r in logs.error_cooccurrence_components(spark, sf_dir).collect()}
     assert got == {h: (c, sizes[c]) for h, c in group.items()}
+
+
+def test_second_merge_leaves_the_payload_table_unchanged(spark, sf_dir, tmp_path):
+    table = str(tmp_path / "payload")
+    first = rows_of_spark(topics.payload_upsert_from_topic(spark, sf_dir, table))
+    stored = spark.read.parquet(table).count()
+    assert rows_of_spark(topics.payload_upsert_from_topic(spark, sf_dir, table)) == first
+    assert spark.read.parquet(table).count() == stored
+
+
+@pytest.mark.parametrize("folder_name", ["sf_dir", "odd_dir"])
+def test_resync_publishes_what_the_topic_lacks(spark, request, folder_name):
+    """The right rows are published, and once they are in the topic none are left."""
+    folder = request.getfixturevalue(folder_name)
+    found = topics.payload_topic_resync(spark, folder)
+    assert_same(found.select("global_id", "reason", "timestamp"), duck(folder), topics.PAYLOAD_ROWS_TO_PUBLISH_SQL)
+    records = read_table(spark, folder, "topic_archive")
+    after = F.lit(10**12) + F.row_number().over(Window.partitionBy("partition").orderBy("global_id"))
+    added = found.select(F.lit("app.records").alias("topic"), "partition", after.alias("offset"), "timestamp", "key", "value")
+    assert topic_ops.payload_to_publish(read_table(spark, folder, "payload_rows"), records.unionByName(added), 3).isEmpty()
+
+
+def test_new_offsets_do_not_depend_on_the_block_size(spark, sf_dir):
+    moved = topic_ops.repartitioned(read_table(spark, sf_dir, "topic_archive"), read_table(spark, sf_dir, "topic_catalog"), block=7)
+    assert_same(moved, duck(sf_dir), topics.TOPIC_REPARTITION_SQL)

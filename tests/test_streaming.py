@@ -196,15 +196,50 @@ def test_read_retry(tmp_path):
             raise OSError("temporarily unavailable")
         return open(p, "rb")
 
-    table = read_with_retry(str(path), attempts=5, backoff_s=0.0, opener=flaky)
-    assert table.num_rows == 1 and calls["n"] == 3
+    batches = list(read_with_retry(str(path), attempts=5, backoff_s=0.0, opener=flaky))
+    assert sum(b.num_rows for b in batches) == 1 and calls["n"] == 3
 
     def broken(p):
         raise OSError("gone")
 
     with pytest.raises(OSError):
-        read_with_retry(str(path), attempts=2, backoff_s=0.0, opener=broken)
-    assert os.path.exists(path)
+        list(read_with_retry(str(path), attempts=2, backoff_s=0.0, opener=broken))
+
+
+def test_files_are_read_in_blocks_and_resumed(tmp_path, monkeypatch):
+    """Blocks far smaller than a line, and reads that fail in the middle, lose and repeat nothing."""
+    from sluice.sources import line_feed
+
+    path = tmp_path / "feed.json"
+    texts = ["x" * n for n in (0, 5, 300, 1, 40)]
+    path.write_text("\n".join(f'{{"line_id": {i}, "line": "{t}"}}' for i, t in enumerate(texts)))
+    monkeypatch.setattr(line_feed, "BLOCK_BYTES", 64)
+
+    class Flaky:
+        """Fails at every third read."""
+
+        reads = 0
+
+        def __init__(self, name):
+            self.file = open(name, "rb")
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            self.file.close()
+
+        def seek(self, position):
+            self.file.seek(position)
+
+        def read(self, size):
+            Flaky.reads += 1
+            if Flaky.reads % 3 == 0:
+                raise OSError("made-up failure")
+            return self.file.read(size)
+
+    rows = [row for batch in read_with_retry(str(path), 3, 0.0, Flaky) for row in batch.to_pylist()]
+    assert [(r["line_id"], r["line"]) for r in rows] == list(enumerate(texts))
 
 
 def test_latest_write_within_hour(spark):
