@@ -41,6 +41,21 @@ def document_frequency(lines: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
 
 
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """``word, path, n, line_nos``: for each word and file, its occurrences and the lines holding it, ascending."""
+    per_line = tokens(lines, keep=("path", "line_no")).groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "path").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos"))
+
+
+def write_index(index: DataFrame, path: str) -> None:
+    """Write an index in order of its words.
+
+    The files' value ranges hardly overlap, so a filter on ``word`` reads only
+    the part that holds it; a word of very many files may span several parts.
+    """
+    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.parquet(path)
+
+
 def bigram_count(lines: DataFrame) -> DataFrame:
     """``word1, word2, n`` for adjacent tokens within one line."""
     toks = lines.select(tx.whitespace_tokens("text").alias("t"))

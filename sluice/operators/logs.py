@@ -312,3 +312,30 @@ def feed_silent_periods(log: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
         F.timestamp_micros("next_us").alias("silent_until"),
         ((F.col("next_us") - F.col("last_us")) / F.lit(1_000_000.0)).alias("gap_s"),
     )
+
+
+def watermark_loss(log: DataFrame, delays_s: tuple[int, ...], block_us: int = tm.MICROS["s"]) -> DataFrame:
+    """Per feed and watermark delay, the lines that a stream over all feeds would drop as too late.
+
+    Returns ``feed, delay_s, lines, lost, lost_errors, max_lateness_s``.  A
+    line's lateness is how far its ``ts`` lies behind the greatest one that
+    arrived before it; lines without ``ts`` are left out.  The running maximum
+    is taken within short blocks of arrival time and carried on from block to
+    block, so no task sorts the whole log.
+    """
+    rows = distinct_lines(
+        log.where(F.col("ts").isNotNull()), "feed", tx.is_error_line("line").alias("err"),
+        F.unix_micros("ts").alias("sent"), F.unix_micros("ingested_at").alias("came"),
+    ).withColumn("_block", F.expr(f"came div {block_us}"))
+    earlier = Window.partitionBy("_block").orderBy("came").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_block").agg(F.max("sent").alias("_max"))
+    blocks = blocks.select("_block", F.max("_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    newest = F.greatest(F.max("sent").over(earlier), "_before")
+    late = rows.join(blocks, "_block").select("feed", "err", F.greatest(F.coalesce(newest - F.col("sent"), F.lit(0)), F.lit(0)).alias("late"))
+    lost = lambda delay: F.col("late") > delay * tm.MICROS["s"]
+    per_delay = F.array(*[
+        F.struct(F.lit(d).cast("bigint").alias("delay_s"), F.count_if(lost(d)).alias("lost"), F.count_if(lost(d) & F.col("err")).alias("lost_errors"))
+        for d in delays_s
+    ])
+    feeds = late.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"), (F.max("late") / tm.MICROS["s"]).alias("max_lateness_s"), per_delay.alias("d"))
+    return feeds.select("feed", "lines", "max_lateness_s", F.inline("d")).select("feed", "delay_s", "lines", "lost", "lost_errors", "max_lateness_s")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import corpus as ops
+from sluice.session import scratch_dir
 from sluice.sources.tables import read_table
 
 
@@ -23,6 +24,13 @@ def corpus_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return ops.document_frequency(_lines(spark, folder, "path", "text"))
 
 
+def corpus_inverted_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write a full-text index of the corpus, sorted by word, and return it: ``word, path, n, line_nos``."""
+    out = out or scratch_dir(spark, "corpus-index")
+    ops.write_index(ops.inverted_index(_lines(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
 def corpus_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent word pairs within lines: ``word1, word2, n``."""
     return ops.bigram_count(_lines(spark, folder, "text"))
@@ -92,6 +100,11 @@ WITH t AS (SELECT path, unnest({_TOKENS}) AS word FROM corpus_lines)
 SELECT word, count(DISTINCT path) AS files, count(*) AS n FROM t GROUP BY word
 """
 
+CORPUS_INVERTED_INDEX_SQL = f"""
+WITH t AS (SELECT path, line_no, unnest({_TOKENS}) AS word FROM corpus_lines)
+SELECT word, path, count(*) AS n, list_sort(list_distinct(list(line_no))) AS line_nos FROM t GROUP BY word, path
+"""
+
 CORPUS_BIGRAM_COUNT_SQL = f"""
 WITH t AS (SELECT {_TOKENS} AS toks FROM corpus_lines),
 p AS (SELECT toks[i] AS word1, toks[i + 1] AS word2

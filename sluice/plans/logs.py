@@ -170,6 +170,14 @@ def feed_silent_periods(spark: SparkSession, folder: str) -> DataFrame:
     return ops.feed_silent_periods(_log(spark, folder, "feed", "ingested_at"))
 
 
+def watermark_loss_by_delay(spark: SparkSession, folder: str, delays_s: tuple[int, ...] = (0, 60, 600, 3600, 7200, 21600)) -> DataFrame:
+    """Lines that a stream would drop as too late, per feed and watermark delay.
+
+    Columns: ``feed, delay_s, lines, lost, lost_errors, max_lateness_s``.
+    """
+    return ops.watermark_loss(_log(spark, folder, "line_id", "feed", "ts", "ingested_at", "line"), delays_s)
+
+
 def error_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     """Hosts grouped into components that logged the same error line in the same minute.
 
@@ -342,3 +350,13 @@ SELECT feed, ingested_at AS silent_from, nxt AS silent_until,
        CAST(epoch_us(nxt) - epoch_us(ingested_at) AS DOUBLE) / 1000000 AS gap_s
 FROM n WHERE epoch_us(nxt) - epoch_us(ingested_at) >= 900000000
 """
+
+WATERMARK_LOSS_BY_DELAY_SQL = """
+WITH l AS (SELECT DISTINCT line_id, feed, ts, ingested_at, coalesce(contains(line, 'ERROR'), false) AS err FROM log_feed WHERE ts IS NOT NULL),
+a AS (SELECT feed, err, greatest(coalesce(max(epoch_us(ts)) OVER (ORDER BY epoch_us(ingested_at)
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(ts), 0), 0) AS late FROM l),
+d AS (SELECT unnest(CAST([0, 60, 600, 3600, 7200, 21600] AS BIGINT[])) AS delay_s)
+SELECT feed, delay_s, count(*) AS lines, count(*) FILTER (WHERE late > delay_s * 1000000) AS lost,
+       count(*) FILTER (WHERE err AND late > delay_s * 1000000) AS lost_errors, max(late) / 1000000 AS max_lateness_s
+FROM a, d GROUP BY feed, delay_s
+"""
