@@ -52,19 +52,19 @@ def test_topic_archive_replay_adds_nothing(spark):
     assert got == [("t", 0, 1), ("t", 0, 2), ("t", 1, 7)]
 
 
-def test_topic_archive_range_join_fallback(spark, monkeypatch):
+def test_topic_archive_replay_over_many_partitions(spark):
+    """A replayed batch adds nothing, however many topic partitions it touches."""
     import datetime as dt
-    from sluice.streaming import records
 
-    monkeypatch.setattr(records, "RANGE_FILTER_LIMIT", 0)
     out = tempfile.mkdtemp(prefix="archive-range-") + "/archive"
     ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    batch = spark.createDataFrame([("t", 0, 1, ts, "k", "v"), ("u", 2, 5, ts, "k", None)], TOPIC_RECORD_SCHEMA)
+    rows = [("t", p, p * 10, ts, "k", "v") for p in range(45)] + [("u", 2, 5, ts, "k", None)]
+    batch = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1)
     write = archive_batch(out)
     write(batch, 0)
     write(batch, 0)
     got = sorted((r.topic, r.partition, r.offset) for r in read_topic_archive(spark, out).collect())
-    assert got == [("t", 0, 1), ("u", 2, 5)]
+    assert got == [row[:3] for row in rows]
 
 
 def test_for_each_partition_hands_over_every_row(spark, tmp_path):
