@@ -1,11 +1,11 @@
 """A retrying custom streaming source of log lines, built on the Python Data Source API.
 
 Feeders drop JSON Lines files into a folder (local, or any URI pyarrow can
-open, such as ``hdfs://`` or ``s3://``), under any names.  The source's offset
-tells which files were consumed: the newest modification time, and the paths
-of all files modified within an hour before it.  A file is new unless its path
-is listed or it is older than that hour, so files may appear in any order as
-long as they do within an hour (option ``lateSeconds``) of being written.
+open, such as ``hdfs://`` or ``s3://``), under any names.  The paths taken by
+each batch are kept as a list in a shared folder (option ``consumed``, best
+inside the checkpoint folder), and the source's offset is the number of lists.
+A file is new unless a list has its path, so its age and the order in which
+files appear decide nothing.
 Each micro-batch turns the new files into partitions read on executors, so a
 stream restarted from its checkpoint resumes exactly where it stopped.  Files
 are read in blocks.  A read that fails (the file is briefly unavailable, a
@@ -15,12 +15,13 @@ the task gives up, so a retry can neither lose nor duplicate lines.  Consecutive
 become many tiny tasks.
 
 Register once per session with :func:`register`, then read with
-``spark.readStream.format("linefeed").option("path", folder).load()``.
+``spark.readStream.format("linefeed").option("path", folder).option("consumed", lists).load()``.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import os
 import time
 from collections.abc import Iterator
@@ -152,26 +153,54 @@ class LineFeedStreamReader(DataSourceStreamReader):
         self.attempts = int(options.get("retries", "5"))
         self.backoff_s = float(options.get("backoffSeconds", "0.2"))
         self.target_bytes = int(options.get("bytesPerPartition", str(128 * 1024 * 1024)))
-
-        self.late_ns = int(float(options.get("lateSeconds", "3600")) * 1e9)
+        self.consumed = options["consumed"].rstrip("/")
+        # Paths in the first ``lists`` lists.
+        self.known: set[str] = set()
+        self.lists = 0
+
+    def __getstate__(self) -> dict:
+        """Tasks that read files need no paths but their own."""
+        return self.__dict__ | {"known": set(), "lists": 0}
+
+    def _list(self, number: int) -> list[tuple[str, int]] | None:
+        """``(path, size)`` of the files in a list, None if it was not written."""
+        filesystem, folder = _filesystem(self.consumed)
+        try:
+            with filesystem.open_input_file(f"{folder}/{number}.json") as file:
+                return [(path, size) for path, size in json.loads(file.read())]
+        except FileNotFoundError:
+            return None
+
+    def _write_list(self, number: int, files: list[tuple[str, int]]) -> None:
+        """Written under another name first, so that a list is whole or missing."""
+        filesystem, folder = _filesystem(self.consumed)
+        filesystem.create_dir(folder, recursive=True)
+        with filesystem.open_output_stream(f"{folder}/{number}.part") as file:
+            file.write(json.dumps(files).encode())
+        filesystem.move(f"{folder}/{number}.part", f"{folder}/{number}.json")
 
     def initialOffset(self) -> dict:
-        return {"newest": 0, "recent": []}
+        return {"lists": 0}
 
     def latestOffset(self) -> dict:
-        files = list_feed_files(self.path)
-        newest = max((time for time, _, _ in files), default=0)
-        return {"newest": newest, "recent": sorted(path for time, path, _ in files if time > newest - self.late_ns)}
+        # After a restart, lists may be there that no batch has read yet; they stay as they are.
+        while (files := self._list(self.lists)) is not None:
+            self.known.update(path for path, _ in files)
+            self.lists += 1
+        new = [(path, size) for _, path, size in list_feed_files(self.path) if path not in self.known]
+        if new:
+            self._write_list(self.lists, new)
+            self.known.update(path for path, _ in new)
+            self.lists += 1
+        return {"lists": self.lists}
 
     def partitions(self, start: dict, end: dict):
-        before, until = set(start["recent"]), set(end["recent"])
-        new = [
-            (path, size)
-            for time, path, size in list_feed_files(self.path)
-            if (path in until or time <= end["newest"] - self.late_ns)
-            and path not in before
-            and time > start["newest"] - self.late_ns
-        ]
+        new = []
+        for number in range(start["lists"], end["lists"]):
+            files = self._list(number)
+            if files is None:
+                raise FileNotFoundError(f"list {number} of consumed files is missing in {self.consumed}")
+            new += files
         return [FilePartition(group) for group in pack_files(new, self.target_bytes)]
 
     def commit(self, end: dict) -> None:

@@ -21,9 +21,10 @@ from sluice.streaming import sinks
 from sluice.streaming.logs import TRIGGER, deduplicated
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """Lines of the feed files in ``folder``; the lists of files already read are kept in ``checkpoint``."""
     line_feed.register(spark)
-    return spark.readStream.format("linefeed").option("path", folder).load()
+    return spark.readStream.format("linefeed").option("path", folder).option("consumed", f"{checkpoint}/consumed").load()
 
 
 def count_records(log: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def count_records(log: DataFrame) -> DataFrame:
 
 def start_running_word_count(spark, feed_dir, out, checkpoint, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
     return (
-        count_records(read_feed(spark, feed_dir)).writeStream.queryName("receiver_word_count")
+        count_records(read_feed(spark, feed_dir, checkpoint)).writeStream.queryName("receiver_word_count")
         .outputMode("update")
         .foreachBatch(sinks.batch_writer(out, preview_rows, fmt="json"))
         .option("checkpointLocation", checkpoint)
@@ -77,7 +78,7 @@ def start_echo_count(spark, feed_dir, out, checkpoint, batch_ms=200, trigger=TRI
         per_batch(batch).write.mode("overwrite").parquet(path)
 
     return (
-        formatted_lines(read_feed(spark, feed_dir)).writeStream.queryName("receiver_echo_count")
+        formatted_lines(read_feed(spark, feed_dir, checkpoint)).writeStream.queryName("receiver_echo_count")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)

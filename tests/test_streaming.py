@@ -147,6 +147,19 @@ def test_custom_source_reads_every_file_once(spark, folders):
     assert got == {"a": 40, "b": 40}
 
 
+def test_custom_source_reads_files_with_old_times(spark):
+    """Files that arrive after newer ones with their times kept, here from a day before, are read."""
+    root = tempfile.mkdtemp(prefix="sluice-feed-")
+    for batch in range(2):
+        folder = f"{root}/feed/{batch}"
+        write_landing(_log_rows(spark, [(i, "a b") for i in range(20)], start_id=20 * batch), folder)
+        for name in os.listdir(folder):
+            os.utime(f"{folder}/{name}", (BASE_S - 86_400 * batch,) * 2)
+        run_to_end(receiver.start_running_word_count(spark, f"{root}/feed", f"{root}/out", f"{root}/ckpt", preview_rows=0))
+    got = {r.strContent: r.sumCnt for r in receiver.read_running_word_count(spark, f"{root}/out").collect()}
+    assert got == {"a": 40, "b": 40}
+
+
 # Feeds land their files independently: how two batches may share the lines.
 SPLITS = {
     "by arrival": "ingested_at < timestamp_seconds({middle})",
