@@ -22,10 +22,11 @@ from sluice.llm.common import add_columns
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Other names of credentials and what may stand between them and the value.
+#: Names of credentials, after a prefix such as "DB_" too, and what may stand between them and the value.
 CONTEXT = re.compile(
-    r"""\b(?:pass|pwd|passphrase|passcode|login|credentials?|auth|authorization|bearer|private_?key|access_?key|client_?key|signing_?key)\b"""
-    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?(?P<value>[^\s"'<>,;]{6,})""",
+    r"""(?:(?<![^\W_])(?:pass|pwd|passphrase|passcode|login|credentials?|auth|authorization|bearer|(?:private|access|client|signing)_?key)"""
+    r"""|password|passwd|secret|token|api_?key)\b"""
+    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?(?:(?:bearer|basic|token)\x20+)?+(?P<value>[^\s"'<>,;]{6,})""",
     re.I | re.A,
 )
 KINDS = ("assign", "access", "hex", "guess")
