@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sluice.llm.common import add_columns
+from sluice.llm.english import WORDS
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -36,8 +37,8 @@ COMMON_WORDS = """password 123456 qwerty admin welcome letmein monkey dragon mas
     football baseball superman iloveyou trustno hello freedom whatever charlie donald summer winter spring autumn love test
     user guest root default change access system server example sample demo temp pass word the and you are not with this that
     from have company office home work house dog cat blue green black white orange purple money happy lucky star""".split()
-WORD_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+WORD_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS + WORDS), 1)}
+LONGEST_WORD = max(map(len, WORD_RANKS))
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = frozenset(a + b for row in KEYBOARD for a, b in [*zip(row, row[1:]), *zip(row[1:], row)])
 DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d")
