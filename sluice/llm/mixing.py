@@ -100,13 +100,16 @@ def mixed(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, ma
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``docs`` as often as :func:`mixed` takes them, rounded to whole documents.
+    """The mix itself: the rows of ``docs`` as often as :func:`mixed` takes them, in whole documents.
 
-    Rows that repeat both id and source are counted together, each as often as
-    they are taken on average.
+    What is taken in part is rounded up or down by a seeded draw, up as often
+    as its share says, so that documents of any length get in and the words
+    meet the targets on average.  Rows that repeat both id and source share
+    what is taken of them.
     """
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    taken = mixed(docs, seed).withColumn("copies", copies).groupBy("doc_id", "source").agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
+    taken = mixed(docs, seed).where("size > 0").groupBy("doc_id", "source").agg((F.sum("taken") / F.sum("size")).alias("_share"))
     rows = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")))
-    rows = rows.where("_copies > 0").select("d.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return rows.drop("_copy")
+    draw = F.pmod(F.xxhash64("d.text", "d.doc_id", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+    copies = F.when(F.regexp_like("d.text", F.lit(WORD)), F.floor(F.col("_share") + draw)).otherwise(0).cast("int")
+    rows = rows.withColumn("_copies", copies).where("_copies > 0")
+    return rows.select("d.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
