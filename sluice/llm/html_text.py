@@ -5,7 +5,9 @@ element.  Content has much text per tag, menus and link lists have little:
 the ratio is smoothed along the page with a Gaussian and lines above a
 threshold form the content clusters.  The page element that holds most of the
 clusters' text sets the borders of the article, so its short lines and
-headings stay and text around it goes.
+headings stay and text around it goes.  Elements whose names mark what
+surrounds an article, and forms, are dropped only if the article is not in
+them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from sluice.llm.common import add_columns
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never content.
 SKIPPED = frozenset(
-    "title script style noscript template svg nav footer aside form button select textarea iframe object dialog menu".split()
+    "title script style noscript template svg nav footer aside button select textarea iframe object dialog menu".split()
 )
 #: Words in an element's class, id or role that mark what surrounds an article.
 SURROUNDINGS = frozenset(
@@ -32,21 +34,28 @@ SURROUNDINGS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div table tbody tr td blockquote header".split())
+#: Elements within a line: marked ones are dropped, whatever they hold.
+INLINE = frozenset("a abbr b bdi bdo cite code data em font i kbd label mark q s samp small span strong sub sup time u var".split())
+ARTICLES = ("article", "main")
 #: Elements that end a line of text, besides those above.
-LINES = CONTAINERS | SKIPPED | HEADINGS | frozenset("p br hr li ul ol dl dt dd pre figure figcaption th thead tfoot address details summary".split())
+LINES = CONTAINERS | SKIPPED | HEADINGS | frozenset("form p br hr li ul ol dl dt dd pre figure figcaption th thead tfoot address details summary".split())
 #: Standard deviation of the Gaussian, in lines.
 SMOOTHING = 1.5
 #: The container must hold this share of the clusters' text.
 HELD = 0.7
+#: Marked elements with this share of the clusters' text are kept.
+MAJOR = 0.5
+#: Article elements count if they hold this share of what the largest of them holds.
+NOTABLE = 0.25
 
 
 class _Page(HTMLParser):
-    """Collects ``lines`` of (text, tags, container); ``containers`` are (parent, name) by number."""
+    """Collects ``lines`` of (text, tags, container); ``containers`` are (parent, name, marked) by number."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.containers: list[tuple[int, str]] = [(-1, "")]
+        self.containers: list[tuple[int, str, bool]] = [(-1, "", False)]
         # Open elements: name, whether their text is skipped, whether only headings count, container.
         self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
         self.counts: dict[str, int] = {}
@@ -69,13 +78,19 @@ class _Page(HTMLParser):
         if tag == "p" and self.counts.get("p"):
             self.handle_endtag("p")
         _, skip, headings, container = self.open[-1]
+        marked = False
         if not skip:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            marked = bool(names) and tag not in ("html", "body", "main") and not SURROUNDINGS.isdisjoint(re.split("[^a-z]+", names))
-            skip = tag in SKIPPED or marked or any(k == "hidden" for k, _ in attrs)
+            marked = bool(names) and tag not in ("html", "body", *ARTICLES) and not SURROUNDINGS.isdisjoint(re.split("[^a-z]+", names))
+            skip = tag in SKIPPED or marked and tag in INLINE or any(k == "hidden" for k, _ in attrs)
             headings = headings and tag not in HEADINGS or tag == "header"
-        if tag in CONTAINERS:
-            self.containers.append((container, tag))
+            marked = not skip and (marked or tag == "form")
+        if marked and tag not in LINES:
+            self.tags -= 1
+            self.end_line()
+            self.tags += 1
+        if tag in CONTAINERS or marked:
+            self.containers.append((container, tag, marked))
             container = len(self.containers) - 1
         self.open.append((tag, skip, headings, container))
         self.counts[tag] = self.counts.get(tag, 0) + 1
@@ -89,11 +104,13 @@ class _Page(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name == tag:
+                if self.open[at][3] != self.open[at - 1][3]:
+                    self.end_line()
                 for closed, *_ in self.open[at:]:
                     self.counts[closed] -= 1
                 del self.open[at:]
                 return
-            if name in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
+            if name in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED and tag != "form":
                 return
 
     def handle_startendtag(self, tag, attrs):
@@ -120,32 +137,68 @@ def smoothed(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
     return np.convolve(np.pad(values, radius, "edge"), kernel / kernel.sum(), "valid")
 
 
+def _clusters(lines: list[tuple[str, int, int]], containers: list[tuple[int, str, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length of each line, whether it belongs to a content cluster, and the clusters' text in each container."""
+    lengths = np.array([len(text) for text, _, _ in lines], float)
+    ratios = smoothed(lengths / np.maximum([tags for _, tags, _ in lines], 1))
+    clusters = ratios >= min(ratios.std(), ratios.max())
+    held = np.zeros(len(containers))
+    np.add.at(held, [container for _, _, container in lines], lengths * clusters)
+    for number in range(len(held) - 1, 0, -1):
+        held[containers[number][0]] += held[number]
+    return lengths, clusters, held
+
+
+def _without_surroundings(lines: list[tuple[str, int, int]], containers: list[tuple[int, str, bool]]) -> list[tuple[str, int, int]]:
+    """The lines outside marked elements that hold neither an article element nor the major part of the clusters.
+
+    Small article elements, such as single comments, do not count, nor does the
+    major part if an article element stands elsewhere.
+    """
+    if not any(marked for _, _, marked in containers):
+        return lines
+    _, _, held = _clusters(lines, containers)
+    articles = [number for number, (_, name, _) in enumerate(containers) if name in ARTICLES and held[number]]
+    largest = max((held[number] for number in articles), default=0)
+    kept = held >= MAJOR * held[0] if largest < NOTABLE * held[0] else np.zeros(len(held), bool)
+    for number in articles:
+        kept[number] |= held[number] >= NOTABLE * largest
+    for number in range(len(held) - 1, 0, -1):
+        kept[containers[number][0]] |= kept[number]
+    dropped = np.zeros(len(held), bool)
+    for number, (parent, _, marked) in enumerate(containers):
+        dropped[number] = marked and not kept[number] or parent >= 0 and dropped[parent]
+    out, passed = [], 0
+    for text, tags, container in lines:
+        passed += tags
+        if not dropped[container]:
+            out.append((text, passed, container))
+            passed = 0
+    return out
+
+
 def main_text(html: str) -> str:
     """The article of a page: its lines joined by one space; empty if there is none."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines and _without_surroundings(page.lines, page.containers)
+    if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = smoothed(lengths / np.maximum([tags for _, tags, _ in page.lines], 1))
-    clusters = ratios >= min(ratios.std(), ratios.max())
-    held = np.zeros(len(page.containers))
-    np.add.at(held, [container for _, _, container in page.lines], lengths * clusters)
-    for number in range(len(held) - 1, 0, -1):
-        held[page.containers[number][0]] += held[number]
+    lengths, clusters, held = _clusters(lines, page.containers)
     # The innermost container that holds most of the clusters; an article around it or in it wins.
     region = max(np.flatnonzero(held >= HELD * held[0]))
     outer = region
     while outer > 0:
-        if page.containers[outer][1] in ("article", "main"):
+        if page.containers[outer][1] in ARTICLES:
             region = outer
         outer = page.containers[outer][0]
-    inside = np.zeros(len(held), bool)
-    for number, (parent, _) in enumerate(page.containers):
-        inside[number] = number == region or parent >= 0 and inside[parent]
-    return " ".join(text for text, _, container in page.lines if inside[container])
+    within = np.zeros(len(held), bool)
+    for number, (parent, _, _) in enumerate(page.containers):
+        within[number] = number == region or parent >= 0 and within[parent]
+    inside = np.array([within[container] for _, _, container in lines])
+    return " ".join(text for (text, _, _), kept in zip(lines, inside) if kept)
 
 
 def extracted(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
