@@ -177,6 +177,34 @@ def _without_surroundings(lines: list[tuple[str, int, int]], containers: list[tu
     return out
 
 
+def _with_neighbours(inside: np.ndarray, region: int, lines: list, containers: list, content: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``inside`` (lines of ``region``) and the blocks next to it, under the same parent, that are mostly content."""
+    n_lines = np.bincount([container for _, _, container in lines], minlength=len(containers))
+    for number in range(len(containers) - 1, 0, -1):
+        n_lines[containers[number][0]] += n_lines[number]
+    # Parents that hold nothing else are passed over.
+    parent = containers[region][0]
+    while parent > 0 and n_lines[parent] == n_lines[region]:
+        parent = containers[parent][0]
+    # The child of that parent around each container, then around each line; 0 outside, and lines of its own are blocks too.
+    child = [0] * len(containers)
+    for number, (above, _, _) in enumerate(containers):
+        child[number] = number if number and above == parent else child[max(above, 0)]
+    blocks = [-1 - number if container == parent else child[container] for number, (_, _, container) in enumerate(lines)]
+    inside, at = inside.copy(), np.flatnonzero(inside)
+    for step, number in ((-1, at[0] - 1), (1, at[-1] + 1)):
+        while 0 <= number < len(blocks) and blocks[number]:
+            end = number
+            while 0 <= end < len(blocks) and blocks[end] == blocks[number]:
+                end += step
+            block = np.arange(number, end, step)
+            if (lengths[block] * content[block]).sum() < 0.5 * lengths[block].sum():
+                break
+            inside[block] = True
+            number = end
+    return inside
+
+
 def main_text(html: str) -> str:
     """The article of a page: its lines joined by one space; empty if there is none."""
     page = _Page()
@@ -198,6 +226,8 @@ def main_text(html: str) -> str:
     for number, (parent, _, _) in enumerate(page.containers):
         within[number] = number == region or parent >= 0 and within[parent]
     inside = np.array([within[container] for _, _, container in lines])
+    if page.containers[region][1] not in ARTICLES:
+        inside = _with_neighbours(inside, region, lines, page.containers, clusters, lengths)
     return " ".join(text for (text, _, _), kept in zip(lines, inside) if kept)
 
 
