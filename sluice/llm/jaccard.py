@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.common import SPACED_WORDS, WordHasher, mix64, pieces, saved, text_buffer
@@ -90,7 +90,7 @@ def _counters(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, n_grams, set_key, prefix``: set size, digest of the set, and the first n-grams in the global order."""
+    """``doc_id, row_key, n_grams, set_key, prefix``: set size, digest of the set, and the first n-grams in the global order."""
     order = docs.sparkSession.sparkContext.broadcast(np.minimum(_counters(docs, n), 2**31 - 1).astype(np.int32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,25 +107,26 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     piece.column("doc_id"),
+                    piece.column("row_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
                 ],
-                ["doc_id", "n_grams", "set_key", "prefix"],
+                ["doc_id", "row_key", "n_grams", "set_key", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_grams bigint, set_key binary, prefix array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, row_key bigint, n_grams bigint, set_key binary, prefix array<bigint>")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``vertex, fragment, grams`` for the documents in ``wanted`` (``doc_id, vertex, set_key``)."""
+    """``vertex, fragment, grams`` for the documents in ``wanted`` (``row_key, vertex, set_key``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, sets in _gram_sets(batches, n):
             rows = {"vertex": [], "fragment": [], "grams": []}
             for vertex, key, grams in zip(piece.column("vertex").to_pylist(), piece.column("set_key").to_pylist(), map(np.unique, sets)):
                 if hashlib.blake2b(grams.tobytes(), digest_size=16).digest() != key:
-                    continue  # another text under a repeated id
+                    continue  # another text with the same key
                 borders = np.searchsorted(grams >> np.uint64(64 - FRAGMENT_BITS), np.arange(1, 1 << FRAGMENT_BITS))
                 for fragment, part in enumerate(np.split(grams.view(np.int64), borders)):
                     if len(part):
@@ -137,7 +138,7 @@ def _fragments(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 list(rows),
             )
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_IDS), "doc_id")
+    texts = docs.select("row_key", "text").join(broadcast_if_small(wanted, BROADCAST_IDS), "row_key")
     return texts.mapInArrow(cut, "vertex bigint, fragment int, grams array<bigint>").dropDuplicates(["vertex", "fragment"])
 
 
@@ -155,7 +156,7 @@ def _links(docs: DataFrame, pairs: DataFrame, vertices: DataFrame, n: int, perce
     pairs = saved(both.where(enough(F.size(F.array_intersect("prefix_a", "prefix_b")) + rest)).select(*pairs.columns), "ngram-close-pairs")
 
     ends = pairs.select(F.col("a").alias("vertex")).union(pairs.select("b")).distinct()
-    wanted = vertices.select("doc_id", "vertex", "set_key").join(ends, "vertex")
+    wanted = vertices.select("row_key", "vertex", "set_key").join(ends, "vertex")
     parts = saved(_fragments(docs, wanted, n), "ngram-fragments")
     partial = pairs.join(parts.toDF("a", "fragment", "grams_a"), "a").join(parts.toDF("b", "fragment", "grams_b"), ["b", "fragment"])
     overlaps = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common"))
@@ -187,12 +188,34 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     rows each return a row; rows that repeat an id with another text stand for
     their own texts.  Other columns of ``docs`` are ignored.
     """
+    return _grouped(docs, n, percent).select("doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of :func:`similar_documents`, that with the smallest id; null ids come last.
+
+    Of texts without n-grams, those with different ids stay.
+    """
+    rows = _grouped(docs, n, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"].alias("row_key")
+    keys = rows.where("component is not null").groupBy("component").agg(first).select("row_key")
+    keys = keys.union(rows.where("component is null").select("row_key")).distinct().withColumnRenamed("row_key", "_row_key")
+    return docs.join(keys, row_key() == F.col("_row_key"), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
+def row_key() -> Column:
+    """Finds a text again, under a null or repeated id too."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_grams, component, component_id`` for every row; without n-grams, the last two are null."""
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", row_key().alias("row_key"))
     signed = saved(_signatures(docs, n, percent), "ngram-signatures")
-    # One vertex per distinct set; its smallest id finds the text again.  The numbers are written, so they stay.
+    # One vertex per distinct set; a row's key finds the text again.  The numbers are written, so they stay.
     sets = signed.where("n_grams > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("size"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n_grams").alias("size"), F.first("prefix").alias("prefix")
     )
     vertices = saved(sets.withColumn("vertex", F.monotonically_increasing_id()), "ngram-vertices")
     # Size and place share a column, for smaller shuffles.
@@ -223,8 +246,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     named = vertices.select("set_key", "vertex", "doc_id").join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_key", "component_id")
-    return signed.drop("prefix").join(named, "set_key", "left").select("doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = named.join(smallest, "component").select("set_key", "component", "component_id")
+    return signed.drop("prefix").join(named, "set_key", "left").select("doc_id", "row_key", "n_grams", "component", "component_id")
 
 
 def _groups(links: DataFrame) -> DataFrame:
