@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, fingerprints, html_text, jaccard, language, mixing, secrets, sharding, token_blocks, toxicity
+from sluice.llm import decontamination, fingerprints, html_text, jaccard, language, mixing, secrets, sharding, token_blocks, token_counts, toxicity
 from sluice.llm.common import held_out, saved
 from sluice.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 1024
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +91,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     found = language.with_language(docs, language.trained(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one context."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    counts = token_counts.counted(read_table(spark, folder, "documents", ["doc_id", "text"]), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
