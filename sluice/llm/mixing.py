@@ -54,15 +54,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     in the same way.  Weights go to sources in order of code points, null last.
     """
     by_name, everything = Window.orderBy(F.asc_nulls_last("source")), Window.partitionBy(F.lit(0))
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights))) + 1).cast("int"))
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1).cast("int"))
     most = max_repeats * F.col("source_size")
-    rows = sizes.withColumn("weight", weight).withColumn("fill", most / F.col("weight"))
+    rows = sizes.withColumn("place", F.row_number().over(by_name)).withColumn("weight", weight).withColumn("fill", most / F.col("weight"))
     # Sources reach their limit in order of "fill"; "level" is the words per weight if exactly those before have.
-    order = everything.orderBy("fill", F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = everything.orderBy("fill", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     capped = F.sum(most).over(order) - most
     open_weight = F.sum("weight").over(everything) - F.sum("weight").over(order) + F.col("weight")
     rows = rows.withColumn("level", (F.sum("source_size").over(everything) - capped) / open_weight)
-    rows = rows.withColumn("level", F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "level"))).over(everything)["level"])
+    # The first source that the level doesn't fill sets it; of those that tie, only the first has all before it counted.
+    rows = rows.withColumn("level", F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "place", "level"))).over(everything)["level"])
     return rows.select("source", "source_size", F.least(most.cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
