@@ -40,15 +40,48 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, on a local path or any URI pyarrow can open (hdfs://, s3://, ...)."""
+def filesystem(path: str) -> tuple:
+    """``(pyarrow file system, path in it)`` for a local path or a URI such as ``hdfs://`` or ``s3://``."""
     from pyarrow import fs as pafs
 
     if "://" in path and not path.startswith("file:"):
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = pafs.LocalFileSystem(), os.path.abspath(path.replace("file://", "", 1).replace("file:", "", 1))
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), os.path.abspath(path.replace("file://", "", 1).replace("file:", "", 1))
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists."""
+    from pyarrow import fs as pafs
+
+    files, inner = filesystem(path)
+    return files.get_file_info(inner).type != pafs.FileType.NotFound
+
+
+def child_names(path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    from pyarrow import fs as pafs
+
+    files, inner = filesystem(path)
+    return [info.base_name for info in files.get_file_info(pafs.FileSelector(inner, allow_not_found=True))]
+
+
+def write_whole(path: str, text: str) -> None:
+    """Write a small file under another name first, so that readers find it whole or not at all."""
+    files, inner = filesystem(path)
+    files.create_dir(os.path.dirname(inner), recursive=True)
+    with files.open_output_stream(f"{inner}.part") as file:
+        file.write(text.encode())
+    files.move(f"{inner}.part", inner)
+
+
+def read_whole(path: str) -> str | None:
+    """Text of a small file, None if it does not exist."""
+    files, inner = filesystem(path)
+    try:
+        with files.open_input_file(inner) as file:
+            return file.read().decode()
+    except FileNotFoundError:
+        return None
 
 
 _SHIPPED: set = set()

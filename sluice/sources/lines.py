@@ -2,8 +2,8 @@
 
 Lines carry no time of their own, so ``ingested_at`` is the processing time
 at which the micro-batch read them (``current_timestamp()``); windows over
-it behave like arrival-time batches.  ``line_id`` is not available for raw
-lines, so these streams suit the count jobs that key on the line itself.
+it behave like arrival-time batches.  Lines have no ``line_id`` either, so the
+count jobs take equal lines for different ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every line of every text file landing under ``path``: ``ingested_at, line``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.current_timestamp().alias("ingested_at"), F.col("value").alias("line"))

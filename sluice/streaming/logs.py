@@ -5,45 +5,59 @@ the ``start_*`` functions wire a transform to a landing-folder stream, a
 checkpoint folder and an idempotent sink, and return the running query.
 
 Feeds land their files independently, so a batch can hold lines that arrived
-hours before those of an earlier batch.  Copies are therefore recognised by
-``line_id`` for as long as the job runs, without a watermark that would drop
-late originals; the ids are kept in the state store (RocksDB on a cluster).
-Only jobs that close windows use a watermark.
+hours before those of an earlier batch.  Copies are therefore recognised
+without a watermark, which would drop late originals: a batch looks up the ids
+of the hours in which its own lines arrived (:mod:`sluice.streaming.memory`).
+The counts of a batch are written once and added up by readers, so no state
+grows with the stream.  Only jobs that close windows use a watermark.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sluice.functions import text as tx
 from sluice.functions.json import encode_record
 from sluice.functions.hashing import route_partition
-from sluice.session import ship_package
+from sluice.functions.time import micros
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import LOG_FEED_SCHEMA
 from sluice.streaming import sinks
-from sluice.streaming.state import host_error_fold, FOLD_OUTPUT_SCHEMA, FOLD_STATE_SCHEMA
+from sluice.streaming.memory import KeyedTable, KnownLines, summed
+from sluice.streaming.state import HOST_ERRORS, merged, partly_folded
 
 TRIGGER = "1 second"
 
 
 def deduplicated(log: DataFrame) -> DataFrame:
-    """One row per line id, in whatever order and batches the lines come."""
-    return log.dropDuplicates(["line_id"])
+    """One row per line id; lines without ids can't be told from copies and all stay."""
+    return log.dropDuplicates(["line_id"]) if "line_id" in log.columns else log
+
+
+def of_distinct_lines(count: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``count`` over a log with copies; the result's ``distinct`` is for lines without copies."""
+
+    @wraps(count)
+    def counted(log: DataFrame, *args, **params) -> DataFrame:
+        return count(deduplicated(log), *args, **params)
+
+    counted.distinct = count
+    return counted
 
 
 def _seconds(s: float) -> str:
     return f"{int(round(s * 1000))} milliseconds"
 
 
+@of_distinct_lines
 def word_count_per_batch(log: DataFrame, seconds: float = 5) -> DataFrame:
     """Per epoch-aligned arrival batch of ``seconds``: occurrences of every Java-split token."""
-    rows = deduplicated(log)
-    toks = rows.select(
+    toks = log.select(
         F.window("ingested_at", _seconds(seconds)).alias("b"),
         F.explode(tx.java_space_split("line")).alias("word"),
     )
@@ -52,65 +66,61 @@ def word_count_per_batch(log: DataFrame, seconds: float = 5) -> DataFrame:
     )
 
 
+@of_distinct_lines
 def error_line_count_per_batch(log: DataFrame, seconds: float = 10) -> DataFrame:
     """Per epoch-aligned arrival batch of ``seconds``: count of each distinct error line."""
-    rows = deduplicated(log).where(tx.is_error_line("line"))
+    rows = log.where(tx.is_error_line("line"))
     return rows.groupBy(F.window("ingested_at", _seconds(seconds)).alias("b"), "line").agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("b.start").alias("batch_start"), F.col("b.end").alias("batch_end"), "line", "n")
 
 
-def _slide_windows(rows: DataFrame, length: float, slide: float):
-    """Window struct per row and the row filter for (possibly gapped) sliding windows.
+def _windows(rows: DataFrame, keys: list[str], length: float, slide: float) -> DataFrame:
+    """``window_start, window_end, *keys, n``: rows of the last ``length`` of every ``slide``.
 
-    With ``length <= slide`` every row falls in at most one window: the
-    tumbling ``slide`` window holding it, when the row lies in its last
-    ``length``.  Grouping on the unchanged window struct keeps the watermark
-    usable for state eviction.  Longer windows overlap and use ``window``.
+    Rows are counted once, by panes: the longest intervals that no window cuts
+    in two.  Then the counts of its panes are added up for each window, so
+    windows that overlap multiply counts and not rows.
     """
-    if length <= slide:
-        w = F.window("ingested_at", _seconds(slide))
-        rows = rows.withColumn("w", w)
-        keep = F.col("ingested_at") >= F.col("w.end") - F.expr(f"INTERVAL {int(round(length * 1000))} MILLISECONDS")
-        return rows.where(keep)
-    return rows.withColumn("w", F.window("ingested_at", _seconds(length), _seconds(slide)))
-
-
-def _window_bounds(length: float) -> list:
-    ms = int(round(length * 1000))
-    return [
-        (F.col("w.end") - F.expr(f"INTERVAL {ms} MILLISECONDS")).alias("window_start"),
-        F.col("w.end").alias("window_end"),
-    ]
-
-
+    length_us, slide_us = micros(length), micros(slide)
+    pane = math.gcd(length_us, slide_us)
+    at = F.unix_micros("ingested_at")
+    # A pane in a gap between windows belongs to none.
+    within = F.pmod(at, F.lit(slide_us)) >= slide_us - length_us
+    panes = rows.where(within).groupBy((at - F.pmod(at, F.lit(pane))).alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    # Windows end at multiples of the slide: the first one after the pane, and those that begin before its end.
+    first = F.col("pane") - F.pmod("pane", F.lit(slide_us)) + slide_us
+    ends = F.sequence(first, F.col("pane") + length_us, F.lit(slide_us))
+    windows = panes.withColumn("end", F.explode(ends)).groupBy("end", *keys).agg(F.sum("n").alias("n"))
+    return windows.select(F.timestamp_micros(F.col("end") - length_us).alias("window_start"), F.timestamp_micros("end").alias("window_end"), *keys, "n")
+
+
+@of_distinct_lines
 def window_error_total(log: DataFrame, length: float = 5, slide: float = 10) -> DataFrame:
     """Every ``slide``: the number of error lines that arrived in the last ``length`` of it."""
-    rows = _slide_windows(deduplicated(log).where(tx.is_error_line("line")), length, slide)
-    return rows.groupBy("w").agg(F.count(F.lit(1)).alias("n")).select(*_window_bounds(length), "n")
+    return _windows(log.where(tx.is_error_line("line")), [], length, slide)
 
 
+@of_distinct_lines
 def window_error_count_by_line(log: DataFrame, length: float = 5, slide: float = 10) -> DataFrame:
     """Every ``slide``: the count of each distinct error line that arrived in the last ``length``."""
-    rows = _slide_windows(deduplicated(log).where(tx.is_error_line("line")), length, slide)
-    return rows.groupBy("w", "line").agg(F.count(F.lit(1)).alias("n")).select(
-        *_window_bounds(length), "line", "n"
-    )
+    return _windows(log.where(tx.is_error_line("line")), ["line"], length, slide)
 
 
+@of_distinct_lines
 def running_error_line_count(log: DataFrame) -> DataFrame:
     """Count of each distinct error line since the stream began (state never expires)."""
-    rows = deduplicated(log).where(tx.is_error_line("line"))
+    rows = log.where(tx.is_error_line("line"))
     return rows.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fold_host_errors(log: DataFrame) -> DataFrame:
-    """Per host: error count and latest error line, folded into state by a user function."""
-    ship_package(log.sparkSession)
-    rows = deduplicated(log).where(tx.is_error_line("line") & F.col("host").isNotNull())
-    return rows.select("host", "line_id", "ingested_at", "line").groupBy("host").applyInPandasWithState(
-        host_error_fold, FOLD_OUTPUT_SCHEMA, FOLD_STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-    )
+@of_distinct_lines
+def running_text_count(log: DataFrame) -> DataFrame:
+    """``kind, text, n``: each word and each error line, counted since the stream began."""
+    word = lambda text: F.struct(F.lit("word").alias("kind"), text.alias("text"))
+    whole = F.when(tx.is_error_line("line"), F.array(F.struct(F.lit("error_line").alias("kind"), F.col("line").alias("text")))).otherwise(F.array())
+    texts = F.concat(F.transform(tx.java_space_split("line"), word), whole)
+    return log.where("line is not null").select(F.inline(texts)).groupBy("kind", "text").agg(F.count(F.lit(1)).alias("n"))
 
 
 def error_minutes(log: DataFrame) -> DataFrame:
@@ -159,9 +169,10 @@ def event_time_error_windows(log: DataFrame, minutes: int = 1, watermark: str =
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "error_lines", "lines")
 
 
+@of_distinct_lines
 def error_line_records(log: DataFrame, partitions, topic: str = "audit.trail") -> DataFrame:
     """Every error line as a topic record keyed by host, with a JSON value of id, host, stamp and line."""
-    rows = deduplicated(log).where(tx.is_error_line("line"))
+    rows = log.where(tx.is_error_line("line"))
     value = encode_record(F.struct("line_id", "host", "ts", "line"))
     return rows.select(
         "line_id",
@@ -191,86 +202,115 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, trigger: str, pr
     )
 
 
+def start_writer(lines: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: str, name: str):
+    """Hand ``write`` the lines of each batch that no batch before it had."""
+    known = KnownLines(f"{checkpoint}/known-lines")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with known.new_lines(batch, batch_id) as new:
+            write(new, batch_id)
+
+    return lines.writeStream.queryName(name).foreachBatch(run).option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+COUNTS = {
+    "word_count_per_batch": word_count_per_batch,
+    "error_line_count_per_batch": error_line_count_per_batch,
+    "window_error_total": window_error_total,
+    "window_error_count_by_line": window_error_count_by_line,
+    "running_error_line_count": running_error_line_count,
+    "running_text_count": running_text_count,
+}
+
+COUNT_KEYS = {
+    "word_count_per_batch": ["batch_start", "batch_end", "word"],
+    "error_line_count_per_batch": ["batch_start", "batch_end", "line"],
+    "window_error_total": ["window_start", "window_end"],
+    "window_error_count_by_line": ["window_start", "window_end", "line"],
+    "running_error_line_count": ["line"],
+    "running_text_count": ["kind", "text"],
+}
+
+COUNT_COLUMNS = {kind: [*keys, "n"] for kind, keys in COUNT_KEYS.items()}
+
+#: Counts since the stream began, whose output is complete after every batch.
+RUNNING = ("running_error_line_count", "running_text_count")
+
+
+def _running_table(kind: str, out: str, checkpoint: str = "") -> KeyedTable:
+    return KeyedTable(f"{checkpoint}/counts", out, COUNT_KEYS[kind])
+
+
 def start_counts(
-    spark: SparkSession, kind: str, landing: str, out: str, checkpoint: str,
+    spark: SparkSession, kind: str, landing: str | DataFrame, out: str, checkpoint: str,
     trigger: str = TRIGGER, preview_rows: int = sinks.PREVIEW_ROWS, mode: str | None = None, **params,
 ):
-    """Start one of the log count jobs over a landing folder.
-
-    ``kind`` names the transform: ``word_count_per_batch``,
-    ``error_line_count_per_batch``, ``window_error_total``,
-    ``window_error_count_by_line`` (update mode, window state in the
-    checkpoint) or ``running_error_line_count`` (complete mode: all counts
-    after every batch).  ``mode="update"`` makes the running count write
-    only the lines that changed, which is the form that scales; read either
-    with :func:`read_counts`.
+    """Start one of the log count jobs, a key of :data:`COUNTS`.
+
+    ``landing`` is a folder of JSON Lines or any stream with ``ingested_at``
+    and ``line``, such as :func:`sluice.sources.lines.text_line_stream`.  Each
+    batch writes the counts of its own lines to ``out``, and readers add them
+    up.  The running counts are complete after every batch instead: they are
+    kept in buckets in the checkpoint folder, and each batch writes those that
+    it changes and, to ``out``, a list of all.  ``mode="update"`` makes them
+    write only the batch's own counts too.  Read any of them with
+    :func:`read_counts`.
     """
-    transform = {
-        "word_count_per_batch": word_count_per_batch,
-        "error_line_count_per_batch": error_line_count_per_batch,
-        "window_error_total": window_error_total,
-        "window_error_count_by_line": window_error_count_by_line,
-        "running_error_line_count": running_error_line_count,
-    }[kind]
-    mode = mode or ("complete" if kind == "running_error_line_count" else "update")
-    return _start(transform(_stream(spark, landing), **params), out, checkpoint, mode, trigger, preview_rows, kind)
+    lines = _stream(spark, landing) if isinstance(landing, str) else landing
+    count = lambda rows: COUNTS[kind].distinct(rows, **params)
+    if kind not in RUNNING or mode == "update":
+        return start_writer(lines, sinks.batch_writer(out, preview_rows, transform=count), checkpoint, trigger, kind)
+    table = _running_table(kind, out, checkpoint)
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        table.update(count(rows), batch_id, summed(COUNT_KEYS[kind]))
+        if preview_rows:
+            print(f"-- batch {batch_id}")
+            table.read(rows.sparkSession, _schema(kind), batch_id).show(preview_rows, truncate=False)
 
-COUNT_KEYS = {
-    "word_count_per_batch": ["batch_start", "word"],
-    "error_line_count_per_batch": ["batch_start", "line"],
-    "window_error_total": ["window_end"],
-    "window_error_count_by_line": ["window_end", "line"],
-    "running_error_line_count": ["line"],
-}
+    return start_writer(lines, write, checkpoint, trigger, kind)
 
-COUNT_COLUMNS = {
-    "word_count_per_batch": ["batch_start", "batch_end", "word", "n"],
-    "error_line_count_per_batch": ["batch_start", "batch_end", "line", "n"],
-    "window_error_total": ["window_start", "window_end", "n"],
-    "window_error_count_by_line": ["window_start", "window_end", "line", "n"],
-    "running_error_line_count": ["line", "n"],
-}
+
+def _schema(kind: str) -> str:
+    return ", ".join([*(f"{key} string" for key in COUNT_KEYS[kind]), "n bigint"])
 
 
 def read_counts(spark: SparkSession, kind: str, out: str, complete: bool = True) -> DataFrame:
     """Final counts of a job started by :func:`start_counts` (``complete=False`` for an update-mode running count)."""
-    batches = sinks.read_batches(spark, out)
-    # Complete-mode output is resolved by taking the last batch; update-mode
-    # output (every other job, or a running count started in update mode) by
-    # the latest row per key.  Both give the same counts.
-    if kind == "running_error_line_count" and complete:
-        final = sinks.resolve_last_batch(batches)
-    else:
-        final = sinks.resolve_latest(batches, COUNT_KEYS[kind])
-    return final.select(*COUNT_COLUMNS[kind])
+    if kind in RUNNING and complete:
+        return _running_table(kind, out).read(spark, _schema(kind))
+    return sinks.resolve_sums(sinks.read_batches(spark, out), COUNT_KEYS[kind], ["n"]).select(*COUNT_COLUMNS[kind])
 
 
 def compact_counts(spark: SparkSession, kind: str, out: str) -> int:
-    """Fold the batch folders of an update-mode count job into a snapshot (see :func:`sluice.streaming.sinks.compact`)."""
-    return sinks.compact(spark, out, lambda b: sinks.resolve_latest(b, COUNT_KEYS[kind]))
+    """Fold the batch folders of a count job into a snapshot (see :func:`sluice.streaming.sinks.compact`)."""
+    return sinks.compact(spark, out, lambda b: sinks.resolve_sums(b, COUNT_KEYS[kind], ["n"]))
 
 
 def start_host_error_fold(spark, landing, out, checkpoint, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
     """Per-host error fold with state in ``checkpoint``; resumes where it stopped."""
-    return _start(fold_host_errors(_stream(spark, landing)), out, checkpoint, "update", trigger, preview_rows, "host_error_fold")
+    table = KeyedTable(f"{checkpoint}/hosts", out, ["host"])
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        errors = rows.where(tx.is_error_line("line") & F.col("host").isNotNull()).select("host", "line_id", "ingested_at", "line")
+        table.update(partly_folded(errors, HOST_ERRORS), batch_id, merged(HOST_ERRORS))
+        if preview_rows:
+            print(f"-- batch {batch_id}")
+            table.read(rows.sparkSession, HOST_COLUMNS, batch_id).show(preview_rows, truncate=False)
+
+    return start_writer(_stream(spark, landing), write, checkpoint, trigger, "host_error_fold")
+
+
+HOST_COLUMNS = "host string, n_errors bigint, last_error_line string, last_error_at timestamp"
 
 
 def read_host_error_fold(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.resolve_latest(sinks.read_batches(spark, out), ["host"]).select(
-        "host", "n_errors", "last_error_line", "last_error_at"
-    )
+    return KeyedTable("", out, ["host"]).read(spark, HOST_COLUMNS)
 
 
 def start_dedup_to_table(spark, landing, table, checkpoint, trigger=TRIGGER):
-    """Append each new distinct line to a parquet table (file sink: exactly once via its log)."""
-    return (
-        deduplicated(_stream(spark, landing)).writeStream.queryName("dedup_log_feed")
-        .format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start(table)
-    )
+    """Append each new distinct line to a parquet table, in a folder for each batch."""
+    return start_writer(_stream(spark, landing), sinks.batch_writer(table, 0), checkpoint, trigger, "dedup_log_feed")
 
 
 def start_error_alerts(spark, landing, out, checkpoint, threshold=50, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
@@ -301,15 +341,10 @@ def start_event_time_windows(spark, landing, out, checkpoint, minutes=1, waterma
 
 
 def start_error_lines_to_topic(spark, landing, archive, checkpoint, partitions, topic="audit.trail", trigger=TRIGGER):
-    """Publish error lines as keyed JSON records into a topic archive (exactly once via the file sink log)."""
-    recs = error_line_records(_stream(spark, landing), partitions, topic)
-    return (
-        recs.writeStream.queryName("error_lines_to_topic")
-        .format("parquet").outputMode("append").partitionBy("topic", "partition")
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start(archive)
-    )
+    """Publish error lines as keyed JSON records into a topic archive (a folder for each batch, written once)."""
+    records = lambda rows: error_line_records.distinct(rows, partitions, topic)
+    write = sinks.batch_writer(archive, 0, transform=records, partition_by=("topic", "partition"))
+    return start_writer(_stream(spark, landing), write, checkpoint, trigger, "error_lines_to_topic")
 
 
 # The same results stated in DuckDB SQL over a view named log_feed (final content of each job).

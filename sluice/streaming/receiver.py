@@ -18,7 +18,8 @@ from sluice.operators.running import running_sum
 from sluice.session import path_exists
 from sluice.sources import line_feed
 from sluice.streaming import sinks
-from sluice.streaming.logs import TRIGGER, deduplicated
+from sluice.streaming.logs import TRIGGER, start_writer, of_distinct_lines
+from sluice.streaming.memory import KeyedTable, summed
 
 
 def read_feed(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
@@ -27,9 +28,10 @@ def read_feed(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     return spark.readStream.format("linefeed").option("path", folder).option("consumed", f"{checkpoint}/consumed").load()
 
 
+@of_distinct_lines
 def count_records(log: DataFrame) -> DataFrame:
     """``sumCnt, strContent`` for every token of every non-null, non-empty line."""
-    kept = deduplicated(log).where(F.col("line").isNotNull() & (F.length("line") > 0))
+    kept = log.where(F.col("line").isNotNull() & (F.length("line") > 0))
     words = kept.select(F.explode(tx.java_space_split("line")).alias("strContent"))
     return words.groupBy("strContent").agg(F.count(F.lit(1)).alias("sumCnt")).where(F.col("sumCnt") > 0).select(
         "sumCnt", "strContent"
@@ -37,14 +39,18 @@ def count_records(log: DataFrame) -> DataFrame:
 
 
 def start_running_word_count(spark, feed_dir, out, checkpoint, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
-    return (
-        count_records(read_feed(spark, feed_dir, checkpoint)).writeStream.queryName("receiver_word_count")
-        .outputMode("update")
-        .foreachBatch(sinks.batch_writer(out, preview_rows, fmt="json"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
+    """Count every word since the start; each batch writes the records of the words that it has, as JSON Lines.
+
+    The counts of all words are kept in buckets in ``checkpoint``.
+    """
+    table = KeyedTable(f"{checkpoint}/words", f"{checkpoint}/words/lists", ["strContent"])
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        table.update(count_records.distinct(rows), batch_id, summed(["strContent"], "sumCnt"))
+        counts = table.read(rows.sparkSession, "sumCnt bigint, strContent string, batch bigint", batch_id)
+        sinks.batch_writer(out, preview_rows, fmt="json")(counts.where(F.col("batch") == batch_id).drop("batch"), batch_id)
+
+    return start_writer(read_feed(spark, feed_dir, checkpoint), write, checkpoint, trigger, "receiver_word_count")
 
 
 def read_running_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -52,9 +58,10 @@ def read_running_word_count(spark: SparkSession, out: str) -> DataFrame:
     return sinks.resolve_latest(batches, ["strContent"]).select("sumCnt", "strContent")
 
 
+@of_distinct_lines
 def formatted_lines(log: DataFrame) -> DataFrame:
     """Every non-null line followed by a period, with its arrival time."""
-    kept = deduplicated(log).where(F.col("line").isNotNull())
+    kept = log.where(F.col("line").isNotNull())
     return kept.select(F.format_string("%s.", "line").alias("formatted"), "ingested_at")
 
 
@@ -69,21 +76,16 @@ def _batch_counts(batch_ms: int):
 def start_echo_count(spark, feed_dir, out, checkpoint, batch_ms=200, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
     per_batch = _batch_counts(batch_ms)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(rows: DataFrame, batch_id: int) -> None:
         path = sinks.batch_path(out, batch_id)
         if path_exists(f"{path}/_SUCCESS"):
             return
+        lines = formatted_lines.distinct(rows)
         if preview_rows:
-            batch.select("formatted").show(preview_rows, truncate=False)
-        per_batch(batch).write.mode("overwrite").parquet(path)
-
-    return (
-        formatted_lines(read_feed(spark, feed_dir, checkpoint)).writeStream.queryName("receiver_echo_count")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
+            lines.select("formatted").show(preview_rows, truncate=False)
+        per_batch(lines).write.mode("overwrite").parquet(path)
+
+    return start_writer(read_feed(spark, feed_dir, checkpoint), write, checkpoint, trigger, "receiver_echo_count")
 
 
 def read_echo_count(spark: SparkSession, out: str) -> DataFrame:

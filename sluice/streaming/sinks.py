@@ -33,6 +33,7 @@ def batch_writer(
     preview_rows: int = PREVIEW_ROWS,
     fmt: str = "parquet",
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    partition_by: tuple[str, ...] = (),
 ):
     """A ``foreachBatch`` function writing each batch to its own folder and printing a preview."""
 
@@ -41,7 +42,7 @@ def batch_writer(
         if path_exists(f"{path}/_SUCCESS"):
             return
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").format(fmt).save(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
         if preview_rows:
             print(f"-- batch {batch_id}")
             batch.sparkSession.read.format(fmt).load(path).show(preview_rows, truncate=False)
