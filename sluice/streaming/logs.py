@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce, wraps
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,30 +123,15 @@ def running_text_count(log: DataFrame) -> DataFrame:
     return log.where("line is not null").select(F.inline(texts)).groupBy("kind", "text").agg(F.count(F.lit(1)).alias("n"))
 
 
-def error_minutes(log: DataFrame) -> DataFrame:
-    """Per feed, arrival minute and error line: its count, finalised when the minute closes.
-
-    ``log`` has a watermark on ``ingested_at``, or is a union of streams that
-    have their own; the slowest of them closes the minutes then.
+def alerts_from_minutes(minutes: DataFrame, threshold: int = 50) -> DataFrame:
+    """Feed minutes whose error lines reach ``threshold``, with the most frequent error line.
 
-    Grouping on ``when(is_error, line)`` (with non-error lines under a null
-    key) rather than filtering first lets every line advance the watermark,
-    so a quiet minute does not hold back the previous one.
+    ``minutes`` has ``feed, minute_start, line`` and the line's count ``n``.
     """
-    rows = log.dropDuplicates(["line_id", "ingested_at"])
-    err = tx.is_error_line("line")
-    return rows.groupBy(
-        "feed", F.window("ingested_at", "1 minute").alias("m"), F.when(err, F.col("line")).alias("eline")
-    ).agg(F.count_if(err).alias("c"))
-
-
-def alerts_from_minutes(minutes: DataFrame, threshold: int = 50) -> DataFrame:
-    """Feed minutes whose error lines reach ``threshold``, with the most frequent error line."""
-    errs = minutes.where(F.col("c") > 0)
-    top = F.min(F.struct((-F.col("c")).alias("neg"), F.col("eline").alias("line")))
+    top = F.min(F.struct((-F.col("n")).alias("neg"), "line"))
     return (
-        errs.groupBy("feed", F.col("m.start").alias("minute_start"))
-        .agg(F.sum("c").alias("error_lines"), top.alias("top"))
+        minutes.groupBy("feed", "minute_start")
+        .agg(F.sum("n").alias("error_lines"), top.alias("top"))
         .where(F.col("error_lines") >= threshold)
         .select("feed", "minute_start", "error_lines", F.col("top.line").alias("top_line"))
     )
@@ -313,24 +298,60 @@ def start_dedup_to_table(spark, landing, table, checkpoint, trigger=TRIGGER):
     return start_writer(_stream(spark, landing), sinks.batch_writer(table, 0), checkpoint, trigger, "dedup_log_feed")
 
 
-def start_error_alerts(spark, landing, out, checkpoint, threshold=50, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS):
-    """Alerts per feed and arrival minute, each written once when its minute closes (append mode).
+class FeedMinutes:
+    """Counts of each feed's error lines by arrival minute, held until the minute is over for that feed.
 
-    ``landing`` is a folder, or a list of folders whose feeds arrive
-    independently.  Each folder has its own watermark and a minute closes when
-    all have passed it, so no folder's lines are late because another is
-    ahead; a folder that goes silent holds back all alerts.
+    Every feed has a clock: the latest arrival among its lines so far.  A
+    minute closes once the clock is ``delay_s`` past its end, so feeds can
+    join at any time and a silent one holds back only itself.  A batch reads
+    the clocks and open minutes that the one before it wrote to ``folder``.
     """
-    folders = [landing] if isinstance(landing, str) else landing
-    minutes = error_minutes(reduce(DataFrame.unionByName, [_stream(spark, f).withWatermark("ingested_at", "1 minute") for f in folders]))
-    return (
-        minutes.writeStream.queryName("error_alerts")
-        .outputMode("append")
-        .foreachBatch(sinks.batch_writer(out, preview_rows, transform=lambda b: alerts_from_minutes(b, threshold)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger)
-        .start()
-    )
+
+    CLOCKS = "feed string, clock timestamp"
+    MINUTES = "feed string, minute_start timestamp, line string, n bigint"
+
+    def __init__(self, folder: str, delay_s: float = 60):
+        self.folder, self.delay_s = folder.rstrip("/"), delay_s
+
+    def _read(self, spark: SparkSession, part: str, batch_id: int, schema: str) -> DataFrame:
+        if batch_id < 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.folder}/batch_id={batch_id}/{part}")
+
+    def _over(self, minutes: DataFrame, clocks: DataFrame) -> DataFrame:
+        """``minutes`` with ``over``, by the clocks of their feeds."""
+        end = F.timestamp_micros(F.unix_micros("minute_start") + micros(60 + self.delay_s))
+        rows = minutes.alias("m").join(clocks.alias("c"), F.col("m.feed").eqNullSafe(F.col("c.feed")), "left")
+        return rows.select("m.*", F.coalesce(end <= F.col("clock"), F.lit(False)).alias("over"))
+
+    def closed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take the new lines ``rows``; returns the counts of all minutes that they close, each minute once."""
+        spark, here = rows.sparkSession, f"{self.folder}/batch_id={batch_id}"
+        before = self._read(spark, "clocks", batch_id - 1, self.CLOCKS)
+        clocks = before.unionByName(rows.groupBy("feed").agg(F.max("ingested_at").alias("clock"))).groupBy("feed").agg(F.max("clock").alias("clock"))
+        clocks.write.mode("overwrite").parquet(f"{here}/clocks")
+        minute = F.timestamp_micros(F.unix_micros("ingested_at") - F.pmod(F.unix_micros("ingested_at"), F.lit(micros(60))))
+        new = rows.where(tx.is_error_line("line")).groupBy("feed", minute.alias("minute_start"), "line").agg(F.count(F.lit(1)).alias("n"))
+        # A line whose minute has been closed already comes too late.
+        new = self._over(new, before).where(~F.col("over")).drop("over")
+        minutes = self._read(spark, "minutes/over=false", batch_id - 1, self.MINUTES).unionByName(new)
+        minutes = minutes.groupBy("feed", "minute_start", "line").agg(F.sum("n").alias("n"))
+        minutes = self._over(minutes, self._read(spark, "clocks", batch_id, self.CLOCKS))
+        # Both folders are always there, so that the next batch can read them.
+        for over in (False, True):
+            minutes.where(F.col("over") == over).drop("over").write.mode("overwrite").parquet(f"{here}/minutes/over={str(over).lower()}")
+        return self._read(spark, "minutes/over=true", batch_id, self.MINUTES)
+
+
+def start_error_alerts(spark, landing, out, checkpoint, threshold=50, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS, delay_s=60):
+    """Alerts per feed and arrival minute, each written once when its minute closes (see :class:`FeedMinutes`)."""
+    minutes = FeedMinutes(f"{checkpoint}/minutes", delay_s)
+    write_alerts = sinks.batch_writer(out, preview_rows)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_alerts(alerts_from_minutes(minutes.closed(rows, batch_id), threshold), batch_id)
+
+    return start_writer(_stream(spark, landing), write, checkpoint, trigger, "error_alerts")
 
 
 def start_event_time_windows(spark, landing, out, checkpoint, minutes=1, watermark="10 minutes", trigger=TRIGGER,

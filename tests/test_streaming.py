@@ -185,17 +185,26 @@ def test_no_line_is_lost_in_any_order(spark, split):
     assert jobs.read_host_error_fold(spark, f"{root}/fold").first()["n_errors"] == 30
 
 
-def test_alerts_wait_for_the_slowest_folder(spark):
+def _feed(spark, feed, items, start_id):
+    return _log_rows(spark, items, start_id).withColumn("feed", F.lit(feed))
+
+
+def test_feeds_close_their_own_minutes(spark):
+    """Files of a feed come batches after another's, one feed joins at a restart, and one stays silent."""
     root = tempfile.mkdtemp(prefix="sluice-alerts-")
-    folders = [f"{root}/a", f"{root}/b"]
-    early, late = _log_rows(spark, [(i, "ERROR x") for i in range(10)]), _log_rows(spark, [(7200, "end")], start_id=90)
-    other = _log_rows(spark, [(i + 60, "ERROR y") for i in range(10)], start_id=50)
-    for first, second in ((early.union(late), other.limit(1)), (late, other.union(late.withColumn("line_id", F.lit(91))))):
-        write_landing(first, folders[0])
-        write_landing(second, folders[1])
-        run_to_end(jobs.start_error_alerts(spark, folders, f"{root}/out", f"{root}/ckpt", threshold=10, preview_rows=0))
-    got = sorted((r.error_lines, r.top_line) for r in spark.read.parquet(f"{root}/out").collect())
-    assert got == [(10, "ERROR x"), (10, "ERROR y")]
+    errors = [(i, "ERROR x") for i in range(10)]
+    waves = [
+        _feed(spark, "ahead", [*errors, (7200, "end")], 0).union(_feed(spark, "silent", errors, 20)).union(_feed(spark, "late", errors[:4], 40)),
+        _feed(spark, "late", errors[4:], 44).union(_feed(spark, "new", [*errors, (130, "end")], 60)).union(_feed(spark, "ahead", errors, 80)),
+        _feed(spark, "late", [(120, "end")], 100),
+    ]
+    found = []
+    for wave in waves:
+        write_landing(wave, f"{root}/landing")
+        run_to_end(jobs.start_error_alerts(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", threshold=10, preview_rows=0))
+        found.append(sorted((r.feed, r.error_lines) for r in spark.read.parquet(f"{root}/out").collect()))
+    # The second lines of "ahead" come after their minute was closed.
+    assert found == [[("ahead", 10)], [("ahead", 10), ("new", 10)], [("ahead", 10), ("late", 10), ("new", 10)]]
 
 
 def test_read_retry(tmp_path):
