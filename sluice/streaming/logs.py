@@ -308,7 +308,7 @@ class FeedMinutes:
     """
 
     CLOCKS = "feed string, clock timestamp"
-    MINUTES = "feed string, minute_start timestamp, line string, n bigint"
+    MINUTES = "feed string, minute_start timestamp, line string, n bigint, over boolean"
 
     def __init__(self, folder: str, delay_s: float = 60):
         self.folder, self.delay_s = folder.rstrip("/"), delay_s
@@ -334,13 +334,11 @@ class FeedMinutes:
         new = rows.where(tx.is_error_line("line")).groupBy("feed", minute.alias("minute_start"), "line").agg(F.count(F.lit(1)).alias("n"))
         # A line whose minute has been closed already comes too late.
         new = self._over(new, before).where(~F.col("over")).drop("over")
-        minutes = self._read(spark, "minutes/over=false", batch_id - 1, self.MINUTES).unionByName(new)
+        minutes = self._read(spark, "minutes", batch_id - 1, self.MINUTES).where("NOT over").drop("over").unionByName(new)
         minutes = minutes.groupBy("feed", "minute_start", "line").agg(F.sum("n").alias("n"))
         minutes = self._over(minutes, self._read(spark, "clocks", batch_id, self.CLOCKS))
-        # Both folders are always there, so that the next batch can read them.
-        for over in (False, True):
-            minutes.where(F.col("over") == over).drop("over").write.mode("overwrite").parquet(f"{here}/minutes/over={str(over).lower()}")
-        return self._read(spark, "minutes/over=true", batch_id, self.MINUTES)
+        minutes.write.mode("overwrite").partitionBy("over").parquet(f"{here}/minutes")
+        return self._read(spark, "minutes", batch_id, self.MINUTES).where("over").drop("over")
 
 
 def start_error_alerts(spark, landing, out, checkpoint, threshold=50, trigger=TRIGGER, preview_rows=sinks.PREVIEW_ROWS, delay_s=60):

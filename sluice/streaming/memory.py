@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from sluice.functions.time import MICROS
 from sluice.session import child_names, path_exists, read_whole, write_whole
 
-#: Files that the ids of a batch and hour are written to.
-ID_FILES = 8
+#: Files of a merged run.
+MERGED_FILES = 8
 #: Runs of ids of one size that are merged into a larger one.
 MERGED_RUNS = 16
 
@@ -69,7 +69,7 @@ class KnownLines:
             if len(same) >= MERGED_RUNS:
                 first, last = min(run.first for run in same), max(run.last for run in same)
                 path = f"{self.folder}/hour={hour}/run={level + 1}_{first}_{last}_{uuid.uuid4().hex[:8]}"
-                self._ids(spark, same).coalesce(ID_FILES).write.parquet(path)
+                self._ids(spark, same).coalesce(MERGED_FILES).write.parquet(path)
                 return [run for run in runs if run.level != level] + [Run(level + 1, first, last, path)]
         return runs
 
@@ -97,8 +97,8 @@ class KnownLines:
             known = [run for h in hours for run in self._merge(spark, h, self.runs(h, batch_id))]
             new = (rows.join(self._ids(spark, known), "line_id", "left_anti") if known else rows).persist()
             ids = new.select("line_id", "hour", F.lit(f"0_{batch_id}_{batch_id}").alias("run"))
-            ids = ids.repartition("hour", F.pmod(F.xxhash64("line_id"), F.lit(ID_FILES)))
-            ids.write.mode("append").partitionBy("hour", "run").parquet(self.folder)
+            # One file for each hour, or several if it is large.
+            ids.hint("rebalance", F.col("hour")).write.mode("append").partitionBy("hour", "run").parquet(self.folder)
             yield new.drop("hour")
         finally:
             rows.unpersist()
