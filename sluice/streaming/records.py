@@ -4,6 +4,8 @@
   by topic and partition, exactly once across restarts and replays.
 * :func:`start_cache_put` -- merge each batch's latest writes into a cache
   table; the table resolves "last write wins" by ``put_seq`` on read.
+* :func:`start_key_value_store` -- keep the latest record of every key of all
+  topics in a store, whose batches become visible as a whole.
 * :func:`start_request_put_join` -- match each lookup request to the latest
   write of its key within the hour before it (running maxima, no pairing).
 """
@@ -16,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.json import json_type, parse
 from sluice.functions.time import MICROS
 from sluice.operators import cache as cache_ops
 from sluice.operators.dedup import RECORD_KEY
@@ -23,6 +26,7 @@ from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA
 from sluice.streaming import sinks
 from sluice.streaming.logs import TRIGGER
+from sluice.streaming.memory import KeyedTable
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -112,6 +116,49 @@ def compact_cache(spark: SparkSession, out: str) -> int:
     return sinks.compact(spark, out, lambda b: cache_ops.latest_writes(b.drop("batch_id")))
 
 
+ENTRY_COLUMNS = "cache_name string, key string, value string, written_at timestamp"
+ENTRY_ORDER = ("written_at", "partition", "offset")
+
+
+def latest_changes(rows: DataFrame, *parts: str) -> DataFrame:
+    """The last write or deletion of each entry, by time, then partition, then offset; ``parts`` are more columns to group by."""
+    last = F.max_by(F.struct("value", *ENTRY_ORDER), F.struct(*ENTRY_ORDER)).alias("last")
+    batch = [F.max("batch").alias("batch")] if "batch" in rows.columns else []
+    return rows.groupBy(*parts, "cache_name", "key").agg(last, *batch).select(*parts, "cache_name", "key", "last.*", *(["batch"] if batch else []))
+
+
+def entry_changes(records: DataFrame) -> DataFrame:
+    """What topic records do to the entries of a store: a JSON object is written under the record's key, a null value deletes it.
+
+    Records without a key and all other values change nothing.
+    """
+    is_object = F.coalesce(json_type(parse("value")) == "object", F.lit(False))
+    rows = records.where(F.col("key").isNotNull() & (F.col("value").isNull() | is_object))
+    return latest_changes(rows.select(F.col("topic").alias("cache_name"), "key", "value", F.col("timestamp").alias("written_at"), "partition", "offset"))
+
+
+def _store(out: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(f"{out}/rows", f"{out}/commits", ["cache_name", "key"], buckets)
+
+
+def start_key_value_store(spark, source: str, out: str, checkpoint: str, buckets: int = 64, trigger=TRIGGER):
+    """Keep the store in ``out`` in step with the topic records landing under ``source``.
+
+    Tasks write new versions of the buckets that a batch changes.  They become
+    visible together when the batch's list of buckets is written, or not at all
+    if a task fails.  Deletions are kept, so that no older write comes back.
+    """
+    store = _store(out, buckets)
+    write = lambda batch, batch_id: store.update(entry_changes(batch), batch_id, lambda rows: latest_changes(rows, "bucket"))
+    stream = read_landing_stream(spark, source, TOPIC_RECORD_SCHEMA)
+    return stream.writeStream.queryName("key_value_store").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+def read_key_value_store(spark: SparkSession, out: str) -> DataFrame:
+    """``cache_name, key, value, written_at`` of all entries of the store."""
+    return _store(out).read(spark, ENTRY_COLUMNS).where("value IS NOT NULL")
+
+
 def lookup_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
     """Requests and writes as one stream; ``request_id`` is null for a write and ``at`` is the time of either."""
     asked = requests.select("request_id", F.lit(None).cast("bigint").alias("put_seq"), "cache_name", "key", F.lit(None).cast("string").alias("value"), F.col("requested_at").alias("at"))
@@ -173,6 +220,13 @@ def read_request_put_join(spark: SparkSession, out: str) -> DataFrame:
 
 TOPIC_TO_TABLE_ARCHIVE_SQL = 'SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM topic_archive'
 
+TOPIC_TO_KEY_VALUE_STORE_SQL = """
+WITH c AS (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM topic_archive
+           WHERE key IS NOT NULL AND (value IS NULL OR json_type(TRY_CAST(value AS JSON)) = 'OBJECT')),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn FROM c)
+SELECT topic AS cache_name, key, value, timestamp AS written_at FROM r WHERE rn = 1 AND value IS NOT NULL
+"""
+
 CACHE_PUT_SQL = """
 SELECT cache_name, key, value, put_seq FROM (
   SELECT *, row_number() OVER (PARTITION BY cache_name, key ORDER BY put_seq DESC) AS rn

@@ -97,3 +97,34 @@ def test_windows_from_panes_equal_sliding_windows(spark, length, slide):
     errors = rows.where(F.col("line").contains("ERROR"))
     want = errors.groupBy(F.window("ingested_at", f"{length} seconds", f"{slide} seconds").alias("w"), "line").count().select("w.start", "w.end", "line", "count")
     assert sorted(jobs.window_error_count_by_line(rows, length, slide).collect()) == sorted(want.collect())
+
+
+def test_store_follows_its_topics(spark):
+    """An older write after a deletion, ignored values, a null key and copies, in two batches of any order."""
+    from sluice.sources.tables import TOPIC_RECORD_SCHEMA
+    from sluice.streaming import records
+
+    at = lambda s: BASE.replace(second=s)
+    rows = [("t", 0, 0, at(1), "a", '{"v": 1}'), ("t", 0, 1, at(3), "a", None), ("t", 0, 2, at(2), "a", '{"v": 2}'), ("t", 1, 0, at(5), "b", '{"v": 3}')]
+    rows += [("t", 1, 1 + k, at(9), "b", value) for k, value in enumerate(["", "null", "{", "[1]", "7"])]
+    rows += [("t", 1, 9, at(5), "b", '{"v": 4}'), ("u", 0, 0, at(1), "", "{}"), ("u", 0, 1, at(1), None, "{}"), ("t", 1, 9, at(5), "b", '{"v": 4}')]
+    want = [("t", "b", '{"v": 4}'), ("u", "", "{}")]
+    for order in (rows, rows[::-1]):
+        root = tempfile.mkdtemp(prefix="sluice-store-")
+        for part in (order[:5], order[5:]):
+            write_landing(spark.createDataFrame(part, TOPIC_RECORD_SCHEMA), f"{root}/landing")
+            run_to_end(records.start_key_value_store(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt"))
+        assert sorted((r.cache_name, r.key, r.value) for r in records.read_key_value_store(spark, f"{root}/out").collect()) == want
+
+
+def test_a_failed_task_leaves_nothing_visible(spark, tmp_path):
+    table = memory.KeyedTable(f"{tmp_path}/rows", f"{tmp_path}/lists", ["k"])
+    add = lambda rows, batch_id, combine: table.update(spark.createDataFrame(rows, "k string, n bigint"), batch_id, combine)
+    content = lambda: {r.k: r.n for r in table.read(spark, "k string, n bigint").collect()}
+    add([("a", 1), ("b", 1)], 0, memory.summed(["k"]))
+    failing = lambda rows: memory.summed(["k"])(rows).withColumn("n", F.when(F.col("k") == "c", F.raise_error(F.lit("lost")).cast("bigint")).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="lost"):
+        add([("a", 1), ("b", 1), ("c", 1)], 1, failing)
+    assert content() == {"a": 1, "b": 1}
+    add([("a", 1), ("b", 1), ("c", 1)], 1, memory.summed(["k"]))
+    assert content() == {"a": 2, "b": 2, "c": 1}
