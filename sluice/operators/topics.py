@@ -82,9 +82,14 @@ def uuid4_text(seed: int, field: str, row_id: Column) -> Column:
 
 def generate_records(spark, n: int, seed: int, topic: str, partitions, timestamp: Column) -> DataFrame:
     """``n`` keyed JSON records with UUID key and fields and a gapless ``global_id`` from 0."""
-    ids = spark.range(n).withColumnRenamed("id", "global_id")
+    return generated_records(spark.range(n).withColumnRenamed("id", "global_id"), seed, topic, partitions, timestamp)
+
+
+def generated_records(ids: DataFrame, seed: int, topic: str, partitions, timestamp: Column) -> DataFrame:
+    """A keyed JSON record for each ``global_id`` of a table or stream; ``seed`` and id decide its key and fields."""
     payload = ids.select(
         "global_id",
+        timestamp.alias("timestamp"),
         uuid4_text(seed, "key", F.col("global_id")).alias("key"),
         uuid4_text(seed, "name", F.col("global_id")).alias("name"),
         uuid4_text(seed, "address", F.col("global_id")).alias("address"),
@@ -94,7 +99,7 @@ def generate_records(spark, n: int, seed: int, topic: str, partitions, timestamp
     return payload.select(
         F.lit(topic).alias("topic"),
         hashing.route_partition("key", partitions).alias("partition"),
-        timestamp.alias("timestamp"),
+        "timestamp",
         "key",
         value.alias("value"),
         "global_id",

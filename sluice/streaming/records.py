@@ -6,6 +6,7 @@
   table; the table resolves "last write wins" by ``put_seq`` on read.
 * :func:`start_key_value_store` -- keep the latest record of every key of all
   topics in a store, whose batches become visible as a whole.
+* :func:`start_generated_feed` -- publish generated records at a steady pace.
 * :func:`start_request_put_join` -- match each lookup request to the latest
   write of its key within the hour before it (running maxima, no pairing).
 """
@@ -22,6 +23,7 @@ from sluice.functions.json import json_type, parse
 from sluice.functions.time import MICROS
 from sluice.operators import cache as cache_ops
 from sluice.operators.dedup import RECORD_KEY
+from sluice.operators.topics import generated_records
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA
 from sluice.streaming import sinks
@@ -116,6 +118,24 @@ def compact_cache(spark: SparkSession, out: str) -> int:
     return sinks.compact(spark, out, lambda b: cache_ops.latest_writes(b.drop("batch_id")))
 
 
+def start_generated_feed(
+    spark, out: str, checkpoint: str, topic: str, partitions: int, seed: int = 0, rows_per_batch: int = 10, trigger: dict | None = None
+):
+    """Publish ``rows_per_batch`` generated records with every trigger, by default each second, to the archive ``out``.
+
+    The source counts its rows in the checkpoint, so ids go on without a gap
+    or repeat after a restart, and a batch that runs again has the same rows.
+    A record's timestamp is the time that its batch stands for: they are a
+    second apart, from the Unix epoch on.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    ids = ticks.select(F.col("value").alias("global_id"), "timestamp")
+    records = generated_records(ids, seed, topic, partitions, F.col("timestamp"))
+    write = sinks.batch_writer(out, 0, partition_by=("topic", "partition"))
+    stream = records.writeStream.queryName("generated_feed").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return stream.trigger(**(trigger or {"processingTime": TRIGGER})).start()
+
+
 ENTRY_COLUMNS = "cache_name string, key string, value string, written_at timestamp"
 ENTRY_ORDER = ("written_at", "partition", "offset")
 

@@ -128,3 +128,17 @@ def test_a_failed_task_leaves_nothing_visible(spark, tmp_path):
     assert content() == {"a": 1, "b": 1}
     add([("a", 1), ("b", 1), ("c", 1)], 1, memory.summed(["k"]))
     assert content() == {"a": 2, "b": 2, "c": 1}
+
+
+def test_generated_feed_has_no_gap_across_restarts(spark):
+    from sluice.operators.topics import generate_records
+    from sluice.streaming import records
+
+    root = tempfile.mkdtemp(prefix="sluice-generated-")
+    for _ in range(3):
+        query = records.start_generated_feed(spark, f"{root}/out", f"{root}/ckpt", "t", 3, seed=5, rows_per_batch=7, trigger={"availableNow": True})
+        assert query.awaitTermination(120)
+    columns = ["global_id", "partition", "key", "value"]
+    got = spark.read.parquet(f"{root}/out")
+    assert got.select(F.count_distinct("timestamp")).first()[0] == 3
+    assert sorted(got.select(columns).collect()) == sorted(generate_records(spark, 21, 5, "t", 3, F.current_timestamp()).select(columns).collect())
