@@ -5,6 +5,10 @@ the folder of the other tables, and returns the documents it keeps.  All but
 the last return the columns they were given.  :func:`run` writes each stage's
 result to the shared checkpoint folder and reads it back, so a lost executor
 repeats one stage at most.
+
+Null and empty texts are neither toxic nor copies nor test material, but a mix
+takes no words from them, so they end there.  Rows that repeat are copies.
+Columns may have any names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group linked by similar runs of five words (Jaccard 0.8)."""
-    return jaccard.one_of_each(docs)
+    return _on_plain_names(docs, jaccard.one_of_each)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the ``shard``, of eight, that their id belongs to."""
+    """Documents with the ``shard``, of eight, that their id belongs to; it replaces a column of that name."""
     return docs.withColumn("shard", sharding.shard_of("doc_id", (1.0,) * 8))
 
 
