@@ -34,7 +34,7 @@ SURROUNDINGS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body main article section div table tbody tr td blockquote header".split())
-#: Elements within a line: marked ones are dropped, whatever they hold.
+#: Elements within a line: marked ones are dropped, unless the line has other text.
 INLINE = frozenset("a abbr b bdi bdo cite code data em font i kbd label mark q s samp small span strong sub sup time u var".split())
 ARTICLES = ("article", "main")
 #: Elements that end a line of text, besides those above.
@@ -56,18 +56,20 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.containers: list[tuple[int, str, bool]] = [(-1, "", False)]
-        # Open elements: name, whether their text is skipped, whether only headings count, container.
-        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+        # Open elements: name, whether their text is skipped, whether only titles count, whether they are marked and inline, container.
+        self.open: list[tuple[str, bool, bool, bool, int]] = [("", False, False, False, 0)]
         self.counts: dict[str, int] = {}
         self.text: list[str] = []
+        # Whether the line has text outside marked inline elements.
+        self.unmarked = False
         self.tags = 0
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
-        if line:
-            self.lines.append((line, self.tags, self.open[-1][3]))
+        if line and self.unmarked:
+            self.lines.append((line, self.tags, self.open[-1][-1]))
             self.tags = 0
-        self.text = []
+        self.text, self.unmarked = [], False
 
     def handle_starttag(self, tag, attrs):
         if tag in LINES:
@@ -77,14 +79,17 @@ class _Page(HTMLParser):
             return
         if tag == "p" and self.counts.get("p"):
             self.handle_endtag("p")
-        _, skip, headings, container = self.open[-1]
+        _, skip, titles, inline, container = self.open[-1]
         marked = False
         if not skip:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             marked = bool(names) and tag not in ("html", "body", *ARTICLES) and not SURROUNDINGS.isdisjoint(re.split("[^a-z]+", names))
-            skip = tag in SKIPPED or marked and tag in INLINE or any(k == "hidden" for k, _ in attrs)
-            headings = headings and tag not in HEADINGS or tag == "header"
-            marked = not skip and (marked or tag == "form")
+            skip = tag in SKIPPED or any(k == "hidden" for k, _ in attrs)
+            # The header of an article may hold its summary, that of a site has slogans.
+            title = tag in HEADINGS or tag == "p" and any(map(self.counts.get, ARTICLES))
+            titles = titles and not title or tag == "header"
+            inline = inline or marked and tag in INLINE
+            marked = not skip and not inline and (marked or tag == "form")
         if marked and tag not in LINES:
             self.tags -= 1
             self.end_line()
@@ -92,7 +97,7 @@ class _Page(HTMLParser):
         if tag in CONTAINERS or marked:
             self.containers.append((container, tag, marked))
             container = len(self.containers) - 1
-        self.open.append((tag, skip, headings, container))
+        self.open.append((tag, skip, titles, inline, container))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
@@ -104,7 +109,7 @@ class _Page(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name == tag:
-                if self.open[at][3] != self.open[at - 1][3]:
+                if self.open[at][-1] != self.open[at - 1][-1]:
                     self.end_line()
                 for closed, *_ in self.open[at:]:
                     self.counts[closed] -= 1
@@ -119,9 +124,10 @@ class _Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_data(self, data):
-        _, skip, headings, _ = self.open[-1]
-        if not skip and not headings:
+        _, skip, titles, inline, _ = self.open[-1]
+        if not skip and not titles:
             self.text.append(data)
+            self.unmarked |= not inline and not data.isspace()
 
     def parse_marked_section(self, i, report=1):
         try:
@@ -149,11 +155,34 @@ def _clusters(lines: list[tuple[str, int, int]], containers: list[tuple[int, str
     return lengths, clusters, held
 
 
+def _largest_outside(containers: list[tuple[int, str, bool]], held: np.ndarray) -> np.ndarray:
+    """For each container, the most text that an article element has outside the marked elements around the container."""
+    n = len(containers)
+    # Containers are numbered as they open, so those within one follow it up to its end.
+    ends = np.arange(1, n + 1)
+    for number in range(n - 1, 0, -1):
+        ends[containers[number][0]] = max(ends[containers[number][0]], ends[number])
+    is_article = np.array([name in ARTICLES for _, name, _ in containers])
+    before, after = np.zeros(n + 1), np.zeros(n + 1)
+    np.maximum.at(before, ends[is_article], held[is_article])
+    before = np.maximum.accumulate(before)
+    after[:n] = np.maximum.accumulate((held * is_article)[::-1])[::-1]
+    around, outside = np.zeros(n), np.zeros(n)
+    for number, (parent, _, marked) in enumerate(containers):
+        if parent >= 0:
+            around[number] = around[parent] or held[parent] * is_article[parent]
+            outside[number] = outside[parent]
+        if marked:
+            outside[number] = max(outside[number], before[number], after[ends[number]], around[number] - held[number])
+    return outside
+
+
 def _without_surroundings(lines: list[tuple[str, int, int]], containers: list[tuple[int, str, bool]]) -> list[tuple[str, int, int]]:
     """The lines outside marked elements that hold neither an article element nor the major part of the clusters.
 
-    Small article elements, such as single comments, do not count, nor does the
-    major part if an article element stands elsewhere.
+    Small article elements do not count, nor do those in a marked element with
+    a larger one outside, such as comments, nor does the major part if an
+    article element stands elsewhere.
     """
     if not any(marked for _, _, marked in containers):
         return lines
@@ -161,8 +190,9 @@ def _without_surroundings(lines: list[tuple[str, int, int]], containers: list[tu
     articles = [number for number, (_, name, _) in enumerate(containers) if name in ARTICLES and held[number]]
     largest = max((held[number] for number in articles), default=0)
     kept = held >= MAJOR * held[0] if largest < NOTABLE * held[0] else np.zeros(len(held), bool)
+    outside = _largest_outside(containers, held)
     for number in articles:
-        kept[number] |= held[number] >= NOTABLE * largest
+        kept[number] |= held[number] >= max(NOTABLE * largest, outside[number])
     for number in range(len(held) - 1, 0, -1):
         kept[containers[number][0]] |= kept[number]
     dropped = np.zeros(len(held), bool)
