@@ -84,6 +84,13 @@ def read_whole(path: str) -> str | None:
         return None
 
 
+def remove_folder(path: str) -> None:
+    """Remove a folder, if it exists, that the caller made in this run."""
+    files, inner = filesystem(path)
+    if path_exists(path):
+        files.delete_dir(inner)
+
+
 _SHIPPED: set = set()
 
 

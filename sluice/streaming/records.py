@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -24,6 +26,7 @@ from sluice.functions.time import MICROS
 from sluice.operators import cache as cache_ops
 from sluice.operators.dedup import RECORD_KEY
 from sluice.operators.topics import generated_records
+from sluice.session import read_whole, remove_folder, write_whole
 from sluice.sources.landing import read_landing_stream
 from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA, TOPIC_RECORD_SCHEMA
 from sluice.streaming import sinks
@@ -179,6 +182,11 @@ def read_key_value_store(spark: SparkSession, out: str) -> DataFrame:
     return _store(out).read(spark, ENTRY_COLUMNS).where("value IS NOT NULL")
 
 
+ANSWERS = "request_id bigint, matched boolean, put_seq bigint, value string"
+#: Stands for the period of rows without a time.
+NO_PERIOD = -(1 << 40)
+
+
 def lookup_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
     """Requests and writes as one stream; ``request_id`` is null for a write and ``at`` is the time of either."""
     asked = requests.select("request_id", F.lit(None).cast("bigint").alias("put_seq"), "cache_name", "key", F.lit(None).cast("string").alias("value"), F.col("requested_at").alias("at"))
@@ -186,45 +194,74 @@ def lookup_events(requests: DataFrame, puts: DataFrame) -> DataFrame:
     return asked.union(written)
 
 
-def revised_answers(store: str, window_us: int) -> Callable[[DataFrame], DataFrame]:
-    """A function from a batch of :func:`lookup_events` to the answers it gives or may change.
+def due_answers(folder: str, window_us: int, delay_us: int) -> Callable[[DataFrame, int], DataFrame]:
+    """A function from a batch of :func:`lookup_events` and its id to the answers that are due with it.
 
-    The batch is first added to the table ``store``, partitioned by window
-    length.  A write can only answer requests of its own and the next period,
-    so just the periods near the batch's rows are read back.  Adding a batch
-    twice, as after a crash, changes no answer.
+    Rows wait in ``<folder>/events``, partitioned by periods of ``window_us``.
+    The clock is the latest time that both requests and writes have reached.
+    A period's requests are answered together once the clock is ``delay_us``
+    past its end, from the writes of that period and the one before; most
+    batches close none and only add their rows.  Requests that arrive later
+    still, or have no time, are answered at once from the writes at hand.
+    Closed periods are not read again; those that this run wrote are removed.
     """
+    run = f"{folder}/events/run={uuid.uuid4().hex[:12]}"
+    written: set[int] = set()
 
-    def answers(batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn("asked", F.col("request_id").isNotNull()).withColumn("period", F.expr(f"unix_micros(at) div {window_us}")).persist()
+    def first_open(clocks: dict[str, int]) -> int:
+        return (min(clocks.values()) - delay_us) // window_us if len(clocks) == 2 else NO_PERIOD
+
+    def answers(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        period = F.coalesce(F.expr(f"cast(floor(unix_micros(at) / {window_us}) as bigint)"), F.lit(NO_PERIOD))
+        rows = batch.withColumn("asked", F.col("request_id").isNotNull()).withColumn("period", period).persist()
         try:
-            rows.write.mode("append").partitionBy("asked", "period").parquet(store)
-            # One row for each period that the batch touches.
-            touched = rows.select("asked", "period").distinct().collect()
+            rows.hint("rebalance", F.col("period")).write.mode("append").partitionBy("period", "asked").parquet(run)
+            # At most two rows for each period that the batch touches.
+            touched = rows.groupBy("period", "asked").agg(F.max(F.unix_micros("at")).alias("last")).where("last is not null").collect()
+            untimed = not rows.where("asked and at is null").isEmpty()
         finally:
             rows.unpersist()
-        asked = {r["period"] for r in touched} | {r["period"] + 1 for r in touched if not r["asked"]}
-        known = batch.sparkSession.read.schema(rows.schema).parquet(store)
-        requests = known.where(F.col("asked") & F.col("period").isin(*asked)).withColumnRenamed("at", "requested_at")
-        puts = known.where(~F.col("asked") & F.col("period").isin(*asked, *(p - 1 for p in asked))).withColumnRenamed("at", "written_at")
-        return cache_ops.latest_write_within(requests, puts, window_us)
+        before = json.loads(read_whole(f"{folder}/clocks/{batch_id - 1}.json") or "{}")
+        now = dict(before)
+        for row in touched:
+            kind = "asked" if row["asked"] else "written"
+            now[kind] = max(row["last"], now.get(kind, row["last"]))
+        write_whole(f"{folder}/clocks/{batch_id}.json", json.dumps(now))
+
+        since, until = first_open(before), first_open(now)
+        late = [row["period"] for row in touched if row["asked"] and row["period"] < since]
+        # This batch still needs the writes of one period before the first that was open, also if it runs again.
+        written.update(row["period"] for row in touched)
+        for period in [p for p in written if p < since - 1]:
+            if period not in late and period + 1 not in late:
+                remove_folder(f"{run}/period={period}")
+                written.remove(period)
+        if since >= until and not late and not untimed:
+            return spark.createDataFrame([], ANSWERS)
+        known = spark.read.schema(rows.schema).parquet(f"{folder}/events").select(rows.columns)
+        due = known.where(F.col("asked") & (F.col("period") >= max(since, NO_PERIOD + 1)) & (F.col("period") < until))
+        due = due.union(rows.where(F.col("asked") & ((F.col("period") < since) | F.col("at").isNull())))
+        puts = known.where(~F.col("asked") & F.col("period").between(min([since, *late]) - 1, until - 1))
+        return cache_ops.latest_write_within(due.withColumnRenamed("at", "requested_at"), puts.withColumnRenamed("at", "written_at"), window_us)
 
     return answers
 
 
-def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window_us=MICROS["h"], trigger=TRIGGER):
-    """Answer each request with the latest write of its key in the hour before it.
+def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, window_us=MICROS["h"], delay_us=MICROS["h"], trigger=TRIGGER):
+    """Answer each request with the latest write of its key in the hour before it, or as unmatched, once its clock hour has passed.
 
-    A request is answered in the batch it arrives in, matched or not, and
-    again when a late write may change that, so rows may arrive in any order.
-    What has arrived is kept in ``<out>/events``, of which a batch reads only
-    the hours around its own rows; answers go to ``<out>/answers``.
+    Rows may arrive in any order within ``delay_us``.  What waits is kept in
+    ``<out>/events``, of which a batch reads only the hours that it closes;
+    answers go to ``<out>/answers``.
     """
     requests = read_landing_stream(spark, requests_dir, LOOKUP_REQUEST_SCHEMA)
     puts = read_landing_stream(spark, puts_dir, KV_PUT_SCHEMA)
+    answers = due_answers(out, window_us, delay_us)
+    write = lambda batch, batch_id: sinks.batch_writer(f"{out}/answers", 0, transform=lambda rows: answers(rows, batch_id))(batch, batch_id)
     return (
         lookup_events(requests, puts).writeStream.queryName("request_put_join")
-        .foreachBatch(sinks.batch_writer(f"{out}/answers", 0, transform=revised_answers(f"{out}/events", window_us)))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()
@@ -232,8 +269,10 @@ def start_request_put_join(spark, requests_dir, puts_dir, out, checkpoint, windo
 
 
 def read_request_put_join(spark: SparkSession, out: str) -> DataFrame:
-    """The last answer to each request: ``request_id, matched, put_seq, value``."""
-    return sinks.resolve_latest(sinks.read_batches(spark, f"{out}/answers"), ["request_id"])
+    """The answer to each request: ``request_id, matched, put_seq, value``; of a repeated request, the first."""
+    answers = sinks.read_batches(spark, f"{out}/answers", schema=f"{ANSWERS}, batch_id bigint")
+    first = answers.groupBy("request_id").agg(F.min_by(F.struct("matched", "put_seq", "value"), "batch_id").alias("first"))
+    return first.select("request_id", "first.*")
 
 
 # The same results stated in DuckDB SQL over views named topic_archive, kv_puts and lookup_requests.

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -282,7 +283,8 @@ def test_latest_write_within_hour(spark):
         10: (True, 3, '"b"'), 11: (True, 2, '"c"'), 12: (False, None, None), 13: (False, None, None),
         14: (False, None, None), 15: (True, 3, '"b"'), 16: (True, 20, None), 17: (False, None, None),
     }
-    for order in ([(reqs[:4], puts), (reqs[4:], [])], [(reqs, puts[:1]), ([], puts[1:])], [(reqs[4:], puts[3:]), (reqs[:4], puts[:3])]):
+    end = ([(99, "c", None, _at(90_000))], [(99, "c", None, None, _at(90_000))])
+    for order in ([(reqs[:4], puts), (reqs[4:], []), end], [(reqs, puts[:1]), ([], puts[1:]), end], [(reqs[4:], puts[3:]), (reqs[:4], puts[:3]), end]):
         root = tempfile.mkdtemp(prefix="sluice-lookups-")
         for asked, written in order:
             write_landing(spark.createDataFrame(asked, LOOKUP_REQUEST_SCHEMA), f"{root}/req")
@@ -292,6 +294,28 @@ def test_latest_write_within_hour(spark):
         assert len(rows) == len(want) and {r.request_id: (r.matched, r.put_seq, r.value) for r in rows} == want
 
 
+def test_requests_are_answered_when_their_hour_has_passed(spark):
+    """Each request is answered once, and hours that no answer needs any more are gone."""
+    from sluice.sources.tables import KV_PUT_SCHEMA, LOOKUP_REQUEST_SCHEMA
+    from sluice.streaming.records import due_answers, lookup_events
+
+    # Made-up cache writes and lookups: one of each per hour, every second request for a key that is never written.
+    root = tempfile.mkdtemp(prefix="sluice-lookups-")
+    answers = due_answers(root, 3_600_000_000, 3_600_000_000)
+    answered, waiting = [], []
+    for hour in range(12):
+        asked = spark.createDataFrame([(hour, "c", "k" if hour % 2 else "none", _at(3600 * hour + 1800))], LOOKUP_REQUEST_SCHEMA)
+        written = spark.createDataFrame([(hour, "c", "k", "1", _at(3600 * hour + 900))], KV_PUT_SCHEMA)
+        answered.append([tuple(r)[:3] for r in answers(lookup_events(asked, written), hour).collect()])
+        waiting.append(sum(len(list(run.glob("period=*"))) for run in (Path(root) / "events").iterdir()))
+    assert answered == [[], [], *([(h, bool(h % 2), h if h % 2 else None)] for h in range(10))]
+    assert max(waiting) == waiting[-1] <= 5
+    # Late, without a time, and repeated.
+    odd = [(50, "c", "k", _at(3600 * 8 + 1800)), (51, "c", "k", None), (51, "c", "k", None)]
+    late = answers(lookup_events(spark.createDataFrame(odd, LOOKUP_REQUEST_SCHEMA), spark.createDataFrame([], KV_PUT_SCHEMA)), 12).collect()
+    assert sorted(tuple(r)[:2] for r in late) == [(50, True), (51, False)]
+
+
 @pytest.mark.parametrize("folder_name", ["sf_dir", "odd_dir"])
 def test_latest_write_within_hour_matches_sql(spark, request, folder_name):
     from sluice.operators.cache import latest_write_within
