@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from math import log10
+from math import inf, log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,19 +42,38 @@ LONGEST_WORD = max(map(len, WORD_RANKS))
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = frozenset(a + b for row in KEYBOARD for a, b in [*zip(row, row[1:]), *zip(row[1:], row)])
 DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d")
+#: Words as text, paths, addresses and code write them: "word", "Word", "WORD", and what stands between them.
+PARTS, BETWEEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.A), re.compile(r"[A-Za-z\u00C0-\u024F./:_()\[\]{}=&?-]+")
+UNSPEAKABLE = re.compile("[^aeiouy]{6}|^[^aeiouy]{4,}$")
+#: Longer values are first judged by this many characters.
+FIRST = 1_000
 UNLEET = str.maketrans("4@301!5$7", "aaeoiisst")
 #: Decimal logarithms: guesses of a date, of a place for the next part, and from which on a value counts as a secret.
 DATE_COST, PART_COST, HARD = log10(365 * 120), 0.5, 9.0
 
 
+def is_readable(value: str) -> bool:
+    """Whether a value is made of speakable words, as names in code, paths and words of any language are."""
+    value = re.sub("^[a-z]+://", "", value)
+    if not BETWEEN.fullmatch(value):
+        return False
+    parts = PARTS.findall(value)
+    return bool(parts) and sum(map(len, parts)) >= 3 * len(parts) and not any(UNSPEAKABLE.search(part.lower()) for part in parts)
+
+
 def guess_cost(value: str) -> float:
-    """Decimal logarithm of the guesses needed for ``value``: the cheapest of all ways to cut it into parts."""
+    """Decimal logarithm of the guesses needed for ``value``: the cheapest of all ways to cut it into parts.
+
+    Infinite as soon as all ways cost more than :data:`HARD`.
+    """
+    if len(value) > FIRST and guess_cost(value[:FIRST]) == inf:
+        return inf
     n, plain, lower = len(value), value.lower().translate(UNLEET), value.lower()
     alphabet = log10(sum(size for size, kind in ((10, r"\d"), (26, "[a-z]"), (26, "[A-Z]"), (33, r"[^0-9A-Za-z]")) if re.search(kind, value)) or 1)
     dates: dict[int, list[int]] = {}
     for match in DATE.finditer(value):
         dates.setdefault(match.end(), []).append(match.start())
-    best, brute = [0.0] * (n + 1), float("inf")
+    best, brute = [0.0] * (n + 1), inf
     walk = repeat = 0
     for end in range(1, n + 1):
         # A brute-force part goes on or begins here.
@@ -74,6 +93,9 @@ def guess_cost(value: str) -> float:
             if run >= 2:
                 cost = min(cost, best[end - run - 1] + PART_COST + alphabet + log10(run + 1))
         best[end] = cost
+        # Any way to go on starts at one of these: a recent place, or where the brute-force part, walk or repeat began.
+        if min(brute, best[end - walk - 1] if walk else inf, best[end - repeat - 1] if repeat else inf, *best[max(0, end - LONGEST_WORD) : end + 1]) >= HARD:
+            return inf
     return best[n]
 
 
@@ -87,7 +109,7 @@ def secrets_in(text: str) -> list[tuple[int, int, str]]:
     for match in CONTEXT.finditer(text):
         start, end = match.span("value")
         free = bisect_right(borders, start) == bisect_right(borders, end - 1) and bisect_right(borders, start) % 2 == 0
-        if free and guess_cost(match["value"]) >= HARD:
+        if free and not is_readable(match["value"]) and guess_cost(match["value"]) >= HARD:
             spans.append((start, end, 3))
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2], s[1]))]
 
@@ -109,7 +131,7 @@ def secret_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     Kinds: ``assign`` (a value of 6 characters or more given to a credential's
     name, the name included), ``access`` (access key ids), ``hex`` (24 or more
     hexadecimal digits), ``guess`` (a hard-to-guess value in another credential
-    context, outside all other spans).  Null and empty texts have none.
+    context, outside all other spans, that is not plain words, a path or code).  Null and empty texts have none.
     """
 
     def start():

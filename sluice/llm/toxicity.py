@@ -26,8 +26,6 @@ TRAINING_ROWS = 8_000
 #: n-grams that the regression weighs, those that tell the classes apart best.
 FEATURES = 512
 PENALTY = 1.0
-#: More occurrences of an n-gram in a text count as this many.
-MOST = 255
 
 
 def _buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -57,7 +55,7 @@ class Model:
         total = np.full(len(texts), self.bias)
         found = [(row[hit], bucket[hit]) for bucket, row in _buckets(texts) for hit in [used[bucket]]]
         present, count = np.unique(np.concatenate([row * len(used) + bucket for row, bucket in found]), return_counts=True)
-        np.add.at(total, present // len(used), self.weights[present % len(used)] * np.log1p(np.minimum(count, MOST)))
+        np.add.at(total, present // len(used), self.weights[present % len(used)] * np.log1p(count))
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
@@ -76,11 +74,13 @@ def _regression(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return weights[:-1], float(weights[-1])
 
 
-def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, features: int = FEATURES) -> Model:
     """Train on at most ``rows`` labelled texts (``labels``: ``doc_id, toxic``) that are not held out.
 
-    Counting runs in Spark; the driver sees the counts and one byte per text
-    and chosen n-gram.  Without labels of both classes every text scores the
+    The naive Bayes ratios use all n-grams; the ``features`` that tell the
+    classes apart best get weights, so more of them make a larger and slower
+    model.  Counting runs in Spark; the driver sees the counts and one number
+    per text and chosen n-gram.  Without labels of both classes every text scores the
     share of toxic labels, or 0 without any.
     """
     ship_package(docs.sparkSession)
@@ -100,7 +100,7 @@ def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mo
             yield pa.RecordBatch.from_pydict({"texts": [texts.tolist()], "counts": [counts.tobytes()]})
 
     counts, texts = np.zeros((2, size)), np.zeros(2)
-    for row in sample.coalesce(16).mapInArrow(count, "texts array<bigint>, counts binary").toLocalIterator():
+    for row in sample.coalesce(16).mapInArrow(count, "texts array<bigint>, counts binary").collect():
         texts += row["texts"]
         counts += np.frombuffer(row["counts"], np.int32).reshape(2, size)
     if not texts.all():
@@ -110,9 +110,9 @@ def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mo
     shared = counts.sum(axis=0) / texts.sum()
     gap = counts[1] / texts[1] - counts[0] / texts[0]
     surely = np.abs(gap) / np.sqrt(shared * (1 - shared) * (1 / texts).sum() + 1e-9)
-    chosen = np.sort(np.argsort(-surely, kind="stable")[:FEATURES])
+    chosen = np.sort(np.argsort(-surely, kind="stable")[:features])
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(size, -1)
         place[chosen] = np.arange(len(chosen))
         for piece in pieces(batches):
@@ -120,13 +120,13 @@ def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mo
             for bucket, row in _buckets(piece.column("text").to_pylist()):
                 hit = place[bucket] >= 0
                 np.add.at(found, (row[hit], place[bucket[hit]]), 1)
-            rows = [r.tobytes() for r in np.minimum(found, MOST).astype(np.uint8)]
+            rows = [r.tobytes() for r in np.log1p(found, dtype=np.float32)]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("label"), pa.array(rows, pa.binary())], ["doc_id", "label", "found"])
 
-    known = sample.mapInArrow(features, "doc_id bigint, label int, found binary").orderBy("doc_id").collect()
-    x = np.frombuffer(b"".join(r["found"] for r in known), np.uint8).reshape(len(known), -1)
+    known = sample.mapInArrow(chosen_counts, "doc_id bigint, label int, found binary").orderBy("doc_id").collect()
+    x = np.frombuffer(b"".join(r["found"] for r in known), np.float32).reshape(len(known), -1)
     scale = ratio[chosen]
-    fitted, bias = _regression(np.log1p(x, dtype=np.float32) * scale.astype(np.float32), np.array([r["label"] > 0 for r in known], np.float32))
+    fitted, bias = _regression(x * scale.astype(np.float32), np.array([r["label"] > 0 for r in known], np.float32))
     weights = np.zeros(size)
     weights[chosen] = fitted * scale
     return Model(weights, bias)
