@@ -388,3 +388,75 @@ def retention_violations(records: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("timestamp").alias("oldest"),
         F.first("horizon").alias("horizon"),
     )
+
+
+def storage_by_hour(records: DataFrame, catalog: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records and bytes, replicas included, that each catalogued topic stores at every full UTC hour.
+
+    Deleting topics drop a record when its retention has passed.  Compacting
+    ones drop it at the earliest time of a later record with its key, and keep
+    no records without one.  Every record adds to the hour after it came and
+    takes off at the hour after it went; a running sum over these few changes
+    gives the sizes.  A hot key's records are searched in blocks of offsets.
+    """
+    hour, key = tm.MICROS["h"], ["topic", "partition", "key"]
+    first_hour_from = lambda us: F.ceil(us / F.lit(hour)).cast("bigint")
+    size = (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint")
+    rows = distinct_records(records.where("timestamp is not null"), "key", F.unix_micros("timestamp").alias("since"), size.alias("bytes"))
+    rows = rows.join(broadcast_if_small(catalog.select("topic", "replication", "retention_ms", "cleanup_policy")), "topic")
+    compacts = F.col("cleanup_policy") == "compact"
+    kept = rows.where(~compacts).withColumn("until", F.when(F.col("retention_ms") >= 0, F.col("since") + F.col("retention_ms") * 1000))
+
+    keyed = rows.where(compacts & F.col("key").isNotNull()).withColumn("blk", F.expr(f"offset div {block}"))
+    later = lambda order: Window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = keyed.groupBy(*key, "blk").agg(F.min("since").alias("least"))
+    blocks = blocks.select(*key, "blk", F.min("least").over(later("blk").partitionBy(*key)).alias("next_blocks"))
+    keyed = keyed.withColumn("in_block", F.min("since").over(later("offset").partitionBy(*key, "blk"))).join(blocks, [*key, "blk"])
+    kept = kept.unionByName(keyed.withColumn("until", F.least("in_block", "next_blocks")).select(kept.columns))
+
+    # Changes at full hours; a record that no full hour sees changes nothing.
+    change = lambda at, sign: F.struct(first_hour_from(F.col(at)).alias("h"), F.lit(sign).alias("n"), (F.col("bytes") * F.col("replication") * sign).alias("b"))
+    stored = kept.where("until is null or until > since")
+    changes = stored.select("topic", F.explode(F.array(change("since", 1), F.when(F.col("until").isNotNull(), change("until", -1)))).alias("c")).where("c is not null")
+    sums = changes.groupBy("topic", "c.h").agg(F.sum("c.n").alias("n"), F.sum("c.b").alias("b"))
+    ordered = Window.partitionBy("topic").orderBy("h")
+    last = records.select(F.floor(F.max(F.unix_micros("timestamp")) / F.lit(hour)).cast("bigint"))
+    runs = sums.select(
+        "topic", "h", F.sum("n").over(ordered).alias("records"), F.sum("b").over(ordered).alias("bytes"), F.lead("h").over(ordered).alias("next")
+    )
+    runs = runs.withColumn("end", F.least(F.col("next") - 1, last.scalar())).where("records > 0 and h <= end")
+    hours = runs.select("topic", F.explode(F.sequence("h", "end")).alias("h"), "records", "bytes")
+    return hours.select("topic", F.timestamp_micros(F.col("h") * hour).alias("hour_start"), "records", "bytes")
+
+
+#: One row for each 32,768 offsets of a topic partition; ``offsets`` has a bit for each.
+OFFSET_BLOCKS = "topic string, partition int, block bigint, offsets binary, min_offset bigint, max_offset bigint, key_bytes bigint, value_bytes bigint"
+BLOCK_KEY = ["topic", "partition", "block"]
+
+
+def new_offset_blocks(records: DataFrame, known: DataFrame) -> DataFrame:
+    """:data:`OFFSET_BLOCKS` of the records that ``known`` blocks don't have yet."""
+    rows = distinct_records(records, F.octet_length("key").alias("kb"), F.octet_length("value").alias("vb"))
+    rows = rows.withColumn("block", F.bitmap_bucket_number("offset")).withColumn("bit", F.bitmap_bit_position("offset"))
+    rows = rows.join(known.select(*BLOCK_KEY, "offsets"), BLOCK_KEY, "left")
+    byte = F.conv(F.hex(F.expr("substring(offsets, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("bigint")
+    is_known = F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1L, cast(bit % 8 as int))")) != 0, F.lit(False))
+    return rows.where(~is_known).groupBy(*BLOCK_KEY).agg(
+        F.bitmap_construct_agg("bit").alias("offsets"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.coalesce(F.sum("kb"), F.lit(0)).alias("key_bytes"), F.coalesce(F.sum("vb"), F.lit(0)).alias("value_bytes"),
+    )
+
+
+def merged_offset_blocks(blocks: DataFrame, *parts: str) -> DataFrame:
+    """Blocks of different records, merged into one row each; ``parts`` are more columns to group by."""
+    sizes = [F.sum(c).alias(c) for c in ("key_bytes", "value_bytes")] + ([F.max("batch").alias("batch")] if "batch" in blocks.columns else [])
+    ends = [F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset")]
+    return blocks.groupBy(*parts, *BLOCK_KEY).agg(F.bitmap_or_agg("offsets").alias("offsets"), *ends, *sizes)
+
+
+def summary_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The same columns as :func:`partition_summary`, from :data:`OFFSET_BLOCKS`."""
+    return blocks.groupBy("topic", "partition").agg(
+        F.sum(F.bitmap_count("offsets")).alias("records"), F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset"),
+        F.sum("key_bytes").alias("key_bytes"), F.sum("value_bytes").alias("value_bytes"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.operators import graph, models, sketches
+from sluice.operators import application_logs, compaction, graph, models, sketches
 from sluice.operators import logs as ops
 from sluice.session import scratch_dir, use_utc
 from sluice.sources.tables import read_table
@@ -210,6 +210,32 @@ def error_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_error_counts(_log(spark, folder, "line_id", "feed", "ingested_at", "line"))
 
 
+def landing_file_compaction(spark: SparkSession, folder: str, target_bytes: int = 100_000, out: str | None = None) -> DataFrame:
+    """Rewrite each feed's landing files, day by day, as few files of about ``target_bytes``, and list the new files.
+
+    Columns: ``feed, day, file_no, lines, bytes, first_line_id, last_line_id, landing_files``.
+    """
+    out = out or scratch_dir(spark, "compacted-landing-files")
+    compaction.write_compacted(_log(spark, folder), out, target_bytes)
+    return compaction.file_summary(spark.read.parquet(out))
+
+
+def web_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Web requests per route and hour, how many failed and how long they took.
+
+    Columns: ``method, route, hour_start, requests, failed, p50_ms, p95_ms, max_ms``.
+    """
+    return application_logs.web_request_report(_log(spark, folder, "line_id", "ts", "line"))
+
+
+def stack_trace_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The code locations in logged stack traces, with the traces and hosts that each appears in.
+
+    Columns: ``location, traces, top_traces, frames, hosts, first_seen, last_seen``.
+    """
+    return application_logs.stack_trace_hotspots(_log(spark, folder, "line_id", "host", "ingested_at", "line"))
+
+
 # The same results stated in DuckDB SQL.  Copies are equal in every column, so
 # ``SELECT DISTINCT`` over the needed columns is the same as one row per id.
 
@@ -360,3 +386,34 @@ SELECT feed, delay_s, count(*) AS lines, count(*) FILTER (WHERE late > delay_s *
        count(*) FILTER (WHERE err AND late > delay_s * 1000000) AS lost_errors, max(late) / 1000000 AS max_lateness_s
 FROM a, d GROUP BY feed, delay_s
 """
+
+WEB_REQUEST_REPORT_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, ts, line FROM log_feed WHERE ts IS NOT NULL),
+q AS (SELECT ts, string_split(regexp_extract(line, '(?:^|\x20)([A-Z]+\x20/[^\x20]*\x20[0-9]{3}\x20[0-9]{1,9}ms)$', 1), ' ') AS w FROM l),
+r AS (SELECT w[1] AS method, ts - to_microseconds(epoch_us(ts) % 3600000000) AS hour_start, CAST(w[3] AS INTEGER) AS status,
+             array_to_string(list_transform(string_split(w[2], '/'), lambda p: CASE WHEN regexp_full_match(p, '[0-9]+') THEN '#' ELSE p END), '/') AS route,
+             CAST(replace(w[4], 'ms', '') AS BIGINT) AS ms FROM q WHERE len(w) = 4),
+n AS (SELECT *, row_number() OVER (PARTITION BY method, route, hour_start ORDER BY ms) AS rn,
+             count(*) OVER (PARTITION BY method, route, hour_start) AS total FROM r)
+SELECT method, route, hour_start, count(*) AS requests, count(*) FILTER (WHERE status >= 400) AS failed,
+       min(ms) FILTER (WHERE rn * 2 >= total) AS p50_ms, min(ms) FILTER (WHERE rn * 20 >= total * 19) AS p95_ms, max(ms) AS max_ms
+FROM n GROUP BY method, route, hour_start
+"""
+
+STACK_TRACE_HOTSPOTS_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, host, ingested_at, line FROM log_feed WHERE line IS NOT NULL),
+f AS (SELECT line_id, host, ingested_at, list_filter(list_transform(string_split(line, chr(10)), lambda p: trim(p, ' ' || chr(9) || chr(13))),
+             lambda p: starts_with(p, 'at ') AND contains(p, '(') AND ends_with(p, ')')) AS frames FROM l),
+e AS (SELECT line_id, host, ingested_at, frames[1] AS top, unnest(frames) AS frame FROM f)
+SELECT substr(frame, 4) AS location, count(DISTINCT line_id) AS traces, count(DISTINCT line_id) FILTER (WHERE frame = top) AS top_traces,
+       count(*) AS frames, count(DISTINCT host) AS hosts, min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM e GROUP BY frame
+"""
+
+LANDING_FILE_COMPACTION_SQL = """
+WITH l AS (SELECT DISTINCT line_id, feed, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, landing_file, coalesce(strlen(line), 0) + 1 AS size FROM log_feed),
+f AS (SELECT *, coalesce(sum(size) OVER (PARTITION BY feed, day ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) // 100000 AS file_no FROM l)
+SELECT feed, day, CAST(file_no AS BIGINT) AS file_no, count(*) AS lines, CAST(sum(size) AS BIGINT) AS bytes,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id, count(DISTINCT landing_file) AS landing_files
+FROM f GROUP BY feed, day, file_no
+"""

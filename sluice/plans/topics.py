@@ -211,6 +211,14 @@ def approx_distinct_keys_per_topic(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_distinct_keys_per_topic(_records(spark, folder, "topic", "partition", "offset", "timestamp", "key"))
 
 
+def topic_storage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """What each topic stores at every full hour, under its retention, compaction and replication.
+
+    Columns: ``topic, hour_start, records, bytes``.
+    """
+    return ops.storage_by_hour(_records(spark, folder), _catalog(spark, folder))
+
+
 # The same results stated in DuckDB SQL over views named topic_archive, topic_catalog, payload_rows.
 
 _D = "d AS (SELECT DISTINCT * FROM topic_archive)"
@@ -397,3 +405,14 @@ h AS (SELECT d.topic, max(epoch_us(d.timestamp)) - any_value(c.retention_ms) * 1
 SELECT d.topic, d.partition, count(*) AS expired, min(d.timestamp) AS oldest, make_timestamptz(any_value(h.horizon_us)) AS horizon
 FROM d JOIN h USING (topic) WHERE epoch_us(d.timestamp) < h.horizon_us GROUP BY d.topic, d.partition
 """
+
+TOPIC_STORAGE_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT a.topic, a.partition, a."offset", epoch_us(a.timestamp) AS t, a.key, coalesce(strlen(a.key), 0) + coalesce(strlen(a.value), 0) AS size,
+                  c.replication, c.retention_ms, c.cleanup_policy FROM topic_archive a JOIN topic_catalog c USING (topic)),
+s AS (SELECT topic, t, size * replication AS size, CASE WHEN cleanup_policy = 'compact' THEN min(t) OVER (PARTITION BY topic, partition, key ORDER BY "offset"
+             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) WHEN retention_ms >= 0 THEN t + retention_ms * 1000 END AS gone
+      FROM r WHERE cleanup_policy <> 'compact' OR key IS NOT NULL),
+h AS (SELECT unnest(range(min(epoch_us(timestamp)) // 3600000000, max(epoch_us(timestamp)) // 3600000000 + 1)) * 3600000000 AS h FROM topic_archive)
+SELECT topic, make_timestamptz(h) AS hour_start, count(*) AS records, CAST(sum(size) AS BIGINT) AS bytes
+FROM h JOIN s ON t <= h AND (gone IS NULL OR gone > h) GROUP BY topic, h
+"""

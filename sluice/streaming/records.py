@@ -6,6 +6,8 @@
   table; the table resolves "last write wins" by ``put_seq`` on read.
 * :func:`start_key_value_store` -- keep the latest record of every key of all
   topics in a store, whose batches become visible as a whole.
+* :func:`start_topic_summary` -- count records and bytes per topic partition,
+  reading new files only.
 * :func:`start_generated_feed` -- publish generated records at a steady pace.
 * :func:`start_request_put_join` -- match each lookup request to the latest
   write of its key within the hour before it (running maxima, no pairing).
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from sluice.functions.json import json_type, parse
 from sluice.functions.time import MICROS
 from sluice.operators import cache as cache_ops
+from sluice.operators import topics as topic_ops
 from sluice.operators.dedup import RECORD_KEY
 from sluice.operators.topics import generated_records
 from sluice.session import read_whole, remove_folder, write_whole
@@ -182,6 +185,31 @@ def read_key_value_store(spark: SparkSession, out: str) -> DataFrame:
     return _store(out).read(spark, ENTRY_COLUMNS).where("value IS NOT NULL")
 
 
+def _summary(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/rows", f"{out}/commits", topic_ops.BLOCK_KEY)
+
+
+def start_topic_summary(spark, source: str, out: str, checkpoint: str, trigger=TRIGGER):
+    """Keep a summary of the topic records landing under ``source`` that new files are added to.
+
+    ``out`` holds a bitmap for each block of offsets, so records that come
+    again, in any file, are told from new ones without the old files.
+    """
+    summary = _summary(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = summary.read(batch.sparkSession, topic_ops.OFFSET_BLOCKS, batch_id - 1)
+        summary.update(topic_ops.new_offset_blocks(batch, known), batch_id, lambda rows: topic_ops.merged_offset_blocks(rows, "bucket"))
+
+    stream = read_landing_stream(spark, source, TOPIC_RECORD_SCHEMA)
+    return stream.writeStream.queryName("topic_summary").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+def read_topic_summary(spark: SparkSession, out: str) -> DataFrame:
+    """Records, offset range and key and value bytes of each topic partition."""
+    return topic_ops.summary_of_blocks(_summary(out).read(spark, topic_ops.OFFSET_BLOCKS))
+
+
 ANSWERS = "request_id bigint, matched boolean, put_seq bigint, value string"
 #: Stands for the period of rows without a time.
 NO_PERIOD = -(1 << 40)

@@ -463,3 +463,37 @@ def test_pack_files_keeps_order_and_whole_files():
     assert pack_files(files, 100) == [["a"], ["b"], ["c"], ["d", "e"]]
     assert pack_files(files, 1000) == [["a", "b", "c", "d", "e"]]
     assert pack_files([], 100) == []
+
+
+def test_topic_summary_reads_new_files_only(spark):
+    """Records that come again, in the same or a later file, change nothing; offsets around the borders of blocks count once."""
+    from sluice.operators.topics import partition_summary
+    from sluice.sources.tables import TOPIC_RECORD_SCHEMA
+    from sluice.streaming import records
+
+    # Made-up topic records for the test.
+    row = lambda offset: ("t", offset % 2, offset, _at(offset), None if offset % 3 else f"k{offset}", "é" * (offset % 5) or None)
+    waves = [[0, 1, 2, 2, 9, 32767, 32768], [2, 9, 10, 32769, 32768, 70000], [0, 1, 2]]
+    root = tempfile.mkdtemp(prefix="sluice-summary-")
+    for wave in waves:
+        write_landing(spark.createDataFrame(map(row, wave), TOPIC_RECORD_SCHEMA), f"{root}/landing")
+        run_to_end(records.start_topic_summary(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt"))
+    want = partition_summary(spark.createDataFrame([row(o) for wave in waves for o in wave], TOPIC_RECORD_SCHEMA))
+    assert sorted(records.read_topic_summary(spark, f"{root}/out").collect()) == sorted(want.collect())
+
+
+def test_compacted_files_hold_every_line_in_order(spark, odd_dir):
+    """All columns are unchanged, whatever the blocks, and each file is in order of its ids."""
+    from sluice.operators.compaction import write_compacted
+    from sluice.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, "log_feed").limit(3000).persist()
+    out = f"{tempfile.mkdtemp(prefix='sluice-compacted-')}/files"
+    write_compacted(log, out, 20_000, block=97)
+    files = spark.read.parquet(out)
+    assert files.select(log.columns).exceptAll(log.dropDuplicates(["line_id"])).isEmpty() and files.count() == log.select("line_id").distinct().count()
+    paths = list(Path(out).rglob("*.parquet"))
+    assert len({path.parent for path in paths}) == len(paths) > 1
+    for path in paths[:5]:
+        ids = [r.line_id for r in spark.read.parquet(str(path)).collect()]
+        assert ids == sorted(ids)
