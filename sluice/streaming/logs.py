@@ -117,10 +117,12 @@ def running_error_line_count(log: DataFrame) -> DataFrame:
 @of_distinct_lines
 def running_text_count(log: DataFrame) -> DataFrame:
     """``kind, text, n``: each word and each error line, counted since the stream began."""
-    word = lambda text: F.struct(F.lit("word").alias("kind"), text.alias("text"))
-    whole = F.when(tx.is_error_line("line"), F.array(F.struct(F.lit("error_line").alias("kind"), F.col("line").alias("text")))).otherwise(F.array())
-    texts = F.concat(F.transform(tx.java_space_split("line"), word), whole)
-    return log.where("line is not null").select(F.inline(texts)).groupBy("kind", "text").agg(F.count(F.lit(1)).alias("n"))
+    words, is_error = tx.java_space_split("line"), tx.is_error_line("line")
+    # An error line stands before its words.
+    texts = F.when(is_error, F.concat(F.array("line"), words)).otherwise(words)
+    rows = log.where("line is not null").select(is_error.alias("is_error"), F.posexplode(texts).alias("at", "text"))
+    counts = rows.groupBy((F.col("is_error") & (F.col("at") == 0)).alias("whole"), "text").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.when(F.col("whole"), "error_line").otherwise("word").alias("kind"), "text", "n")
 
 
 def alerts_from_minutes(minutes: DataFrame, threshold: int = 50) -> DataFrame:

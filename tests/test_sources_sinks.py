@@ -27,6 +27,21 @@ def test_text_lines_table_and_stream(spark, tmp_path):
     assert got == {"ERROR x": 2, "ERROR y": 1}
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for number in range(most + 8):
+        (tmp_path / f"f{number}").mkdir()
+        (tmp_path / f"f{number}" / "a.txt").write_text("a\n")
+    spark.sparkContext.setJobGroup("listing", "folders of a text stream")
+    try:
+        text_line_stream(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= most
+
+
 def test_batch_writer_replay_is_idempotent(spark):
     out = tempfile.mkdtemp(prefix="replay-")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
