@@ -36,7 +36,8 @@ LINE_FEED_SCHEMA = (
 )
 
 #: Files are read in blocks of about this size, so memory does not depend on theirs.
-BLOCK_BYTES = 16 << 20
+#: A task holds a block several times over while it parses it, and every core runs a task.
+BLOCK_BYTES = 1 << 20
 
 
 class FilePartition(InputPartition):
@@ -143,7 +144,7 @@ def read_with_retry(path: str, attempts: int, backoff_s: float, opener=None):
     for block in _json_blocks(path, attempts, backoff_s, opener or _open):
         if block.strip():
             # One block of the parser holds all, so no line is cut.
-            whole = pj.ReadOptions(block_size=len(block) + 1)
+            whole = pj.ReadOptions(use_threads=False, block_size=len(block) + 1)
             yield from pj.read_json(io.BytesIO(block), whole, pj.ParseOptions(explicit_schema=schema)).to_batches()
 
 

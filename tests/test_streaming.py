@@ -229,6 +229,13 @@ def test_read_retry(tmp_path):
         list(read_with_retry(str(path), attempts=2, backoff_s=0.0, opener=broken))
 
 
+def test_a_reader_holds_little_of_a_large_file(tmp_path):
+    path = tmp_path / "feed.json"
+    path.write_text("".join(f'{{"line_id": {i}, "line": "{"x" * 1000}"}}\n' for i in range(8000)))
+    batches = list(read_with_retry(str(path), attempts=1, backoff_s=0.0))
+    assert sum(b.num_rows for b in batches) == 8000 and max(b.nbytes for b in batches) < 2 << 20
+
+
 def test_files_are_read_in_blocks_and_resumed(tmp_path, monkeypatch):
     """Blocks far smaller than a line, and reads that fail in the middle, lose and repeat nothing."""
     from sluice.sources import line_feed
