@@ -30,6 +30,17 @@ def read_landing_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
-def write_landing(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Drop rows into a landing folder as JSON Lines files (what a feeder would do)."""
-    df.write.mode(mode).options(**JSON_OPTIONS).json(path)
+#: Rows of a compressed file, which only one task can read.
+COMPRESSED_ROWS = 500_000
+
+
+def write_landing(df: DataFrame, path: str, mode: str = "append", compressed: bool = False) -> None:
+    """Drop rows into a landing folder as JSON Lines files (what a feeder would do).
+
+    ``compressed`` files (gzip) are for the readers here; the custom line
+    source takes plain ones only.
+    """
+    writer = df.write.mode(mode).options(**JSON_OPTIONS)
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=COMPRESSED_ROWS)
+    writer.json(path)

@@ -57,12 +57,13 @@ def _seconds(s: float) -> str:
 @of_distinct_lines
 def word_count_per_batch(log: DataFrame, seconds: float = 5) -> DataFrame:
     """Per epoch-aligned arrival batch of ``seconds``: occurrences of every Java-split token."""
-    toks = log.select(
-        F.window("ingested_at", _seconds(seconds)).alias("b"),
-        F.explode(tx.java_space_split("line")).alias("word"),
+    at, length = F.unix_micros("ingested_at"), micros(seconds)
+    # Words are grouped by a number: there are many, and a window's struct would be larger than most.
+    toks = log.where("ingested_at IS NOT NULL").select(
+        (at - F.pmod(at, F.lit(length))).alias("start"), F.explode(tx.java_space_split("line")).alias("word")
     )
-    return toks.groupBy("b", "word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("b.start").alias("batch_start"), F.col("b.end").alias("batch_end"), "word", "n"
+    return toks.groupBy("start", "word").agg(F.count(F.lit(1)).alias("n")).select(
+        F.timestamp_micros("start").alias("batch_start"), F.timestamp_micros(F.col("start") + length).alias("batch_end"), "word", "n"
     )
 
 
@@ -220,6 +221,9 @@ COUNT_KEYS = {
 
 COUNT_COLUMNS = {kind: [*keys, "n"] for kind, keys in COUNT_KEYS.items()}
 
+#: Columns of a log that the count jobs use.
+COUNTED = ("line_id", "ingested_at", "line")
+
 #: Counts since the stream began, whose output is complete after every batch.
 RUNNING = ("running_error_line_count", "running_text_count")
 
@@ -244,6 +248,8 @@ def start_counts(
     :func:`read_counts`.
     """
     lines = _stream(spark, landing) if isinstance(landing, str) else landing
+    # Telling lines from copies moves whole rows, so they hold only what is counted.
+    lines = lines.select(*(c for c in COUNTED if c in lines.columns))
     count = lambda rows: COUNTS[kind].distinct(rows, **params)
     if kind not in RUNNING or mode == "update":
         return start_writer(lines, sinks.batch_writer(out, preview_rows, transform=count), checkpoint, trigger, kind)

@@ -73,6 +73,17 @@ def test_jobs_keep_no_operator_state(spark):
     assert not os.path.exists(f"{root}/ckpt/state")
 
 
+def test_counts_move_only_the_columns_they_need(spark, monkeypatch):
+    root, seen = tempfile.mkdtemp(prefix="sluice-columns-"), []
+    new_lines = memory.KnownLines.new_lines
+    monkeypatch.setattr(memory.KnownLines, "new_lines", lambda self, batch, number: seen.append(batch.columns) or new_lines(self, batch, number))
+    write_landing(_log_rows(spark, [(0, "a b"), (4, "a"), (5, "a")], copies=(0,)), f"{root}/landing", compressed=True)
+    assert any(name.endswith(".json.gz") for name in os.listdir(f"{root}/landing"))
+    run_to_end(jobs.start_counts(spark, "word_count_per_batch", f"{root}/landing", f"{root}/out", f"{root}/ckpt", preview_rows=0))
+    assert seen == [["line_id", "ingested_at", "line"]]
+    assert sorted((r.word, r.n) for r in jobs.read_counts(spark, "word_count_per_batch", f"{root}/out").collect()) == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_plain_text_files_are_counted(spark):
     """Lines without ids or times go through the jobs as well; equal lines all count."""
     root = tempfile.mkdtemp(prefix="sluice-text-")
